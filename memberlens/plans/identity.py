@@ -286,7 +286,7 @@ WHERE i.num_ctr_indiv NOT IN (SELECT num_ctr_indiv FROM src_contract_versions WH
   AND i.num_personne NOT IN (SELECT num_personne FROM src_insured WHERE code_etat IN ('RE', 'RA'))
   AND CAST(i.num_personne AS DECIMAL(38, 0)) NOT IN (
       SELECT CAST(id_source AS DECIMAL(38, 0)) FROM krup_matches
-      WHERE source_system = 'RC-CTR' AND regexp_full_match(id_source, '[0-9]{1,38}'))
+      WHERE source_system = 'RC-CTR' AND regexp_full_match(id_source, '[0-9]+') AND length(id_source) <= 38)
 """
 
 UNMATCHED_ACTIVE_COUNT_SQL = f"SELECT COUNT(*) AS volume FROM ({UNMATCHED_ACTIVE_LIST_SQL}) x"

@@ -163,6 +163,14 @@ def replace_partition(
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     full = settings.table_name(name)
     if not spark.catalog.tableExists(full):
-        _register(spark, settings, name, location)
+        root = storage_root(spark, settings)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{settings.schema}` LOCATION '{root}/{settings.schema}/_catalog'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != partition)
+        kind = df.schema[partition].dataType.simpleString()
+        spark.sql(
+            f"CREATE TABLE {full} ({columns}, `{partition}` {kind}) USING parquet "
+            f"PARTITIONED BY (`{partition}`) LOCATION '{location}'"
+        )
+    spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {full}")
     return full
