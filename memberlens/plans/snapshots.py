@@ -275,3 +275,25 @@ def daily_controls_run(
 
 def daily_controls_run_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return daily_controls_run(spark, SourceTables(spark, source_dir), resolve_as_of(as_of))
+
+
+def _control_sql() -> str:
+    parts = {
+        "members_without_mail": contacts.MEMBERS_WITHOUT_MAIL_SQL,
+        "multi_identity": identity.MULTI_IDENTITY_SQL,
+        "multi_identity_since": identity.MULTI_IDENTITY_SINCE_SQL,
+        "unmatched_active_count": identity.UNMATCHED_ACTIVE_COUNT_SQL,
+        "open_without_golden_id": identity.OPEN_WITHOUT_GOLDEN_ID_SQL,
+        "mismatch_mail": contacts.MISMATCH_MAIL_SQL,
+        "duplicate_person_contracts_count": persons.DUPLICATE_PERSON_CONTRACTS_COUNT_SQL,
+        "new_subscriptions": operations.NEW_SUBSCRIPTIONS_SQL,
+        "cancelled_in_cohort": operations.CANCELLED_IN_COHORT_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT DATE '{{as_of}}' AS as_of, '{name}' AS control, CAST(({sql}) AS BIGINT) AS value"
+        for name, sql in parts.items()
+    )
+
+
+# The nine controls of one date, each from its own statement.
+DAILY_CONTROLS_SQL = _control_sql()
