@@ -275,3 +275,94 @@ NORMALISED_TOWN_SQL = """
 SELECT loc, TRIM(replace(regexp_replace(replace(UPPER(loc), 'CEDEX', ''), '[0-9]', '', 'g'), '-', ' ')) AS town
 FROM (SELECT DISTINCT e.loc FROM golden_persons g, UNNEST(g.postal_addresses) AS u(e)) x
 """
+
+
+# ---------------------------------------------------------------- mismatch_address
+
+# Contract-side postal addresses, as the source system keeps them: explicit
+# addresses (usage 'ADSO' is the mailing address) and implicit ones (usage
+# TEMP, DOM, ...). ``lib_cedex`` is the CEDEX office or routing label.
+CONTRACT_ADDRESS_SCHEMA = (
+    "num_personne long, origin string, usage string, lib_voie string, code_postal string, "
+    "lib_localite string, lib_cedex string, date_deb_effet date, date_fin_effet date, changed_at timestamp"
+)
+EXPLICIT, IMPLICIT = "explicit", "implicit"
+MAILING_USAGE = "ADSO"  # explicit address used for mail
+IMPLICIT_PRIORITY = {"TEMP": 2, "DOM": 1}  # temporary before home before any other usage
+FAR_END = dt.date(2999, 12, 31)  # open end of a contract-side address
+
+
+def best_contract_addresses(addresses: DataFrame, as_of: dt.date) -> DataFrame:
+    """Best current contract-side address per person, in comparison form.
+
+    An explicit mailing address wins over any implicit one; among implicit
+    ones temporary beats home beats the rest; then the latest start and the
+    latest change. Street and town lose NULLs to ''; the postcode of an
+    explicit address loses NULL to '', that of an implicit one loses '@' to ''
+    but keeps NULL (which then agrees with nothing).
+    """
+    d = F.lit(as_of)
+    current = addresses.filter(
+        (F.col("date_deb_effet") <= d)
+        & (d <= F.coalesce("date_fin_effet", F.lit(FAR_END)))
+        & ((F.col("origin") == IMPLICIT) | ((F.col("origin") == EXPLICIT) & (F.col("usage") == MAILING_USAGE)))
+    )
+    priority = F.lit(0)
+    for usage, rank in IMPLICIT_PRIORITY.items():
+        priority = F.when(F.col("usage") == usage, F.lit(rank)).otherwise(priority)
+    rank = [F.col("origin") == EXPLICIT, priority, F.col("date_deb_effet"), F.col("changed_at")]
+    best = top_per_key(current, ["num_personne"], rank)
+    postcode = F.when(F.col("origin") == EXPLICIT, F.coalesce("code_postal", F.lit(""))).otherwise(
+        F.when(F.col("code_postal") == "@", F.lit("")).otherwise(F.col("code_postal"))
+    )
+    town = F.when(F.coalesce("lib_cedex", F.lit("")) != "", F.col("lib_cedex")).otherwise(F.coalesce("lib_localite", F.lit("")))
+    return best.select(
+        F.col("num_personne").cast("string").alias("num_acc"),
+        F.lower(F.trim(F.coalesce("lib_voie", F.lit("")))).alias("street"),
+        postcode.alias("postcode"),
+        normalise_town(town).alias("town"),
+    )
+
+
+def golden_addresses_by_contract_id(golden: DataFrame, matches: DataFrame, as_of: dt.date) -> DataFrame:
+    """(num_acc, street, postcode, town) of the best address of each bridged golden person."""
+    best = best_golden_address(golden.filter(F.col("idkpep").startswith(ident.GOLDEN_PREFIX)), as_of).select(
+        "idkpep",
+        F.lower(F.trim(F.coalesce("libvoi", F.lit("")))).alias("street"),
+        F.coalesce("codptl", F.lit("")).alias("postcode"),
+        normalise_town(F.coalesce("loc", F.lit(""))).alias("town"),
+    )
+    pers = (
+        matches.filter((F.col("source_system") == ident.GOLDEN_SYSTEM) & valid_closed(as_of))
+        .select(F.col("id_source").alias("idkpep"), "target_record")
+        .distinct()
+    )
+    ai = ident.contract_side_rows(matches, as_of).select(F.col("id_source").alias("num_acc"), "target_record").distinct()
+    return best.join(pers, "idkpep").join(ai, "target_record").select("num_acc", "street", "postcode", "town").distinct()
+
+
+def address_mismatches(golden: DataFrame, matches: DataFrame, addresses: DataFrame, as_of: dt.date) -> DataFrame:
+    """Contract-side ids whose best address agrees with none of their golden addresses.
+
+    Only ids with an address on both sides are compared; agreeing means the
+    same street (case and surrounding spaces ignored), postcode and
+    normalised town.
+    """
+    source = best_contract_addresses(addresses, as_of)
+    kpep = golden_addresses_by_contract_id(golden, matches, as_of).withColumnRenamed("street", "g_street") \
+        .withColumnRenamed("postcode", "g_postcode").withColumnRenamed("town", "g_town")
+    same = (
+        (F.col("street") == F.col("g_street")) & (F.col("postcode") == F.col("g_postcode")) & (F.col("town") == F.col("g_town"))
+    )
+    return (
+        source.join(kpep, "num_acc")
+        .groupBy("num_acc")
+        .agg(F.max(F.coalesce(same, F.lit(False))).alias("_agrees"))
+        .filter(~F.col("_agrees"))
+        .select("num_acc")
+    )
+
+
+def mismatch_address(golden: DataFrame, matches: DataFrame, addresses: DataFrame, as_of: dt.date) -> DataFrame:
+    """Number of contract-side ids whose best address agrees with no golden address (one row)."""
+    return address_mismatches(golden, matches, addresses, as_of).agg(F.count(F.lit(1)).alias("volume"))
