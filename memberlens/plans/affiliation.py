@@ -193,3 +193,89 @@ def employee_snapshot(
     rows = employee_snapshot_rows(employees, statuses, groups, golden, as_of)
     replace_table(spark, rows, settings, "employees", layout="cdrkpep", hot_value=-1)
     return read_current(spark, settings, "employees")
+
+
+# ---------------------------------------------------------------- funnel_no_step_affiliation
+
+# Enrolment journey status rows of an employee on a collective contract.
+JOURNEY_SCHEMA = (
+    "refsrcper_cne string, noctrclt string, codsoc string, idrefapl string, codfambesn string, "
+    "codsttoppbesn string, codmtfcltoppbesn string, hrdtsttoppbesn timestamp, datdebvld date, datfinvld date"
+)
+PRE_ENROLLED = "PREAFFILIE"  # affiliation status of a pre-enrolled employee
+JOURNEY_CLOSED = "OPB-STT-FER"  # journey status: closed
+CLOSED_VALIDATED = "OPB-CLO-VBA"  # journey closing reason: validated
+NO_WAIVER_DATE = dt.date(1900, 1, 1)  # stands for "no accepted waiver" in date comparisons
+
+
+def pre_enrolled(employees: DataFrame, statuses: DataFrame) -> DataFrame:
+    """First pre-enrolment per (golden id, collective contract), with the employee's site and identity."""
+    pre = statuses.filter(F.col("sttaff") == PRE_ENROLLED).select("idesal", "refunqctr", "codsoc", "datdebsttaff")
+    people = employees.select("idesal", F.col("refsrcper").alias("idkpep"), "siretemp", "nirsal")
+    joined = pre.join(people, "idesal")
+    first = top_per_key(joined, ["idkpep", "refunqctr"], [-F.unix_date("datdebsttaff")])
+    return first.select("idkpep", F.col("refunqctr").alias("codctrcol"), "codsoc", F.col("siretemp").alias("siret"), "nirsal")
+
+
+def journey_keys(journeys: DataFrame, condition) -> DataFrame:
+    """Distinct (golden id, company, collective contract) having a journey row meeting ``condition``."""
+    return journeys.filter(condition).select(
+        F.col("refsrcper_cne").alias("idkpep"), "codsoc", F.col("noctrclt").alias("codctrcol")
+    ).distinct()
+
+
+def accepted_waiver_dates(waivers: DataFrame) -> DataFrame:
+    """Date of the accepted waiver of the top-ranked current waiver per (person, contract), else NULL."""
+    current = waivers.filter(F.col("datfinvld") == F.lit(dt.date(9999, 12, 31)))
+    rank = [F.col("codsttdmedisp"), F.col("datfin"), F.col("datdeb"), F.col("datvld")]
+    top = top_per_key(current, ["refsrcper", "noctrclt"], rank)
+    accepted = (F.col("codsttdmedisp") == FINISHED) & (F.col("sttdisp") == ACCEPTED)
+    return top.select(
+        F.col("refsrcper").alias("idkpep"), F.col("noctrclt").alias("codctrcol"),
+        F.when(accepted, F.col("datvld")).alias("datdispense"),
+    )
+
+
+def funnel_no_step_affiliation(
+    employees: DataFrame,
+    statuses: DataFrame,
+    journeys: DataFrame,
+    waivers: DataFrame,
+    holders: DataFrame,
+    groups: DataFrame,
+    golden: DataFrame,
+    as_of: dt.date,
+    offer_mark: str = "MESMEN",
+) -> DataFrame:
+    """Employees enrolled by default, per men's-health offer and employer site.
+
+    Counted: pre-enrolled employees whose journey on the contract was closed
+    and closed as validated, who then hold an active individual contract
+    (``holders``: golden id, company, group contract, state, subscription
+    time) subscribed after the date of their accepted waiver, if any, under a
+    live collective contract of the offer range, and who are in the golden
+    register. Every step is a join on (golden id, company, contract), each
+    side first reduced to distinct keys.
+    """
+    keys = ["idkpep", "codsoc", "codctrcol"]
+    population = pre_enrolled(employees, statuses)
+    closed = journey_keys(journeys, F.col("codsttoppbesn") == JOURNEY_CLOSED)
+    validated = journey_keys(journeys, F.col("codmtfcltoppbesn") == CLOSED_VALIDATED)
+    steps = population.join(closed, keys, "left_semi").join(validated, keys, "left_semi")
+    waived = accepted_waiver_dates(waivers)
+    enrolled = holders.filter(F.col("etaas") == "VA").select(
+        "idkpep", "codsoc", F.col("noctrclt").alias("codctrcol"), "datsscctr"
+    )
+    after_waiver = (
+        steps.join(waived, ["idkpep", "codctrcol"], "left")
+        .join(enrolled, keys)
+        .filter(utc_date("datsscctr") > F.coalesce("datdispense", F.lit(NO_WAIVER_DATE)))
+        .select("idkpep", "codsoc", "codctrcol", "siret")
+        .distinct()
+    )
+    offers = live_group_contracts(groups, as_of).select(
+        F.col("noctrclt").alias("codctrcol"), "codsoc", "codofrorg"
+    ).filter(F.col("codofrorg").contains(offer_mark)).distinct()
+    in_register = golden.filter(F.col("datfinvld") == F.lit(dt.date(9999, 12, 31))).select("idkpep").distinct()
+    counted = join_small(after_waiver, offers, ["codctrcol", "codsoc"]).join(in_register, "idkpep", "left_semi")
+    return counted.groupBy("codofrorg", "siret").agg(F.countDistinct("idkpep").alias("nbagt"))

@@ -132,3 +132,40 @@ def test_dual_status_needs_a_running_waiver_and_an_active_contract(spark):
     golden = _golden(spark, [("KPEP1", [])])
     out = aff.dual_status(waivers, enrolments, groups, contracts, insured, matches, golden, AS_OF).collect()
     assert [(r.idkpep, r.noctr1dv, r.cdrkpep, r.numpersaccolade) for r in out] == [("KPEP1", "C1", 1, "1")]
+
+
+def test_funnel_counts_only_validated_enrolments_after_the_waiver(spark):
+    # made-up employees K1..K3 of one site; only K1 passes every step
+    employees = spark.createDataFrame(
+        [(f"E{i}", f"K{i}", None, None, "N", "m", "SITE1", "M", "", D(2024, 1, 1), None) for i in (1, 2, 3)],
+        aff.EMPLOYEE_SCHEMA,
+    )
+    statuses = spark.createDataFrame(
+        [(f"E{i}", "G1", "M01", "RC-CTR", "PREAFFILIE", D(2024, 1, 1), None, D(2024, 1, 1), OPEN) for i in (1, 2, 3)],
+        aff.AFFILIATION_SCHEMA,
+    )
+    t = dt.datetime(2024, 2, 1)
+
+    def journey(k, status, reason):
+        return (k, "G1", "M01", "RC-CTR", "SANTE", status, reason, t, D(2024, 1, 1), OPEN)
+
+    journeys = spark.createDataFrame(
+        [journey("K1", "OPB-STT-FER", "OPB-CLO-VBA"), journey("K2", "OPB-STT-FER", "OPB-CLO-ABD"),
+         journey("K3", "OPB-STT-FER", "OPB-CLO-VBA")],
+        aff.JOURNEY_SCHEMA,
+    )
+    waivers = spark.createDataFrame(
+        [("K3", "G1", t, D(2024, 1, 1), D(2026, 1, 1), D(2024, 6, 1), "TERMINE", "ACCEPTE", D(2024, 1, 1), OPEN)],
+        aff.WAIVER_SCHEMA,
+    )
+    holders = spark.createDataFrame(
+        [(k, "M01", "G1", "VA", dt.datetime(2024, 3, 1)) for k in ("K1", "K2", "K3")],
+        "idkpep string, codsoc string, noctrclt string, etaas string, datsscctr timestamp",
+    )
+    groups = spark.createDataFrame(
+        [("G1", "G1", 1, None, "SANTE", "MESMEN_X", "M01", "RC-CTR", "VA", D(2020, 1, 1), None, D(2020, 1, 1), OPEN)],
+        SCHEMAS["group_contracts"],
+    )
+    golden = _golden(spark, [("K1", []), ("K2", []), ("K3", [])])
+    out = aff.funnel_no_step_affiliation(employees, statuses, journeys, waivers, holders, groups, golden, AS_OF).collect()
+    assert [(r.codofrorg, r.siret, r.nbagt) for r in out] == [("MESMEN_X", "SITE1", 1)]
