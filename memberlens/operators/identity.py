@@ -60,44 +60,63 @@ def bridged_ids(matches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     return identity_bridge(matches, as_of).select("ai_id").distinct()
 
 
-def golden_id_or_link(
-    persons: DataFrame,
+def attach_golden_ids(
+    df: DataFrame,
     bridge: DataFrame,
     links: DataFrame,
     person: str = "refsrcper",
     company: str = "codsoc",
 ) -> DataFrame:
-    """Golden ids of (person, company) pairs: from the bridge, else from direct links.
-
-    ``persons`` holds distinct ``person``/``company`` pairs. A person with any
-    bridged golden id gets each of them (``source`` 'bridge', company not
-    compared). A person without one gets the ``idesrc2`` of each ``RC-CTR`` ->
-    ``PERS`` link of the same company (``source`` 'link', ``idkpep`` may be
-    NULL when the link row has none); otherwise one row with NULL ``idkpep``
-    and ``source``. Output: ``person``, ``company``, ``idkpep``, ``source``.
+    """Add ``idkpep`` and ``source`` to every row: bridged golden ids, else linked ones.
+
+    A person with bridged golden ids gets one row per id (``source``
+    'bridge', company not compared). A person without one gets the
+    ``idesrc2`` of each ``RC-CTR`` -> ``PERS`` link of the row's company
+    (``source`` 'link'; ``idkpep`` may be NULL when the link row has none),
+    else NULL ``idkpep`` and ``source``. Both lookups are left joins on the
+    rows as they come, so the input is read once; the link join only matches
+    rows the bridge left without an id.
     """
-    ids = bridge.select(F.col("ai_id").alias(person), F.col("golden_id").alias("idkpep")).distinct()
-    via_bridge = persons.join(ids, person).select(person, company, "idkpep", F.lit("bridge").alias("source"))
-    unbridged = persons.join(ids.select(person).distinct(), person, "left_anti")
+    ids = bridge.select(F.col("ai_id").alias("_person"), F.col("golden_id").alias("_bridged")).distinct()
     link_rows = (
         links.filter((F.col("syssrc1") == CONTRACT_SYSTEM) & (F.col("syssrc2") == GOLDEN_SYSTEM))
-        .select(F.col("idesrc1").alias(person), F.col("codsoc").alias(company), F.col("idesrc2").alias("idkpep"))
+        .select(F.col("idesrc1").alias("_lperson"), F.col("codsoc").alias("_lcompany"), F.col("idesrc2").alias("_linked"))
         .distinct()
-        .withColumn("_linked", F.lit(True))
+        .withColumn("_link_hit", F.lit(True))
+    )
+    with_bridge = df.join(ids, F.col(person) == F.col("_person"), "left")
+    with_link = with_bridge.join(
+        link_rows,
+        (F.col(person) == F.col("_lperson")) & (F.col(company) == F.col("_lcompany")) & F.col("_bridged").isNull(),
+        "left",
     )
-    via_link = unbridged.join(link_rows, [person, company], "left").select(
-        person, company, "idkpep", F.when(F.col("_linked"), F.lit("link")).alias("source")
+    return with_link.select(
+        *df.columns,
+        F.coalesce("_bridged", "_linked").alias("idkpep"),
+        F.when(F.col("_bridged").isNotNull(), F.lit("bridge")).when(F.col("_link_hit"), F.lit("link")).alias("source"),
     )
-    return via_bridge.unionByName(via_link).distinct()
+
+
+def golden_id_or_link(
+    persons: DataFrame,
+    bridge: DataFrame,
+    links: DataFrame,
+    person: str = "refsrcper",
+    company: str = "codsoc",
+) -> DataFrame:
+    """Distinct (person, company, ``idkpep``, ``source``) of distinct person/company pairs."""
+    return attach_golden_ids(persons, bridge, links, person, company).distinct()
 
 
 def with_surrogate(df: DataFrame, golden_persons: DataFrame, key: str = "idkpep", out: str = "cdrkpep") -> DataFrame:
     """Add ``out``: the surrogate of the valid (``sttvld`` 1) golden person, else -1.
 
-    Rows whose ``key`` is NULL cannot match and skip the join entirely: they
-    would otherwise all hash to one shuffle partition (a third of the rows may
-    lack a golden id). Golden ids are unique in the register, so matched rows
-    are never multiplied; the lookup side is de-duplicated anyway.
+    Rows whose ``key`` is NULL cannot match, but in a shuffle join they would
+    all hash to one partition (a third of the rows may lack a golden id). They
+    get a join key of their own instead, built from a hash of the row and
+    marked by a leading NUL that no golden id carries, so they spread over all
+    partitions and still match nothing. The input is read once. Golden ids are
+    unique in the register; the lookup side is de-duplicated anyway.
     """
     dim = (
         golden_persons.filter(F.col("sttvld") == 1)
@@ -105,11 +124,10 @@ def with_surrogate(df: DataFrame, golden_persons: DataFrame, key: str = "idkpep"
         .dropDuplicates(["_gk"])
     )
     cols = df.columns
-    missing = df.filter(F.col(key).isNull()).withColumn(out, F.lit(NO_SURROGATE).cast("long"))
-    present = (
-        df.filter(F.col(key).isNotNull())
-        .join(dim, F.col(key) == F.col("_gk"), "left")
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in cols]).cast("string"))
+    keyed = df.withColumn("_jk", F.coalesce(F.col(key), spread))
+    return (
+        keyed.join(dim, F.col("_jk") == F.col("_gk"), "left")
         .withColumn(out, F.coalesce(F.col("_gv"), F.lit(NO_SURROGATE).cast("long")))
         .select(*cols, out)
     )
-    return present.unionByName(missing)

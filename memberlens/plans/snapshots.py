@@ -59,12 +59,8 @@ def insured_snapshot_rows(tables: SourceTables, as_of: dt.date) -> DataFrame:
     )
     live = live_group_contracts_unchecked(tables["group_contracts"], as_of).select("noctrclt", "codsoc", "idrefapl").distinct()
     members = join_small(members, live, ["noctrclt", "codsoc", "idrefapl"], "left_semi")
-    persons_ = members.select("refsrcper", "codsoc").distinct()
-    ids = ident.golden_id_or_link(
-        persons_, ident.identity_bridge(tables["krup_matches"], as_of), tables["krup_links"]
-    ).select("refsrcper", "codsoc", "idkpep")
     rows = (
-        members.join(ids, ["refsrcper", "codsoc"])
+        ident.attach_golden_ids(members, ident.identity_bridge(tables["krup_matches"], as_of), tables["krup_links"])
         .select("codofrorg", "idkpep", "refsrcper", "codsoc", "noctrclt", "etaas", "datsscctr", "noctr1dv")
         .distinct()
     )
