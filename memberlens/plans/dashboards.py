@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from memberlens.sources.tables import SourceTables
 
-# Relative standard deviation of the sketches. 5% of error at 95% confidence
-# needs about 2.5%; 1% leaves margin for small groups.
-SKETCH_RSD = 0.01
+# Relative standard deviation asked of the sketches. Spark turns 0.02 into
+# 2^12 registers, a standard error of 1.04/sqrt(4096) = 1.6%, so 95% of the
+# estimates fall within 3.3% of the exact count (5% is the tolerance). A
+# smaller value quadruples the registers per halving and slows the merge.
+SKETCH_RSD = 0.02
 
 
 def approx_persons_by_company(
