@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from memberlens.settings import TableSettings
 
@@ -174,3 +175,87 @@ def replace_partition(
     spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {full}")
     return full
+
+
+def _partition_dirs(spark: SparkSession, version: str, partition: str) -> dict[int, str]:
+    fs, p = _fs(spark, version)
+    out = {}
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith(partition + "="):
+            out[int(child.getName().split("=", 1)[1])] = child.toString()
+    return out
+
+
+def _create_partitioned(spark: SparkSession, settings: TableSettings, name: str, schema, partition: str) -> str:
+    full = settings.table_name(name)
+    root = storage_root(spark, settings)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{settings.schema}` LOCATION '{root}/{settings.schema}/_catalog'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != partition)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {full} ({columns}, `{partition}` int) USING parquet "
+        f"PARTITIONED BY (`{partition}`) LOCATION '{table_dir(spark, settings, name)}/_base'"
+    )
+    return full
+
+
+def _point_partitions(spark: SparkSession, full: str, partition: str, locations: dict[int, str]) -> None:
+    """Point each partition value at its folder: add the new ones, move the others."""
+    known = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
+    new = [v for v in locations if v not in known]
+    if new:
+        specs = " ".join(f"PARTITION (`{partition}` = {v}) LOCATION '{locations[v]}'" for v in new)
+        spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {specs}")
+    for value in (v for v in locations if v in known):
+        spark.sql(f"ALTER TABLE {full} PARTITION (`{partition}` = {value}) SET LOCATION '{locations[value]}'")
+    spark.sql(f"REFRESH TABLE {full}")
+
+
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, settings: TableSettings, name: str, partition: str, values: list[int]
+) -> str:
+    """Swap in new contents for the integer ``partition`` values listed; other partitions stay.
+
+    ``df`` holds the complete new rows of exactly those partitions. They are
+    written together as one new version folder, where a listed value without
+    rows gets an empty folder so that it reads as empty instead of keeping its
+    old rows. Only when the whole version is written does each partition of
+    the catalog table point at its new folder (one atomic switch per
+    partition), so a job stopped before that leaves every partition as it
+    was, and one stopped during the switches is completed by running it
+    again. The cost is the size of the listed partitions, not of the table.
+    """
+    location = _new_version_dir(table_dir(spark, settings, name))
+    fs, _ = _fs(spark, location)
+    jvm = spark.sparkContext._jvm
+    for value in values:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{location}/{partition}={int(value)}"))
+    # Rebalance groups rows by partition value, and adaptive execution splits
+    # a value too large for one task instead of leaving it to a straggler.
+    df.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(location)
+    full = _create_partitioned(spark, settings, name, df.schema, partition)
+    _point_partitions(spark, full, partition, {int(v): f"{location}/{partition}={int(v)}" for v in values})
+    return full
+
+
+def read_partitioned(
+    spark: SparkSession, settings: TableSettings, name: str, partition: str, schema: StructType
+) -> DataFrame:
+    """A table kept by :func:`replace_partitions`: the catalog entry, else rebuilt from storage.
+
+    A new session finds each partition value in the newest finished version
+    folder holding it; unfinished versions (no ``_SUCCESS``) are ignored.
+    ``schema`` gives the columns, the partition column included.
+    """
+    full = settings.table_name(name)
+    if spark.catalog.tableExists(full):
+        return spark.table(full)
+    versions = _finished_versions(spark, table_dir(spark, settings, name))
+    if not versions:
+        raise FileNotFoundError(f"table {full} has not been written yet")
+    locations: dict[int, str] = {}
+    for version in versions:
+        locations.update(_partition_dirs(spark, version, partition))
+    _create_partitioned(spark, settings, name, schema, partition)
+    _point_partitions(spark, full, partition, locations)
+    return spark.table(full)

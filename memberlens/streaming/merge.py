@@ -1,53 +1,94 @@
 """Keep a table of effective operations up to date by merging operation loads.
 
 Loads are disjoint or overlapping batches of operation rows, in any order.
-The store keeps two tables: every operation loaded so far (one row per
-operation id) and the effective operations derived from it. A merge unions
-the load into the loaded table by operation id and re-derives the effective
-table, each written as a complete new version before the switch. Because the
-loaded table keeps annulling rows even when they are themselves annulled, an
-annulment that arrived in an earlier load still removes an act that arrives
-later. Merging the same load twice, or again after a stop between the two
-writes, gives the same tables.
+The store holds every operation loaded so far, one row per operation id,
+with a flag telling whether a loaded row annuls it; the effective
+operations are the rows without the flag.
+
+The store is partitioned by the month of the operation's creation date.
+A load rewrites only the months it touches: the months of its own rows
+(mostly recent ones), and the months of older operations that its
+annulling rows point at, found by a narrow lookup (four columns) in the
+store. Everything else stays in place, so the cost of a load follows the
+load, not the size of the store.
+
+Annulling rows stay in the store even when they are annulled themselves,
+so an annulment that arrived in an earlier load still flags an act that
+arrives later. Each touched month is written as a new folder before the
+table points at it, so merging the same load twice, or again after a stop,
+gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from memberlens.plans.operations import effective_operations
+from memberlens.functions.dates import utc_date
+from memberlens.operators.exclusion import ANNUL_KEYS, annulment_keys
 from memberlens.settings import TableSettings
-from memberlens.sources.storage import read_current, replace_table
+from memberlens.sources.storage import read_partitioned, replace_partitions
 from memberlens.sources.tables import SCHEMAS
 
-LOADED_TABLE = "loaded_operations"
-EFFECTIVE_TABLE = "effective_operations"
+STORE_TABLE = "operation_store"
 OPERATION_COLUMNS = [f.name for f in SCHEMAS["src_operations"].fields]
+STORE_SCHEMA = StructType(
+    [*SCHEMAS["src_operations"].fields, StructField("annulled", BooleanType()), StructField("month", IntegerType())]
+)
+
+
+def creation_month(ts: str = "date_cre") -> Column:
+    """``yyyymm`` of the UTC creation date; 0 when the date is missing."""
+    day = utc_date(ts)
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int")
 
 
-def loaded_operations(spark: SparkSession, settings: TableSettings) -> DataFrame:
-    """Every operation loaded so far; an empty table before the first load."""
+def flag_annulled(ops: DataFrame, annulling: DataFrame) -> DataFrame:
+    """``ops`` with ``annulled``: some row of ``annulling`` annuls it (same contract and act)."""
+    marks = annulment_keys(annulling).withColumn("_annulled", F.lit(True))
+    return ops.join(marks, ANNUL_KEYS, "left").select(
+        *ops.columns, F.coalesce(F.col("_annulled"), F.lit(False)).alias("annulled")
+    )
+
+
+def operation_store(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
+    """Every operation loaded so far with its flag and month; empty before the first load."""
     try:
-        return read_current(spark, settings, LOADED_TABLE)
+        return read_partitioned(spark, settings or TableSettings(), STORE_TABLE, "month", STORE_SCHEMA)
     except FileNotFoundError:
-        return spark.createDataFrame([], SCHEMAS["src_operations"])
+        return spark.createDataFrame([], STORE_SCHEMA)
+
+
+def _months(df: DataFrame) -> set[int]:
+    return {r.month for r in df.select("month").distinct().collect()}
 
 
 def merge_operation_load(spark: SparkSession, load: DataFrame, settings: TableSettings | None = None) -> DataFrame:
-    """Merge one load of operation rows; return the effective operations table.
+    """Merge one load of operation rows; return the effective operations.
 
-    Rows already present are replaced by their (identical) copy, new ids are
-    inserted, and operations annulled by any loaded row are left out of the
-    effective table.
+    Rows already present are replaced by their (identical) copy and new ids
+    are inserted. The touched months are re-flagged against every annulling
+    row loaded so far (a filtered read of the store plus the load). Only the
+    month numbers touched, a few hundred at most, reach the driver.
     """
     settings = settings or TableSettings()
-    previous = loaded_operations(spark, settings).select(*OPERATION_COLUMNS)
-    merged = previous.unionByName(load.select(*OPERATION_COLUMNS)).dropDuplicates(["num_ope_niv_0"])
-    replace_table(spark, merged, settings, LOADED_TABLE, layout="num_ctr_indiv", analyze=False)
-    loaded = read_current(spark, settings, LOADED_TABLE)
-    replace_table(spark, effective_operations(loaded), settings, EFFECTIVE_TABLE, layout="num_ctr_indiv")
-    return read_current(spark, settings, EFFECTIVE_TABLE)
+    rows = load.select(*OPERATION_COLUMNS).withColumn("month", creation_month())
+    store = operation_store(spark, settings)
+    new_marks = annulment_keys(rows)
+    pointed_at = store.select(*ANNUL_KEYS, "month").join(new_marks, ANNUL_KEYS, "left_semi")
+    touched = sorted(_months(rows) | _months(pointed_at))
+    if touched:
+        previous = store.filter(F.col("month").isin(touched)).select(*OPERATION_COLUMNS, "month")
+        merged = previous.unionByName(rows).dropDuplicates(["num_ope_niv_0"])
+        annulling = store.filter(F.col("ope_ann").isNotNull()).select(*OPERATION_COLUMNS).unionByName(
+            rows.select(*OPERATION_COLUMNS)
+        )
+        flagged = flag_annulled(merged, annulling).select(*[f.name for f in STORE_SCHEMA.fields])
+        replace_partitions(spark, flagged, settings, STORE_TABLE, "month", touched)
+    return effective_operations_table(spark, settings)
 
 
 def effective_operations_table(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
-    return read_current(spark, settings or TableSettings(), EFFECTIVE_TABLE)
+    """The operations of the store that no loaded row annuls, with the source columns."""
+    return operation_store(spark, settings).filter(~F.col("annulled")).select(*OPERATION_COLUMNS)

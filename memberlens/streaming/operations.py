@@ -2,11 +2,22 @@
 
 Operations can arrive in any order and long after their creation date, and an
 annulment can arrive after the act it annuls. Both streams therefore keep
-their state without a watermark (nothing is ever dropped as late) and emit
-the complete result after each micro-batch; a ``foreachBatch`` sink replaces
-the result table with it (a new complete version, then a switch), which makes
-a replayed batch after a restart harmless. Progress and state live in the
-checkpoint folder, so a stopped query resumes where it was.
+their state without a watermark (nothing is ever dropped as late). Progress
+and state live in the checkpoint folder, so a stopped query resumes where it
+was, and both sinks are idempotent, so a batch replayed after a restart
+changes nothing.
+
+* Subscriptions: the state holds the distinct (day, contract) pairs and the
+  query emits the complete daily series after each batch. That output has one
+  row per calendar day, bounded by the calendar rather than by the data, and
+  replaces the result table (a new version, then a switch).
+* Cancellations: the state holds one outcome per cancellation act (is it a
+  valid cancellation, has an annulment arrived). The query runs in update
+  mode, so a batch emits only the outcomes it changed; the sink upserts them
+  into an outcome table partitioned by year of the act, rewriting only the
+  years touched (late rows mostly touch the current one). An outcome is a
+  few tens of bytes, so even a large insurer's year of cancellations is a
+  small partition. The daily counts are read from that table.
 """
 
 from __future__ import annotations
@@ -14,15 +25,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from memberlens.functions.dates import utc_date
 from memberlens.plans.operations import valid_subscriptions
 from memberlens.settings import TableSettings
-from memberlens.sources.storage import read_current, replace_table, storage_root
+from memberlens.sources.storage import read_current, read_partitioned, replace_partitions, replace_table, storage_root
 from memberlens.sources.tables import SCHEMAS
 
 SUBSCRIPTIONS_TABLE = "daily_subscriptions"
-CANCELLATIONS_TABLE = "daily_cancellations"
+CANCELLATIONS_TABLE = "cancellation_outcomes"
+OUTCOME_KEYS = ["num_ctr_indiv", "code_acte_gest", "op"]
+OUTCOME_SCHEMA = StructType(
+    [
+        StructField("num_ctr_indiv", LongType()),
+        StructField("code_acte_gest", StringType()),
+        StructField("op", LongType()),
+        StructField("cancel", BooleanType()),
+        StructField("annulled", BooleanType()),
+        StructField("day", DateType()),
+        StructField("soc", StringType()),
+        StructField("year", IntegerType()),
+    ]
+)
 
 
 def operation_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,7 +77,8 @@ def operation_outcomes(ops: DataFrame) -> DataFrame:
     row that annuls another speaks for that one; other rows carry nothing, so
     the state holds only cancellations and annulled keys. Grouping both under
     the operation's key lets an annulment meet its act in whichever order
-    they arrive.
+    they arrive. Only rows of the cancellation act code are read: an
+    annulment of another act code never annuls a cancellation.
     """
     is_cancel = (
         (F.col("code_acte_gest") == "ACRE") & (F.col("etat_ope") == "VA") & (F.col("type_ope") == "1")
@@ -71,7 +97,7 @@ def operation_outcomes(ops: DataFrame) -> DataFrame:
         F.lit(None).cast("date").alias("day"),
         F.lit(None).cast("string").alias("soc"),
     )
-    facts = ops.select(
+    facts = ops.filter(F.col("code_acte_gest") == "ACRE").select(
         "num_ctr_indiv",
         "code_acte_gest",
         F.explode(
@@ -116,23 +142,50 @@ def start_subscriptions_stream(
     return writer.start()
 
 
+def upsert_outcomes(batch: DataFrame, settings: TableSettings) -> None:
+    """Write the outcomes changed by one micro-batch into the year-partitioned outcome table.
+
+    Only keys carrying a cancellation act (a day) are stored; an annulment
+    whose act has not arrived stays in the streaming state until the act
+    comes, and the state then emits the merged outcome. A key's day never
+    changes, so replacing the touched years by "old rows minus changed keys,
+    plus changed rows" is exact, and doing it twice gives the same table.
+    """
+    spark = batch.sparkSession
+    changed = batch.filter(F.col("day").isNotNull()).withColumn("year", F.year("day").cast("int")).persist()
+    try:
+        years = sorted(r.year for r in changed.select("year").distinct().collect())
+        if not years:
+            return
+        try:
+            store = read_partitioned(spark, settings, CANCELLATIONS_TABLE, "year", OUTCOME_SCHEMA)
+            kept = store.filter(F.col("year").isin(years)).join(changed.select(*OUTCOME_KEYS), OUTCOME_KEYS, "left_anti")
+        except FileNotFoundError:
+            kept = spark.createDataFrame([], OUTCOME_SCHEMA)
+        names = [f.name for f in OUTCOME_SCHEMA.fields]
+        rows = kept.select(*names).unionByName(changed.select(*names))
+        replace_partitions(spark, rows, settings, CANCELLATIONS_TABLE, "year", years)
+    finally:
+        changed.unpersist()
+
+
 def start_cancellations_stream(
     spark: SparkSession, folder: str, settings: TableSettings | None = None, files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the daily effective-cancellation count over the operation files of ``folder``.
 
-    The streaming state holds one outcome per operation key; each batch
-    re-derives the daily counts from the updated outcomes, so a late
-    annulment retracts its cancellation from the published counts.
+    The streaming state holds one outcome per act key; each batch emits the
+    outcomes it changed (update mode) and the sink upserts them, so a late
+    annulment flips its act to annulled and drops it from the counts.
     """
     settings = settings or TableSettings()
     outcomes = operation_outcomes(operation_stream(spark, folder, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.sparkSession, daily_cancellation_counts(batch), settings, CANCELLATIONS_TABLE, analyze=False)
+        upsert_outcomes(batch, settings)
 
-    writer = outcomes.writeStream.outputMode("complete").foreachBatch(publish).option(
+    writer = outcomes.writeStream.outputMode("update").foreachBatch(publish).option(
         "checkpointLocation", _checkpoint(spark, settings, CANCELLATIONS_TABLE)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -144,7 +197,12 @@ def subscriptions_result(spark: SparkSession, settings: TableSettings | None = N
 
 
 def cancellations_result(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
-    return read_current(spark, settings or TableSettings(), CANCELLATIONS_TABLE)
+    """Daily effective-cancellation counts from the outcome table; empty before the first act."""
+    try:
+        outcomes = read_partitioned(spark, settings or TableSettings(), CANCELLATIONS_TABLE, "year", OUTCOME_SCHEMA)
+    except FileNotFoundError:
+        outcomes = spark.createDataFrame([], OUTCOME_SCHEMA)
+    return daily_cancellation_counts(outcomes)
 
 
 DAILY_SUBSCRIPTIONS_SQL = """
