@@ -252,18 +252,17 @@ def validity_overlaps(contracts: DataFrame) -> DataFrame:
     when it starts on or before the latest end seen so far, and that start is
     then a shared day. Versions whose range is empty share nothing.
     """
-    by_contract = Window.partitionBy("refunqctr")
-    w = by_contract.orderBy("datdebvld", "datfinvld").rowsBetween(Window.unboundedPreceding, -1)
+    # A running frame (all earlier rows) is evaluated as rows stream past in
+    # order; no frame holds a whole contract's versions in memory.
+    w = Window.partitionBy("refunqctr").orderBy("datdebvld", "datfinvld").rowsBetween(Window.unboundedPreceding, -1)
     proper = F.col("datdebvld") <= F.col("datfinvld")
     ranked = contracts.select(
-        "refunqctr", "datdebvld", "datfinvld",
-        F.count(F.lit(1)).over(by_contract).alias("versions"),
-        F.max(F.when(proper, F.col("datfinvld"))).over(w).alias("_reach"),
+        "refunqctr", "datdebvld", "datfinvld", F.max(F.when(proper, F.col("datfinvld"))).over(w).alias("_reach")
     )
     shared = F.when(proper & (F.col("datdebvld") <= F.col("_reach")), F.col("datdebvld"))
     return (
         ranked.groupBy("refunqctr")
-        .agg(F.max("versions").cast("long").alias("versions"), F.min(shared).alias("first_overlap"))
+        .agg(F.count(F.lit(1)).alias("versions"), F.min(shared).alias("first_overlap"))
         .filter(F.col("first_overlap").isNotNull())
     )
 
