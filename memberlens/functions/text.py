@@ -65,3 +65,9 @@ def tail_field(c: str | Column, from_end: int, length: int) -> Column:
 def mail_shape_ok(c: str | Column) -> Column:
     """Trimmed value has exactly one '@', text on both sides and no inner space."""
     return F.coalesce(F.trim(_col(c)).rlike("^[^@ ]+@[^@ ]+$"), F.lit(False))
+
+
+def mail_local_part(c: str | Column, n: int) -> Column:
+    """The ``n``-th dot-separated field (1-based) of the part before '@'; NULL when absent."""
+    local = F.substring_index(_col(c), "@", 1)
+    return F.try_element_at(F.split(local, r"\.", -1), F.lit(n)) if n > 1 else F.substring_index(local, ".", 1)

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.functions.dates import utc_date, valid_closed
+from memberlens.functions import text
+from memberlens.functions.dates import OPEN_END, utc_date, valid_closed
 from memberlens.operators import identity as ident
-from memberlens.operators.joins import join_small
+from memberlens.operators.joins import join_either_key, join_small
 from memberlens.operators.temporal import top_per_key
 from memberlens.plans.enrolment import live_group_contracts
 from memberlens.settings import TableSettings
@@ -208,13 +209,52 @@ CLOSED_VALIDATED = "OPB-CLO-VBA"  # journey closing reason: validated
 NO_WAIVER_DATE = dt.date(1900, 1, 1)  # stands for "no accepted waiver" in date comparisons
 
 
-def pre_enrolled(employees: DataFrame, statuses: DataFrame) -> DataFrame:
-    """First pre-enrolment per (golden id, collective contract), with the employee's site and identity."""
+def register_ids(register: DataFrame) -> DataFrame:
+    """Current golden persons of the natural-person register, keyed by national number and names.
+
+    Names are upper-cased (the usage name, else the birth name) so that the
+    match ignores case.
+    """
+    current = register.filter((F.col("idrefapl") == ident.GOLDEN_SYSTEM) & (F.col("datfinvld") == F.lit(OPEN_END)))
+    return current.select(
+        F.col("noinsee").alias("_nir"),
+        F.upper(F.coalesce("nmusg", "nmnai")).alias("_nom"),
+        F.upper("pnusu").alias("_prenom"),
+        F.col("refsrcper").alias("idkpep_per"),
+    ).distinct()
+
+
+def pre_enrolled(employees: DataFrame, statuses: DataFrame, register: DataFrame | None = None) -> DataFrame:
+    """First pre-enrolment per (golden id, collective contract), with the employee's site and identity.
+
+    ``idkpep_per`` is the golden id the natural-person register gives for the
+    employee's national number and names (first name from the work mail's
+    first dot field, hyphens read as spaces; last name from its second
+    field); NULL without a register or a match. Employees without a national
+    number are spread over all partitions instead of meeting in the NULL key.
+    """
     pre = statuses.filter(F.col("sttaff") == PRE_ENROLLED).select("idesal", "refunqctr", "codsoc", "datdebsttaff")
-    people = employees.select("idesal", F.col("refsrcper").alias("idkpep"), "siretemp", "nirsal")
+    people = employees.select("idesal", F.col("refsrcper").alias("idkpep"), "siretemp", "nirsal", "mailemp")
     joined = pre.join(people, "idesal")
     first = top_per_key(joined, ["idkpep", "refunqctr"], [-F.unix_date("datdebsttaff")])
-    return first.select("idkpep", F.col("refunqctr").alias("codctrcol"), "codsoc", F.col("siretemp").alias("siret"), "nirsal")
+    out = first.select(
+        "idkpep", F.col("refunqctr").alias("codctrcol"), "codsoc", F.col("siretemp").alias("siret"), "nirsal", "mailemp"
+    )
+    if register is None:
+        return out.withColumn("idkpep_per", F.lit(None).cast("string")).drop("mailemp")
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in out.columns]).cast("string"))
+    keyed = out.select(
+        "*",
+        F.coalesce(F.col("nirsal"), spread).alias("_k"),
+        F.upper(text.mail_local_part("mailemp", 2)).alias("_n"),
+        F.upper(F.translate(text.mail_local_part("mailemp", 1), "-", " ")).alias("_p"),
+    )
+    matched = keyed.join(
+        register_ids(register),
+        (F.col("_k") == F.col("_nir")) & (F.col("_n") == F.col("_nom")) & (F.col("_p") == F.col("_prenom")),
+        "left",
+    )
+    return matched.select("idkpep", "codctrcol", "codsoc", "siret", "nirsal", "idkpep_per")
 
 
 def journey_keys(journeys: DataFrame, condition) -> DataFrame:
@@ -246,6 +286,7 @@ def funnel_no_step_affiliation(
     golden: DataFrame,
     as_of: dt.date,
     offer_mark: str = "MESMEN",
+    register: DataFrame | None = None,
 ) -> DataFrame:
     """Employees enrolled by default, per men's-health offer and employer site.
 
@@ -254,21 +295,25 @@ def funnel_no_step_affiliation(
     (``holders``: golden id, company, group contract, state, subscription
     time) subscribed after the date of their accepted waiver, if any, under a
     live collective contract of the offer range, and who are in the golden
-    register. Every step is a join on (golden id, company, contract), each
-    side first reduced to distinct keys.
+    register. The enrolment is found through the employee's golden id or
+    the one the natural-person ``register`` gives them (an either-key join).
+    Every other step is a join on (golden id, company, contract), each side
+    first reduced to distinct keys.
     """
     keys = ["idkpep", "codsoc", "codctrcol"]
-    population = pre_enrolled(employees, statuses)
+    population = pre_enrolled(employees, statuses, register)
     closed = journey_keys(journeys, F.col("codsttoppbesn") == JOURNEY_CLOSED)
     validated = journey_keys(journeys, F.col("codmtfcltoppbesn") == CLOSED_VALIDATED)
     steps = population.join(closed, keys, "left_semi").join(validated, keys, "left_semi")
     waived = accepted_waiver_dates(waivers)
     enrolled = holders.filter(F.col("etaas") == "VA").select(
-        "idkpep", "codsoc", F.col("noctrclt").alias("codctrcol"), "datsscctr"
+        F.col("idkpep").alias("enrolled_id"), "codsoc", F.col("noctrclt").alias("codctrcol"), "datsscctr"
     )
     after_waiver = (
-        steps.join(waived, ["idkpep", "codctrcol"], "left")
-        .join(enrolled, keys)
+        join_either_key(
+            steps.join(waived, ["idkpep", "codctrcol"], "left"), enrolled,
+            ("idkpep", "idkpep_per"), "enrolled_id", ["codsoc", "codctrcol"],
+        )
         .filter(utc_date("datsscctr") > F.coalesce("datdispense", F.lit(NO_WAIVER_DATE)))
         .select("idkpep", "codsoc", "codctrcol", "siret")
         .distinct()

@@ -169,3 +169,51 @@ def test_funnel_counts_only_validated_enrolments_after_the_waiver(spark):
     golden = _golden(spark, [("K1", []), ("K2", []), ("K3", [])])
     out = aff.funnel_no_step_affiliation(employees, statuses, journeys, waivers, holders, groups, golden, AS_OF).collect()
     assert [(r.codofrorg, r.siret, r.nbagt) for r in out] == [("MESMEN_X", "SITE1", 1)]
+
+
+def test_funnel_finds_the_enrolment_through_the_register_id(spark):
+    # made-up employees: K1's contract is held under the register's golden id
+    # P1 (same national number and names as the mail), K2's register row has
+    # another first name, K3 has no national number
+    rows = [
+        ("E1", "K1", "1800101", "jean-luc.martin@corp.test"),
+        ("E2", "K2", "1800102", "anne.durand@corp.test"),
+        ("E3", "K3", None, "paul.roy@corp.test"),
+    ]
+    employees = spark.createDataFrame(
+        [(e, k, None, None, nir, mail, "SITE1", "M", "", D(2024, 1, 1), None) for e, k, nir, mail in rows],
+        aff.EMPLOYEE_SCHEMA,
+    )
+    statuses = spark.createDataFrame(
+        [(f"E{i}", "G1", "M01", "RC-CTR", "PREAFFILIE", D(2024, 1, 1), None, D(2024, 1, 1), OPEN) for i in (1, 2, 3)],
+        aff.AFFILIATION_SCHEMA,
+    )
+    t = dt.datetime(2024, 2, 1)
+    journeys = spark.createDataFrame(
+        [(k, "G1", "M01", "RC-CTR", "SANTE", "OPB-STT-FER", "OPB-CLO-VBA", t, D(2024, 1, 1), OPEN) for k in ("K1", "K2", "K3")],
+        aff.JOURNEY_SCHEMA,
+    )
+    waivers = spark.createDataFrame([], aff.WAIVER_SCHEMA)
+    holders = spark.createDataFrame(
+        [(k, "M01", "G1", "VA", dt.datetime(2024, 3, 1)) for k in ("P1", "P2", "P3")],
+        "idkpep string, codsoc string, noctrclt string, etaas string, datsscctr timestamp",
+    )
+    register = spark.createDataFrame(
+        [
+            ("P1", "PERS", None, None, None, "Martin", "Jean Luc", None, "1800101", None, D(2020, 1, 1), OPEN),
+            ("P1", "PERS", None, None, None, "Martin", "Jean Luc", None, "1800101", None, D(2020, 1, 1), OPEN),
+            ("P2", "PERS", None, None, None, "Durand", "Anna", None, "1800102", None, D(2020, 1, 1), OPEN),
+            ("P3", "PERS", None, None, None, "Roy", "Paul", None, None, None, D(2020, 1, 1), OPEN),
+            ("P1", "RC-CTR", None, None, None, "Martin", "Jean Luc", None, "1800101", None, D(2020, 1, 1), OPEN),
+        ],
+        SCHEMAS["lake_persons"],
+    )
+    groups = spark.createDataFrame(
+        [("G1", "G1", 1, None, "SANTE", "MESMEN_X", "M01", "RC-CTR", "VA", D(2020, 1, 1), None, D(2020, 1, 1), OPEN)],
+        SCHEMAS["group_contracts"],
+    )
+    golden = _golden(spark, [("K1", []), ("K2", []), ("K3", [])])
+    args = (employees, statuses, journeys, waivers, holders, groups, golden, AS_OF)
+    out = aff.funnel_no_step_affiliation(*args, register=register).collect()
+    assert [(r.codofrorg, r.siret, r.nbagt) for r in out] == [("MESMEN_X", "SITE1", 1)]
+    assert aff.funnel_no_step_affiliation(*args).count() == 0

@@ -264,3 +264,18 @@ def test_tail_field_counts_from_the_end(spark):
     df = spark.createDataFrame([("ABCDEFGHIJ",), ("ABC",), (None,)], "s string")
     got = [r.t for r in df.select(text.tail_field("s", 5, 3).alias("t")).collect()]
     assert got == ["FGH", "A", None]
+
+
+def test_join_either_key_pairs_once(spark):
+    left = spark.createDataFrame(
+        [("L1", "A", "B", 1), ("L2", "A", "A", 1), ("L3", None, "C", 1), ("L4", "D", None, 1), ("L5", "A", None, 2)],
+        "l string, k1 string, k2 string, g int",
+    )
+    right = spark.createDataFrame([("A", 1, "ra"), ("B", 1, "rb"), ("C", 1, "rc"), ("A", 2, "ra2")], "rk string, g int, v string")
+    got = sorted(tuple(r) for r in joins.join_either_key(left, right, ("k1", "k2"), "rk", ["g"]).select("l", "v").collect())
+    # Brute force over all pairs with the OR condition.
+    want = sorted(
+        (a.l, b.v) for a in left.collect() for b in right.collect()
+        if a.g == b.g and (a.k1 == b.rk or a.k2 == b.rk)
+    )
+    assert got == want == [("L1", "ra"), ("L1", "rb"), ("L2", "ra"), ("L3", "rc"), ("L5", "ra2")]
