@@ -5,16 +5,22 @@ The store holds every operation loaded so far, one row per operation id,
 with a flag telling whether a loaded row annuls it; the effective
 operations are the rows without the flag.
 
-The store is partitioned by the month of the operation's creation date.
-A load rewrites only the months it touches: the months of its own rows
-(mostly recent ones), and the months of older operations that its
+The store is partitioned by the period (year, or month) of the operation's
+creation date. A load rewrites only the periods it touches: those of its
+own rows (mostly recent ones), and those of older operations that its
 annulling rows point at, found by a narrow lookup (four columns) in the
 store. Everything else stays in place, so the cost of a load follows the
-load, not the size of the store.
+load, not the size of the history.
+
+Years are the default: an operation row is about a hundred bytes, so even a
+billion operations make about 100 GB over a decade, roughly 10 GB a year,
+and a yearly partition keeps the number of partitions (and of files and
+catalog entries) small. Choose months when a year of operations is more
+than a load should rewrite. The period is fixed for the life of a store.
 
 Annulling rows stay in the store even when they are annulled themselves,
 so an annulment that arrived in an earlier load still flags an act that
-arrives later. Each touched month is written as a new folder before the
+arrives later. Each touched period is written as a new folder before the
 table points at it, so merging the same load twice, or again after a stop,
 gives the same table.
 """
@@ -33,15 +39,22 @@ from memberlens.sources.tables import SCHEMAS
 
 STORE_TABLE = "operation_store"
 OPERATION_COLUMNS = [f.name for f in SCHEMAS["src_operations"].fields]
-STORE_SCHEMA = StructType(
-    [*SCHEMAS["src_operations"].fields, StructField("annulled", BooleanType()), StructField("month", IntegerType())]
-)
+PERIODS = ("year", "month")
+
+
+def store_schema(period: str) -> StructType:
+    return StructType(
+        [*SCHEMAS["src_operations"].fields, StructField("annulled", BooleanType()), StructField(period, IntegerType())]
+    )
 
 
-def creation_month(ts: str = "date_cre") -> Column:
-    """``yyyymm`` of the UTC creation date; 0 when the date is missing."""
+def creation_period(period: str, ts: str = "date_cre") -> Column:
+    """``yyyy`` or ``yyyymm`` of the UTC creation date; 0 when the date is missing."""
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}")
     day = utc_date(ts)
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int")
+    value = F.year(day) if period == "year" else F.year(day) * 100 + F.month(day)
+    return F.coalesce(value, F.lit(0)).cast("int")
 
 
 def flag_annulled(ops: DataFrame, annulling: DataFrame) -> DataFrame:
@@ -52,43 +65,48 @@ def flag_annulled(ops: DataFrame, annulling: DataFrame) -> DataFrame:
     )
 
 
-def operation_store(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
-    """Every operation loaded so far with its flag and month; empty before the first load."""
+def operation_store(spark: SparkSession, settings: TableSettings | None = None, period: str = "year") -> DataFrame:
+    """Every operation loaded so far with its flag and period; empty before the first load."""
+    schema = store_schema(period)
     try:
-        return read_partitioned(spark, settings or TableSettings(), STORE_TABLE, "month", STORE_SCHEMA)
+        return read_partitioned(spark, settings or TableSettings(), STORE_TABLE, period, schema)
     except FileNotFoundError:
-        return spark.createDataFrame([], STORE_SCHEMA)
+        return spark.createDataFrame([], schema)
 
 
-def _months(df: DataFrame) -> set[int]:
-    return {r.month for r in df.select("month").distinct().collect()}
+def _periods(df: DataFrame, period: str) -> set[int]:
+    return {r[0] for r in df.select(period).distinct().collect()}
 
 
-def merge_operation_load(spark: SparkSession, load: DataFrame, settings: TableSettings | None = None) -> DataFrame:
+def merge_operation_load(
+    spark: SparkSession, load: DataFrame, settings: TableSettings | None = None, period: str = "year"
+) -> DataFrame:
     """Merge one load of operation rows; return the effective operations.
 
     Rows already present are replaced by their (identical) copy and new ids
-    are inserted. The touched months are re-flagged against every annulling
+    are inserted. The touched periods are re-flagged against every annulling
     row loaded so far (a filtered read of the store plus the load). Only the
-    month numbers touched, a few hundred at most, reach the driver.
+    period numbers touched, a few hundred at most, reach the driver.
     """
     settings = settings or TableSettings()
-    rows = load.select(*OPERATION_COLUMNS).withColumn("month", creation_month())
-    store = operation_store(spark, settings)
+    rows = load.select(*OPERATION_COLUMNS).withColumn(period, creation_period(period))
+    store = operation_store(spark, settings, period)
     new_marks = annulment_keys(rows)
-    pointed_at = store.select(*ANNUL_KEYS, "month").join(new_marks, ANNUL_KEYS, "left_semi")
-    touched = sorted(_months(rows) | _months(pointed_at))
+    pointed_at = store.select(*ANNUL_KEYS, period).join(new_marks, ANNUL_KEYS, "left_semi")
+    touched = sorted(_periods(rows, period) | _periods(pointed_at, period))
     if touched:
-        previous = store.filter(F.col("month").isin(touched)).select(*OPERATION_COLUMNS, "month")
+        previous = store.filter(F.col(period).isin(touched)).select(*OPERATION_COLUMNS, period)
         merged = previous.unionByName(rows).dropDuplicates(["num_ope_niv_0"])
         annulling = store.filter(F.col("ope_ann").isNotNull()).select(*OPERATION_COLUMNS).unionByName(
             rows.select(*OPERATION_COLUMNS)
         )
-        flagged = flag_annulled(merged, annulling).select(*[f.name for f in STORE_SCHEMA.fields])
-        replace_partitions(spark, flagged, settings, STORE_TABLE, "month", touched)
-    return effective_operations_table(spark, settings)
+        flagged = flag_annulled(merged, annulling).select(*[f.name for f in store_schema(period).fields])
+        replace_partitions(spark, flagged, settings, STORE_TABLE, period, touched)
+    return effective_operations_table(spark, settings, period)
 
 
-def effective_operations_table(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
+def effective_operations_table(
+    spark: SparkSession, settings: TableSettings | None = None, period: str = "year"
+) -> DataFrame:
     """The operations of the store that no loaded row annuls, with the source columns."""
-    return operation_store(spark, settings).filter(~F.col("annulled")).select(*OPERATION_COLUMNS)
+    return operation_store(spark, settings, period).filter(~F.col("annulled")).select(*OPERATION_COLUMNS)

@@ -4,6 +4,8 @@ import datetime as dt
 import itertools
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from memberlens.plans import operations
@@ -61,24 +63,27 @@ def test_merge_store_is_found_again_by_a_new_session(spark):
     assert sorted(spark_rows(merge.effective_operations_table(other, settings))) == want
 
 
-def _files_by_month(store):
+def _files_by_period(store, period):
     out = {}
-    for r in store.select("month", F.input_file_name().alias("f")).collect():
-        out.setdefault(r.month, set()).add(r.f)
+    for r in store.select(period, F.input_file_name().alias("f")).collect():
+        out.setdefault(r[0], set()).add(r.f)
     return out
 
 
-def test_merge_rewrites_only_touched_months(spark):
-    settings = _settings("months")
-    merge.merge_operation_load(spark, _ops(spark, ROWS), settings)
-    before = _files_by_month(merge.operation_store(spark, settings))
+@pytest.mark.parametrize("period,touched", [("month", {202403, 202502}), ("year", {2024, 2025})])
+def test_merge_rewrites_only_touched_periods(spark, period, touched):
+    settings = _settings(period)
+    merge.merge_operation_load(spark, _ops(spark, ROWS), settings, period)
+    before = _files_by_period(merge.operation_store(spark, settings, period), period)
     late = [(2, "ACRE", "VA", "1", 21, 20, "S1", _ts(2025, 2, 2))]  # annuls op 20 of March 2024
-    merge.merge_operation_load(spark, _ops(spark, late), settings)
-    store = merge.operation_store(spark, settings)
-    after = _files_by_month(store)
-    changed = {m for m in after if before.get(m) != after[m]}
-    assert changed == {202403, 202502}
+    merge.merge_operation_load(spark, _ops(spark, late), settings, period)
+    store = merge.operation_store(spark, settings, period)
+    after = _files_by_period(store, period)
+    assert {p for p in after if before.get(p) != after[p]} == touched
+    assert set(before) - touched  # some period was left untouched
     assert store.filter("num_ope_niv_0 = 20").first().annulled
+    want = sorted(spark_rows(operations.effective_operations(_ops(spark, ROWS + late))))
+    assert sorted(spark_rows(merge.effective_operations_table(spark, settings, period))) == want
 
 
 def _cancellation_rows(spark, df):
