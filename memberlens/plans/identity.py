@@ -348,3 +348,58 @@ SELECT COUNT(*) AS volume
 FROM ins JOIN subs ON subs.num_ctr_indiv = ins.num_ctr_indiv JOIN ctr ON ctr.num_ctr_indiv = ins.num_ctr_indiv
 WHERE CAST(ins.num_personne AS VARCHAR) NOT IN (SELECT id_source FROM bridge)
 """
+
+
+# ---------------------------------------------------------------- identity_changes
+
+
+def identity_changes(matches: DataFrame, as_of: dt.date, previous: dt.date | None = None) -> DataFrame:
+    """Pairs (contract-side id, golden id) of the identity bridge that appeared or vanished since ``previous``.
+
+    ``previous`` defaults to the day before ``as_of``, the daily run. A pair
+    is 'added' when it holds at ``as_of`` and not at ``previous``, 'removed'
+    the other way round. Both dates are read in one pass: every match row
+    carries a flag per date, the self-join on ``target_record`` runs once,
+    and a pair holds at a date when some joined pair of rows is valid then.
+    """
+    previous = previous or as_of - dt.timedelta(days=1)
+
+    def flags(df: DataFrame, id_name: str) -> DataFrame:
+        return df.groupBy(F.col("id_source").alias(id_name), "target_record").agg(
+            F.max(F.coalesce(valid_closed(as_of), F.lit(False))).alias(f"{id_name}_now"),
+            F.max(F.coalesce(valid_closed(previous), F.lit(False))).alias(f"{id_name}_before"),
+        )
+
+    ai = flags(matches.filter(F.col("source_system") == ident.CONTRACT_SYSTEM), "ai_id")
+    golden = flags(
+        matches.filter((F.col("source_system") == ident.GOLDEN_SYSTEM) & F.col("id_source").startswith(ident.GOLDEN_PREFIX)),
+        "golden_id",
+    )
+    pairs = ai.join(golden, "target_record").groupBy("ai_id", "golden_id").agg(
+        F.max(F.col("ai_id_now") & F.col("golden_id_now")).alias("now"),
+        F.max(F.col("ai_id_before") & F.col("golden_id_before")).alias("before"),
+    )
+    return pairs.filter(F.col("now") != F.col("before")).select(
+        "ai_id", "golden_id", F.when(F.col("now"), F.lit("added")).otherwise(F.lit("removed")).alias("change")
+    )
+
+
+def identity_changes_job(spark: SparkSession, source_dir: str, as_of=None, previous=None) -> DataFrame:
+    as_of = resolve_as_of(as_of)
+    return identity_changes(
+        SourceTables(spark, source_dir)["krup_matches"], as_of, resolve_as_of(previous) if previous else None
+    )
+
+
+def identity_changes_sql(as_of: dt.date, previous: dt.date | None = None) -> str:
+    """The same changes as the difference of the two dates' bridges."""
+    previous = previous or as_of - dt.timedelta(days=1)
+    now = IDENTITY_BRIDGE_SQL.format(as_of=as_of.isoformat())
+    before = IDENTITY_BRIDGE_SQL.format(as_of=previous.isoformat())
+    return f"""
+WITH n AS (SELECT DISTINCT ai_id, golden_id FROM ({now}) x),
+b AS (SELECT DISTINCT ai_id, golden_id FROM ({before}) y)
+SELECT ai_id, golden_id, 'added' AS change FROM (SELECT * FROM n EXCEPT SELECT * FROM b) p
+UNION ALL
+SELECT ai_id, golden_id, 'removed' AS change FROM (SELECT * FROM b EXCEPT SELECT * FROM n) q
+"""

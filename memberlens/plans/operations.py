@@ -291,3 +291,63 @@ WHERE num_ctr_indiv NOT IN (SELECT num_ctr_indiv FROM src_contract_versions)
   AND num_ctr_indiv NOT IN (SELECT num_ctr_indiv FROM src_insured)
 GROUP BY num_ctr_indiv
 """
+
+
+# ---------------------------------------------------------------- subscription_cohorts
+
+
+def subscription_cohorts(ops: DataFrame, as_of: dt.date) -> DataFrame:
+    """Monthly cohorts of contracts subscribed since 2024 and how many were cancelled since.
+
+    A contract joins the cohort of the month (UTC) of its first valid
+    subscription created from 2024-01-01 to ``as_of``. It counts as cancelled
+    when an effective cancellation (valid act, not annulled) was created on
+    or after that first subscription day, up to ``as_of``. Each side is first
+    reduced to one row per contract (a combinable min or max, so a contract
+    with very many operations leaves each map task as one row), and the
+    cohort count runs over a handful of months.
+    """
+    in_range = created_between("date_cre", SUBSCRIPTION_EPOCH, as_of)
+    first = (
+        valid_subscriptions(ops).filter(in_range)
+        .groupBy("num_ctr_indiv").agg(F.min(utc_date("date_cre")).alias("subscribed"))
+    )
+    last_cancel = (
+        drop_annulled(valid_cancellations(ops).filter(in_range), ops)
+        .groupBy("num_ctr_indiv").agg(F.max(utc_date("date_cre")).alias("cancelled_on"))
+    )
+    was_cancelled = F.col("cancelled_on") >= F.col("subscribed")
+    return (
+        first.join(last_cancel, "num_ctr_indiv", "left")
+        .groupBy(F.trunc("subscribed", "month").alias("cohort"))
+        .agg(F.count(F.lit(1)).alias("subscribed"), F.count(F.when(was_cancelled, F.lit(1))).alias("cancelled"))
+        .withColumn("cancel_rate", F.col("cancelled") / F.col("subscribed"))
+    )
+
+
+def subscription_cohorts_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return subscription_cohorts(SourceTables(spark, source_dir)["src_operations"], resolve_as_of(as_of))
+
+
+SUBSCRIPTION_COHORTS_SQL = """
+WITH f AS (
+  SELECT num_ctr_indiv, MIN(CAST(date_cre AS DATE)) AS subscribed FROM src_operations
+  WHERE code_acte_gest IN ('ACSO', 'AC21') AND etat_ope = 'VA'
+    AND CAST(date_cre AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
+  GROUP BY 1),
+c AS (
+  SELECT o.num_ctr_indiv, CAST(o.date_cre AS DATE) AS cancelled_on FROM src_operations o
+  WHERE o.code_acte_gest = 'ACRE' AND o.etat_ope = 'VA' AND o.type_ope = '1'
+    AND CAST(o.date_cre AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
+    AND NOT EXISTS (SELECT 1 FROM src_operations a
+                    WHERE a.num_ctr_indiv = o.num_ctr_indiv AND a.code_acte_gest = o.code_acte_gest
+                      AND a.ope_ann = o.num_ope_niv_0)),
+k AS (
+  SELECT f.num_ctr_indiv, f.subscribed,
+         EXISTS (SELECT 1 FROM c WHERE c.num_ctr_indiv = f.num_ctr_indiv AND c.cancelled_on >= f.subscribed) AS cancelled
+  FROM f)
+SELECT CAST(DATE_TRUNC('month', subscribed) AS DATE) AS cohort, COUNT(*) AS subscribed,
+       COUNT(*) FILTER (WHERE cancelled) AS cancelled,
+       (COUNT(*) FILTER (WHERE cancelled)) / COUNT(*) AS cancel_rate
+FROM k GROUP BY 1
+"""

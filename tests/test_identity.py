@@ -1,5 +1,7 @@
 """Identity reports against their SQL statement."""
 
+import datetime as dt
+
 import pytest
 
 from memberlens.plans import identity as idp
@@ -50,3 +52,10 @@ def test_multi_identity_counts_repeated_match_rows(spark):
     assert idp.multi_identity(insured, contracts, matches, dt.date(2025, 1, 1)).collect()[0].volume == 1
     single = spark.createDataFrame([match, golden], SCHEMAS["krup_matches"])
     assert idp.multi_identity(insured, contracts, single, dt.date(2025, 1, 1)).collect()[0].volume == 0
+
+
+def test_identity_changes_match_the_difference_of_two_bridges(spark, sf_dir, duck):
+    previous = dt.date(2024, 12, 31)
+    got = idp.identity_changes_job(spark, sf_dir, AS_OF, previous)
+    assert {r.change for r in got.collect()} == {"added", "removed"}
+    assert_same_rows(got, duck, idp.identity_changes_sql(AS_OF, previous))

@@ -31,3 +31,9 @@ def test_report_matches_sql(spark, sf_dir, duck, job, sql):
 
 def test_cancellations_this_year_are_not_empty(spark, sf_dir):
     assert ops.cancellations_by_reason_job(spark, sf_dir, AS_OF).count() > 0
+
+
+def test_subscription_cohorts_match_sql(spark, sf_dir, duck):
+    got = ops.subscription_cohorts_job(spark, sf_dir, AS_OF)
+    assert got.count() > 0
+    assert_same_rows(got, duck, ops.SUBSCRIPTION_COHORTS_SQL.format(as_of=AS_OF.isoformat()))
