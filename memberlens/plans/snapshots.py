@@ -16,13 +16,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlens.functions.dates import utc_date, valid_closed
 from memberlens.operators import identity as ident
 from memberlens.operators.joins import join_small
 from memberlens.plans import contacts, identity, operations, persons
 from memberlens.settings import TableSettings, resolve_as_of
-from memberlens.sources.storage import read_current, replace_partition, replace_table
+from memberlens.sources.storage import read_current, read_partitioned, replace_partitions, replace_table
 from memberlens.sources.tables import SourceTables
 
 MAIN_INSURED = "ASSPRI"
@@ -259,14 +260,37 @@ def control_counts(tables: SourceTables, as_of: dt.date) -> DataFrame:
     return out.select(F.lit(as_of).alias("as_of"), "control", "value")
 
 
+CONTROLS_SCHEMA = T.StructType(
+    [
+        T.StructField("as_of", T.DateType()),
+        T.StructField("control", T.StringType()),
+        T.StructField("value", T.LongType()),
+        T.StructField("day", T.IntegerType()),
+    ]
+)
+
+
+def controls_table(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
+    """Every stored control figure (as_of, control, value), all dates."""
+    stored = read_partitioned(spark, settings or TableSettings(), CONTROLS, "day", CONTROLS_SCHEMA)
+    return stored.select("as_of", "control", "value")
+
+
 def daily_controls_run(
     spark: SparkSession, tables: SourceTables, as_of: dt.date, settings: TableSettings | None = None
 ) -> DataFrame:
-    """Store the day's nine control figures, replacing that date's rows only."""
+    """Store the day's nine control figures, replacing that date's rows only.
+
+    The control table is partitioned by day (``yyyymmdd``); the day's rows
+    are written as a new folder and the partition is switched to it in one
+    step, so a rerun replaces the date, never doubles it, and a stop leaves
+    either the old or the new figures.
+    """
     settings = settings or TableSettings()
-    replace_partition(spark, control_counts(tables, as_of), settings, CONTROLS, "as_of")
-    stored = read_current(spark, settings, CONTROLS)
-    return stored.filter(F.col("as_of") == F.lit(as_of)).select("as_of", "control", "value")
+    day = as_of.year * 10000 + as_of.month * 100 + as_of.day
+    rows = control_counts(tables, as_of).withColumn("day", F.lit(day))
+    replace_partitions(spark, rows, settings, CONTROLS, "day", [day])
+    return controls_table(spark, settings).filter(F.col("as_of") == F.lit(as_of))
 
 
 def daily_controls_run_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

@@ -146,37 +146,6 @@ def read_current(spark: SparkSession, settings: TableSettings, name: str) -> Dat
     return spark.table(full)
 
 
-def replace_partition(
-    spark: SparkSession, df: DataFrame, settings: TableSettings, name: str, partition: str
-) -> str:
-    """Replace the rows of the ``partition`` values present in ``df``; other values stay.
-
-    The table folder is partitioned by ``partition``; Spark's dynamic
-    partition overwrite swaps exactly the partitions written, so a rerun for
-    the same value replaces it and never doubles it.
-    """
-    location = table_dir(spark, settings, name) + "/data"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(location)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    full = settings.table_name(name)
-    if not spark.catalog.tableExists(full):
-        root = storage_root(spark, settings)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{settings.schema}` LOCATION '{root}/{settings.schema}/_catalog'")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != partition)
-        kind = df.schema[partition].dataType.simpleString()
-        spark.sql(
-            f"CREATE TABLE {full} ({columns}, `{partition}` {kind}) USING parquet "
-            f"PARTITIONED BY (`{partition}`) LOCATION '{location}'"
-        )
-    spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {full}")
-    return full
-
-
 def _partition_dirs(spark: SparkSession, version: str, partition: str) -> dict[int, str]:
     fs, p = _fs(spark, version)
     out = {}

@@ -70,7 +70,7 @@ def test_daily_controls_replace_the_date(spark, sf_dir, duck):
     snapshots.daily_controls_run(spark, tables, AS_OF, settings)
     rows = snapshots.daily_controls_run(spark, tables, AS_OF, settings).collect()
     assert len(rows) == 9
-    stored = read_current(spark, settings, snapshots.CONTROLS)
+    stored = snapshots.controls_table(spark, settings)
     assert stored.count() == 18
     want = {
         "members_without_mail": contacts.MEMBERS_WITHOUT_MAIL_SQL,
