@@ -23,7 +23,7 @@ from memberlens.operators import identity as ident
 from memberlens.operators.joins import join_small
 from memberlens.plans import contacts, identity, operations, persons
 from memberlens.settings import TableSettings, resolve_as_of
-from memberlens.sources.storage import read_current, read_partitioned, replace_partitions, replace_table
+from memberlens.sources.storage import RANDOM_LAYOUT, read_current, read_partitioned, replace_partitions, replace_table
 from memberlens.sources.tables import SourceTables
 
 MAIN_INSURED = "ASSPRI"
@@ -141,11 +141,15 @@ def without_golden_id_rows(snapshot: DataFrame, lake_persons: DataFrame, as_of:
 def members_without_golden_id(
     spark: SparkSession, tables: SourceTables, as_of: dt.date, settings: TableSettings | None = None
 ) -> DataFrame:
-    """Read the written insured snapshot, replace the no-golden-id table, return it by name."""
+    """Read the written insured snapshot, replace the no-golden-id table, return it by name.
+
+    Every row lacks a golden id (and so has the -1 surrogate), so the table
+    is spread evenly rather than laid out by a key.
+    """
     settings = settings or TableSettings()
     snapshot = read_current(spark, settings, SNAPSHOT)
     rows = without_golden_id_rows(snapshot, tables["lake_persons"], as_of)
-    replace_table(spark, rows, settings, WITHOUT_GOLDEN_ID)
+    replace_table(spark, rows, settings, WITHOUT_GOLDEN_ID, layout=RANDOM_LAYOUT)
     return read_current(spark, settings, WITHOUT_GOLDEN_ID).orderBy("nom", "prenom")
 
 

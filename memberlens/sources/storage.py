@@ -85,14 +85,21 @@ def spread_hot_value(key: str, hot_value, spread: int, row: list[str]) -> Column
     )
 
 
+RANDOM_LAYOUT = "random"  # even spread of rows, for tables without a useful key
+
+
 def laid_out(df: DataFrame, spark: SparkSession, layout: str | None, hot_value=None) -> DataFrame:
     """Cluster rows by ``layout`` (hash partitions, sorted inside each file).
 
     With ``hot_value`` the one value known to be huge is spread over as many
     buckets as there are shuffle partitions, so no single task writes it.
+    ``RANDOM_LAYOUT`` spreads rows evenly with no key (a rebalance that
+    adaptive execution sizes), for tables whose natural key is mostly NULL.
     """
     if layout is None:
         return df
+    if layout == RANDOM_LAYOUT:
+        return df.hint("rebalance")
     if hot_value is None:
         return df.repartition(layout).sortWithinPartitions(layout)
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
