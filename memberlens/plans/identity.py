@@ -238,7 +238,7 @@ MULTI_IDENTITY_SINCE_SQL = (
         "{extra_join}",
         "JOIN src_operations o ON CAST(o.num_ctr_indiv AS VARCHAR) = c.noctr1dv"
         " AND o.code_acte_gest IN ('ACSO', 'AC21') AND o.etat_ope = 'VA'"
-        " AND CAST(o.date_cre AS DATE) >= DATE '2024-01-01'",
+        " AND CAST(timezone('UTC', o.date_cre) AS DATE) >= DATE '2024-01-01'",
     )
     + " GROUP BY 1, 2) x WHERE n >= 2"
 )
@@ -335,7 +335,7 @@ WITH ins AS (
   WHERE rn = 1 AND COALESCE(date_dern_radiation, DATE '2099-12-31') >= DATE '{as_of}'),
 subs AS (
   SELECT num_ctr_indiv FROM src_operations
-  WHERE code_acte_gest IN ('ACSO', 'AC21') AND etat_ope = 'VA' AND CAST(date_cre AS DATE) >= DATE '2024-01-01'),
+  WHERE code_acte_gest IN ('ACSO', 'AC21') AND etat_ope = 'VA' AND CAST(timezone('UTC', date_cre) AS DATE) >= DATE '2024-01-01'),
 ctr AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY site, num_ctr_indiv ORDER BY num_ope_niv_1 DESC) AS rn

@@ -61,7 +61,7 @@ NEW_SUBSCRIPTIONS_SQL = """
 SELECT COUNT(DISTINCT num_ctr_indiv) AS volume
 FROM src_operations
 WHERE code_acte_gest IN ('ACSO', 'AC21') AND etat_ope = 'VA'
-  AND CAST(date_cre AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
+  AND CAST(timezone('UTC', date_cre) AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
 """
 
 
@@ -79,10 +79,10 @@ def new_subscriptions_by_day_job(spark: SparkSession, source_dir: str, as_of=Non
 
 
 NEW_SUBSCRIPTIONS_BY_DAY_SQL = """
-SELECT CAST(date_cre AS DATE) AS day, COUNT(DISTINCT num_ctr_indiv) AS volume
+SELECT CAST(timezone('UTC', date_cre) AS DATE) AS day, COUNT(DISTINCT num_ctr_indiv) AS volume
 FROM src_operations
 WHERE code_acte_gest IN ('ACSO', 'AC21') AND etat_ope = 'VA'
-  AND CAST(date_cre AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
+  AND CAST(timezone('UTC', date_cre) AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
 GROUP BY 1
 """
 
@@ -106,13 +106,13 @@ CANCELLED_IN_COHORT_SQL = """
 SELECT COUNT(DISTINCT c.num_ctr_indiv) AS volume
 FROM src_operations c
 WHERE c.code_acte_gest = 'ACRE' AND c.etat_ope = 'VA' AND c.type_ope = '1'
-  AND CAST(c.date_cre AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
+  AND CAST(timezone('UTC', c.date_cre) AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
   AND NOT EXISTS (SELECT 1 FROM src_operations a
                   WHERE a.num_ctr_indiv = c.num_ctr_indiv AND a.code_acte_gest = c.code_acte_gest
                     AND a.ope_ann = c.num_ope_niv_0)
   AND c.num_ctr_indiv IN (SELECT num_ctr_indiv FROM src_operations
                           WHERE code_acte_gest IN ('ACSO', 'AC21') AND etat_ope = 'VA'
-                            AND CAST(date_cre AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}')
+                            AND CAST(timezone('UTC', date_cre) AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}')
 """
 
 
@@ -166,7 +166,7 @@ WITH res AS (
   SELECT DISTINCT c.code_soc_appart, c.num_ctr_indiv
   FROM src_operations c
   WHERE c.code_acte_gest = 'ACRE' AND c.etat_ope = 'VA' AND c.type_ope = '1'
-    AND CAST(c.date_cre AS DATE) BETWEEN make_date(year(DATE '{as_of}'), 1, 1) AND DATE '{as_of}'
+    AND CAST(timezone('UTC', c.date_cre) AS DATE) BETWEEN make_date(year(DATE '{as_of}'), 1, 1) AND DATE '{as_of}'
     AND NOT EXISTS (SELECT 1 FROM src_operations a
                     WHERE a.num_ctr_indiv = c.num_ctr_indiv AND a.code_acte_gest = c.code_acte_gest
                       AND a.ope_ann = c.num_ope_niv_0)
@@ -203,7 +203,7 @@ def cancellations_by_month_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 CANCELLATIONS_BY_MONTH_SQL = """
-SELECT CAST(date_trunc('month', CAST(c.date_cre AS DATE)) AS DATE) AS month, c.code_soc_appart,
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', c.date_cre) AS DATE)) AS DATE) AS month, c.code_soc_appart,
        COUNT(DISTINCT c.num_ctr_indiv) AS volume
 FROM src_operations c
 WHERE c.code_acte_gest = 'ACRE' AND c.etat_ope = 'VA' AND c.type_ope = '1'
@@ -331,14 +331,14 @@ def subscription_cohorts_job(spark: SparkSession, source_dir: str, as_of=None) -
 
 SUBSCRIPTION_COHORTS_SQL = """
 WITH f AS (
-  SELECT num_ctr_indiv, MIN(CAST(date_cre AS DATE)) AS subscribed FROM src_operations
+  SELECT num_ctr_indiv, MIN(CAST(timezone('UTC', date_cre) AS DATE)) AS subscribed FROM src_operations
   WHERE code_acte_gest IN ('ACSO', 'AC21') AND etat_ope = 'VA'
-    AND CAST(date_cre AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
+    AND CAST(timezone('UTC', date_cre) AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
   GROUP BY 1),
 c AS (
-  SELECT o.num_ctr_indiv, CAST(o.date_cre AS DATE) AS cancelled_on FROM src_operations o
+  SELECT o.num_ctr_indiv, CAST(timezone('UTC', o.date_cre) AS DATE) AS cancelled_on FROM src_operations o
   WHERE o.code_acte_gest = 'ACRE' AND o.etat_ope = 'VA' AND o.type_ope = '1'
-    AND CAST(o.date_cre AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
+    AND CAST(timezone('UTC', o.date_cre) AS DATE) BETWEEN DATE '2024-01-01' AND DATE '{as_of}'
     AND NOT EXISTS (SELECT 1 FROM src_operations a
                     WHERE a.num_ctr_indiv = o.num_ctr_indiv AND a.code_acte_gest = o.code_acte_gest
                       AND a.ope_ann = o.num_ope_niv_0)),

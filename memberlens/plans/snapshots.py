@@ -176,7 +176,7 @@ MEMBERS_WITHOUT_GOLDEN_ID_SQL = (
     "WITH s AS (" + INSURED_SNAPSHOT_SQL + """),
 p AS (SELECT refsrcper, COALESCE(nmusg, nmnai) AS nom, pnusu AS prenom, datnai FROM lake_persons
       WHERE datdebvld <= DATE '{as_of}' AND DATE '{as_of}' <= datfinvld)
-SELECT s.datextract, s.codofrorg, s.idkpep, s.refsrcper, s.noctrclt, s.etaas, CAST(s.datsscctr AS DATE) AS datsscctr,
+SELECT s.datextract, s.codofrorg, s.idkpep, s.refsrcper, s.noctrclt, s.etaas, CAST(timezone('UTC', s.datsscctr) AS DATE) AS datsscctr,
        s.noctr1dv, p.nom, p.prenom, p.datnai
 FROM s LEFT JOIN p ON p.refsrcper = s.refsrcper
 WHERE s.idkpep_null = 1 AND starts_with(s.codofrorg, 'MESMEN')

@@ -206,13 +206,13 @@ def cancellations_result(spark: SparkSession, settings: TableSettings | None = N
 
 
 DAILY_SUBSCRIPTIONS_SQL = """
-SELECT CAST(date_cre AS DATE) AS day, COUNT(DISTINCT num_ctr_indiv) AS volume
+SELECT CAST(timezone('UTC', date_cre) AS DATE) AS day, COUNT(DISTINCT num_ctr_indiv) AS volume
 FROM src_operations WHERE code_acte_gest IN ('ACSO', 'AC21') AND etat_ope = 'VA'
 GROUP BY 1
 """
 
 DAILY_CANCELLATIONS_SQL = """
-SELECT CAST(c.date_cre AS DATE) AS day, c.code_soc_appart, COUNT(DISTINCT c.num_ctr_indiv) AS volume
+SELECT CAST(timezone('UTC', c.date_cre) AS DATE) AS day, c.code_soc_appart, COUNT(DISTINCT c.num_ctr_indiv) AS volume
 FROM src_operations c
 WHERE c.code_acte_gest = 'ACRE' AND c.etat_ope = 'VA' AND c.type_ope = '1'
   AND NOT EXISTS (SELECT 1 FROM src_operations a
