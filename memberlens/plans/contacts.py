@@ -145,6 +145,7 @@ def mail_mismatches(golden: DataFrame, matches: DataFrame, contacts: DataFrame,
 
 
 def mismatch_mail(golden: DataFrame, matches: DataFrame, contacts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Number of contract-side ids whose main mail equals none of their golden mails (one row)."""
     return mail_mismatches(golden, matches, contacts, as_of).agg(F.count(F.lit(1)).alias("volume"))
 
 
@@ -233,6 +234,7 @@ def best_address(addresses: Column, as_of: dt.date) -> Column:
 
 
 def best_golden_address(golden: DataFrame, as_of: dt.date) -> DataFrame:
+    """Current postal address of each golden person valid at ``as_of`` (latest correspondence or home)."""
     best = golden.filter(valid_closed(as_of)).select("idkpep", best_address(F.col("postal_addresses"), as_of).alias("a"))
     return best.filter(F.col("a").isNotNull()).select(
         "idkpep", "a.typadr", "a.novoi", "a.libvoi", "a.codptl", "a.loc", "a.datdebeffutl"

@@ -65,6 +65,7 @@ def file_name_columns(name: str | Column = "nmfic") -> list[Column]:
 
 
 def file_name_fields(files: DataFrame) -> DataFrame:
+    """Each distinct load-file name with its sender prefix, employer group, request date and stamp."""
     return files.select("nmfic").distinct().select("nmfic", *file_name_columns())
 
 

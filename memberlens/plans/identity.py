@@ -30,6 +30,7 @@ ENDED_STATES = ["RE", "RA"]  # cancelled / removed states of contracts and insur
 
 
 def identity_bridge_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Contract-side id, golden id and company sharing an identity cluster at ``as_of``."""
     return ident.identity_bridge(SourceTables(spark, source_dir)["krup_matches"], resolve_as_of(as_of))
 
 
@@ -271,6 +272,7 @@ def unmatched_active_persons(insured: DataFrame, versions: DataFrame, matches: D
 
 
 def unmatched_active_list_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source-system insured never matched to an identity and never cancelled or removed."""
     t = SourceTables(spark, source_dir)
     return unmatched_active_persons(t["src_insured"], t["src_contract_versions"], t["krup_matches"])
 

@@ -25,6 +25,7 @@ ACTIVE = "VA"  # valid / active state code
 
 
 def valid_at_closed(insured: DataFrame, as_of: dt.date) -> DataFrame:
+    """Lake insured rows whose technical range holds ``as_of``, both bounds included."""
     return insured.filter(valid_closed(as_of))
 
 
@@ -38,6 +39,7 @@ SELECT * FROM lake_insured WHERE datdebvld <= DATE '{as_of}' AND DATE '{as_of}'
 
 
 def valid_at_half_open(contracts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Individual contract versions valid at ``as_of``, the end day excluded."""
     return contracts.filter(valid_half_open(as_of))
 
 
@@ -51,6 +53,7 @@ SELECT * FROM lake_contracts WHERE datdebvld <= DATE '{as_of}' AND DATE '{as_of}
 
 
 def valid_at_open_end(contacts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Contact rows in effect at ``as_of``; a NULL end of effect means still open."""
     return contacts.filter(valid_open_end(as_of, "date_deb_effet", "date_fin_effet"))
 
 
@@ -83,6 +86,7 @@ def not_removed(as_of: dt.date):
 
 
 def latest_insured_version(insured: DataFrame, as_of: dt.date) -> DataFrame:
+    """Current main-insured row per site and contract, kept when not removed before ``as_of``."""
     return latest_main_insured(insured).filter(not_removed(as_of))
 
 
