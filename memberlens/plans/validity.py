@@ -252,21 +252,26 @@ GROUP BY 1, 2
 def validity_overlaps(contracts: DataFrame) -> DataFrame:
     """Contracts whose technical versions share a day, with the earliest shared day.
 
-    Versions are ordered by start; a version overlaps an earlier one exactly
-    when it starts on or before the latest end seen so far, and that start is
-    then a shared day. Versions whose range is empty share nothing.
+    Identical ranges are first collapsed with their number of copies (a
+    combinable count, so a contract with very many rows leaves each map task
+    as its distinct ranges). A proper range repeated shares its own start
+    day; otherwise, with ranges ordered by start, a range overlaps an earlier
+    one exactly when it starts on or before the latest end seen so far, and
+    that start is then a shared day. Ranges that are empty share nothing.
     """
-    # A running frame (all earlier rows) is evaluated as rows stream past in
-    # order; no frame holds a whole contract's versions in memory.
+    ranges = contracts.groupBy("refunqctr", "datdebvld", "datfinvld").agg(F.count(F.lit(1)).alias("copies"))
+    # A running frame (all earlier ranges) is evaluated as rows stream past in
+    # order; no frame holds a whole contract's ranges in memory.
     w = Window.partitionBy("refunqctr").orderBy("datdebvld", "datfinvld").rowsBetween(Window.unboundedPreceding, -1)
     proper = F.col("datdebvld") <= F.col("datfinvld")
-    ranked = contracts.select(
-        "refunqctr", "datdebvld", "datfinvld", F.max(F.when(proper, F.col("datfinvld"))).over(w).alias("_reach")
+    ranked = ranges.select(
+        "refunqctr", "datdebvld", "copies", proper.alias("_proper"),
+        F.max(F.when(proper, F.col("datfinvld"))).over(w).alias("_reach"),
     )
-    shared = F.when(proper & (F.col("datdebvld") <= F.col("_reach")), F.col("datdebvld"))
+    overlaps = F.col("_proper") & ((F.col("copies") > 1) | (F.col("datdebvld") <= F.col("_reach")))
     return (
         ranked.groupBy("refunqctr")
-        .agg(F.count(F.lit(1)).alias("versions"), F.min(shared).alias("first_overlap"))
+        .agg(F.sum("copies").alias("versions"), F.min(F.when(overlaps, F.col("datdebvld"))).alias("first_overlap"))
         .filter(F.col("first_overlap").isNotNull())
     )
 

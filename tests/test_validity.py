@@ -39,3 +39,26 @@ def test_closed_and_half_open_differ_on_the_end_day(spark):
     end_day = dt.date(2024, 6, 30)
     assert {r.refunqctr for r in v.valid_at_closed(df, end_day).collect()} == {"c1"}
     assert v.valid_at_half_open(df, end_day).count() == 0
+
+
+def test_overlaps_equal_brute_force_with_repeats_and_empty_ranges(spark):
+    import datetime as dt
+    import itertools
+
+    D = dt.date
+    rows = [
+        ("a", D(2024, 1, 1), D(2024, 1, 31)), ("a", D(2024, 1, 1), D(2024, 1, 31)),  # repeated row
+        ("b", D(2024, 1, 1), D(2024, 1, 31)), ("b", D(2024, 2, 1), D(2024, 2, 28)),  # touching, no overlap
+        ("c", D(2024, 3, 10), D(2024, 3, 1)), ("c", D(2024, 3, 5), D(2024, 3, 20)),  # empty range
+        ("d", D(2024, 1, 1), D(2024, 12, 31)), ("d", D(2024, 6, 1), D(2024, 6, 2)), ("d", D(2024, 3, 1), D(2024, 9, 1)),
+        ("e", D(2024, 5, 5), D(2024, 5, 5)), ("e", D(2024, 5, 5), D(2024, 5, 5)), ("e", D(2024, 5, 5), D(2024, 5, 5)),
+    ]
+    df = spark.createDataFrame(rows, "refunqctr string, datdebvld date, datfinvld date")
+    got = sorted(tuple(r) for r in v.validity_overlaps(df).collect())
+    want = []
+    for key, group in itertools.groupby(sorted(rows), key=lambda r: r[0]):
+        group = list(group)
+        shared = [max(x[1], y[1]) for x, y in itertools.combinations(group, 2) if max(x[1], y[1]) <= min(x[2], y[2])]
+        if shared:
+            want.append((key, len(group), min(shared)))
+    assert got == sorted(want) == [("a", 2, D(2024, 1, 1)), ("d", 3, D(2024, 3, 1)), ("e", 3, D(2024, 5, 5))]
