@@ -165,6 +165,8 @@ def _partition_dirs(spark: SparkSession, version: str, partition: str) -> dict[i
 
 def _create_partitioned(spark: SparkSession, settings: TableSettings, name: str, schema, partition: str) -> str:
     full = settings.table_name(name)
+    if spark.catalog.tableExists(full):
+        return full
     root = storage_root(spark, settings)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{settings.schema}` LOCATION '{root}/{settings.schema}/_catalog'")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != partition)
