@@ -74,9 +74,6 @@ def operation_store(spark: SparkSession, settings: TableSettings | None = None,
         return spark.createDataFrame([], schema)
 
 
-def _periods(df: DataFrame, period: str) -> set[int]:
-    return {r[0] for r in df.select(period).distinct().collect()}
-
 
 def merge_operation_load(
     spark: SparkSession, load: DataFrame, settings: TableSettings | None = None, period: str = "year"
@@ -93,7 +90,7 @@ def merge_operation_load(
     store = operation_store(spark, settings, period)
     new_marks = annulment_keys(rows)
     pointed_at = store.select(*ANNUL_KEYS, period).join(new_marks, ANNUL_KEYS, "left_semi")
-    touched = sorted(_periods(rows, period) | _periods(pointed_at, period))
+    touched = sorted(r[0] for r in rows.select(period).unionByName(pointed_at.select(period)).distinct().collect())
     if touched:
         previous = store.filter(F.col(period).isin(touched)).select(*OPERATION_COLUMNS, period)
         merged = previous.unionByName(rows).dropDuplicates(["num_ope_niv_0"])
