@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from memberlens.plans import contacts, identity, operations, persons, snapshots
 from memberlens.settings import TableSettings
