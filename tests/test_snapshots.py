@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from memberlens.plans import contacts, identity, operations, persons, snapshots
 from memberlens.settings import TableSettings
 from memberlens.sources.storage import read_current
