@@ -265,17 +265,19 @@ FROM src_operations GROUP BY num_ope_niv_0 HAVING COUNT(*) > 1
 
 
 def orphan_operations(ops: DataFrame, versions: DataFrame, insured: DataFrame) -> DataFrame:
-    """Contracts with operations but no contract version and no insured row."""
+    """Contracts with operations but no contract version and no insured row.
+
+    Operations are summarised per contract first (aggregates that combine
+    map-side), so the anti-join sees one row per contract however many
+    operations a contract has.
+    """
     known = versions.select("num_ctr_indiv").union(insured.select("num_ctr_indiv")).distinct()
-    return (
-        ops.join(known, "num_ctr_indiv", "left_anti")
-        .groupBy("num_ctr_indiv")
-        .agg(
-            F.countDistinct("num_ope_niv_0").alias("operations"),
-            F.min("date_cre").alias("first_cre"),
-            F.max("date_cre").alias("last_cre"),
-        )
+    per_contract = ops.groupBy("num_ctr_indiv").agg(
+        F.countDistinct("num_ope_niv_0").alias("operations"),
+        F.min("date_cre").alias("first_cre"),
+        F.max("date_cre").alias("last_cre"),
     )
+    return per_contract.join(known, "num_ctr_indiv", "left_anti")
 
 
 def orphan_operations_job(spark: SparkSession, source_dir: str) -> DataFrame:
