@@ -39,9 +39,20 @@ def valid_cancellations(ops: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_acts(ops: DataFrame) -> DataFrame:
+    """Distinct valid cancellation acts (contract, act code, operation id, creation time, company).
+
+    Repeated copies of an operation collapse here, map-side, before any
+    join: a massively repeated act becomes one row instead of a hot key.
+    """
+    return valid_cancellations(ops).select(
+        "num_ctr_indiv", "code_acte_gest", "num_ope_niv_0", "date_cre", "code_soc_appart"
+    ).distinct()
+
+
 def effective_cancellations(ops: DataFrame) -> DataFrame:
-    """Valid cancellation acts that no operation annuls."""
-    return drop_annulled(valid_cancellations(ops), ops)
+    """Distinct valid cancellation acts that no operation annuls."""
+    return drop_annulled(cancellation_acts(ops), ops)
 
 
 # ---------------------------------------------------------------- new_subscriptions
@@ -94,7 +105,7 @@ def cancelled_in_cohort(ops: DataFrame, as_of: dt.date) -> DataFrame:
     """Contracts subscribed and effectively cancelled, both 2024-01-01..as_of (one row)."""
     in_range = created_between("date_cre", SUBSCRIPTION_EPOCH, as_of)
     cohort = valid_subscriptions(ops).filter(in_range).select("num_ctr_indiv").distinct()
-    cancelled = drop_annulled(valid_cancellations(ops).filter(in_range), ops).select("num_ctr_indiv").distinct()
+    cancelled = drop_annulled(cancellation_acts(ops).filter(in_range), ops).select("num_ctr_indiv").distinct()
     return cancelled.join(cohort, "num_ctr_indiv", "left_semi").agg(F.count(F.lit(1)).alias("volume"))
 
 
@@ -143,7 +154,7 @@ def cancellations_by_reason(ops: DataFrame, versions: DataFrame, as_of: dt.date)
     """Contracts effectively cancelled from Jan 1 of as_of's year to as_of, by company and reason."""
     year_start = dt.date(as_of.year, 1, 1)
     cancelled = (
-        drop_annulled(valid_cancellations(ops).filter(created_between("date_cre", year_start, as_of)), ops)
+        drop_annulled(cancellation_acts(ops).filter(created_between("date_cre", year_start, as_of)), ops)
         .select("code_soc_appart", "num_ctr_indiv")
         .distinct()
     )
@@ -315,7 +326,7 @@ def subscription_cohorts(ops: DataFrame, as_of: dt.date) -> DataFrame:
         .groupBy("num_ctr_indiv").agg(F.min(utc_date("date_cre")).alias("subscribed"))
     )
     last_cancel = (
-        drop_annulled(valid_cancellations(ops).filter(in_range), ops)
+        drop_annulled(cancellation_acts(ops).filter(in_range), ops)
         .groupBy("num_ctr_indiv").agg(F.max(utc_date("date_cre")).alias("cancelled_on"))
     )
     was_cancelled = F.col("cancelled_on") >= F.col("subscribed")
