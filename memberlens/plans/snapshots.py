@@ -50,13 +50,16 @@ def insured_snapshot_rows(tables: SourceTables, as_of: dt.date) -> DataFrame:
 
     The group contract table does not grow with the data and a few employers
     hold most members, so it is reduced to its distinct join keys and joined
-    by broadcast behind a size check rather than by a skewed shuffle.
+    by broadcast behind a size check rather than by a skewed shuffle. The
+    insured and contract projections are made distinct before their join
+    (the result is distinct anyway), so repeated copies of a row never
+    multiply against each other.
     """
     insured = tables["lake_insured"].filter((F.col("codtypas") == MAIN_INSURED) & valid_closed(as_of))
     contracts = tables["lake_contracts"].filter(valid_closed(as_of) & (F.col("indinv") == "N"))
     keys = ["refunqctr", "idrefapl", "codsoc"]
-    members = insured.select(*keys, "refsrcper", "etaas").join(
-        contracts.select(*keys, "noctrclt", "codofrorg", "datsscctr", "noctr1dv"), keys
+    members = insured.select(*keys, "refsrcper", "etaas").distinct().join(
+        contracts.select(*keys, "noctrclt", "codofrorg", "datsscctr", "noctr1dv").distinct(), keys
     )
     live = live_group_contracts_unchecked(tables["group_contracts"], as_of).select("noctrclt", "codsoc", "idrefapl").distinct()
     members = join_small(members, live, ["noctrclt", "codsoc", "idrefapl"], "left_semi")
