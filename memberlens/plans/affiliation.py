@@ -88,9 +88,11 @@ def active_contract_holders(
     live_groups = groups.filter(half_open(groups) & (F.col("idrefapl") == ident.CONTRACT_SYSTEM)).select("noctrclt").distinct()
     active = contracts.filter(half_open(contracts) & (F.col("codsttctr") == "VA")).select(
         "refunqctr", "noctrclt", "noctr1dv", "datsscctr", "datfinctr", "codofrorg"
-    )
+    ).distinct()
     active = join_small(active, live_groups, "noctrclt", "left_semi")
-    holders = insured.filter(half_open(insured) & F.col("codtypas").isin(insured_types)).select("refunqctr", "refsrcper")
+    holders = (
+        insured.filter(half_open(insured) & F.col("codtypas").isin(insured_types)).select("refunqctr", "refsrcper").distinct()
+    )
     flagged = matches.filter(F.col("sttvld") == 1)
     ai = flagged.select(F.col("id_source").alias("refsrcper"), "target_record").distinct()
     golden = flagged.filter(F.col("source_system") == ident.GOLDEN_SYSTEM).select(

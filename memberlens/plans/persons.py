@@ -60,7 +60,7 @@ FROM g JOIN p ON UPPER(p.nmusg) = UPPER(g.nmusg) AND UPPER(p.pnusu) = UPPER(g.pn
 def group_contracts_held(persons: DataFrame, insured: DataFrame, as_of: dt.date, by_company: bool) -> DataFrame:
     """Distinct open-or-future main contracts per identity group (and company)."""
     groups = same_person_groups(persons, as_of)
-    contracts = active_or_future_insured(insured, as_of).select("refsrcper", "refunqctr", "codsoc")
+    contracts = active_or_future_insured(insured, as_of).select("refsrcper", "refunqctr", "codsoc").distinct()
     keys = [*GROUP_COLUMNS, "codsoc"] if by_company else GROUP_COLUMNS
     held = groups.join(contracts, "refsrcper").select(*keys, "refunqctr").distinct()
     return held.groupBy(*keys).agg(F.count(F.lit(1)).alias("nbr_contrats_ouverts")).filter(F.col("nbr_contrats_ouverts") > 1)

@@ -344,10 +344,10 @@ def group_contract_headcount(insured: DataFrame, contracts: DataFrame, groups: D
     """
     main = insured.filter((F.col("codtypas") == MAIN_INSURED) & valid_closed(as_of)).select(
         "refunqctr", "idrefapl", "codsoc", "refsrcper"
-    )
+    ).distinct()
     live = contracts.filter(valid_closed(as_of) & (F.col("codsttctr") == ACTIVE)).select(
         "refunqctr", "idrefapl", "codsoc", "noctrclt"
-    )
+    ).distinct()
     joined = main.join(live, ["refunqctr", "idrefapl", "codsoc"])
     members = joined.select("noctrclt", "refsrcper").distinct().groupBy("noctrclt").agg(F.count(F.lit(1)).alias("members"))
     held = joined.select("noctrclt", "refunqctr").distinct().groupBy("noctrclt").agg(F.count(F.lit(1)).alias("contracts"))
