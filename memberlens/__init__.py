@@ -10,10 +10,12 @@ execution are left to Spark.
 Layout:
 
 * ``sources``   -- declared schemas of the input tables, readers, and the
-  table writers used by the snapshot jobs (atomic replace, layout, stats).
+  table writers used by the jobs: whole tables replaced by a new version,
+  partitioned stores replaced partition by partition, layout and stats.
 * ``functions`` -- column expressions (validity dates, text clean-up).
 * ``operators`` -- reusable DataFrame operators (latest version per key,
-  identity bridge, annulment removal, identity groups, ...).
+  identity bridge, annulment removal, anti-joins, size-checked broadcast
+  and either-key joins, ...).
 * ``plans``     -- the report and snapshot jobs themselves.
 * ``streaming`` -- incremental versions of the operation reports.
 """
