@@ -142,9 +142,14 @@ def replace_table(
 
 
 def read_current(spark: SparkSession, settings: TableSettings, name: str) -> DataFrame:
-    """The table as last written: the catalog entry, else the newest finished version."""
+    """The table as last written: the catalog entry, else the newest finished version.
+
+    The table may have been switched by another session (a stream publishes
+    from its own), so this session's cached view of it is refreshed first.
+    """
     full = settings.table_name(name)
     if spark.catalog.tableExists(full):
+        spark.catalog.refreshTable(full)
         return spark.table(full)
     versions = _finished_versions(spark, table_dir(spark, settings, name))
     if not versions:
@@ -227,6 +232,7 @@ def read_partitioned(
     """
     full = settings.table_name(name)
     if spark.catalog.tableExists(full):
+        spark.catalog.refreshTable(full)
         return spark.table(full)
     versions = _finished_versions(spark, table_dir(spark, settings, name))
     if not versions:

@@ -110,3 +110,27 @@ def test_cancellation_stream_retracts_late_annulments_and_resumes(spark):
     # A restart with nothing new changes nothing.
     streams.start_cancellations_stream(spark, f"{folder}/load_*", settings).awaitTermination()
     assert _cancellation_rows(spark, streams.cancellations_result(spark, settings)) == want
+
+
+def test_subscription_stream_accepts_late_rows_and_counts_repeats_once(spark):
+    settings = _settings("subs")
+    folder = f"{storage_root(spark, settings)}/stream_test/{settings.folder_name('in')}"
+    day = _ts(2024, 3, 5)
+    loads = [
+        [(1, "ACSO", "VA", "1", 100, None, "S1", day), (2, "AC21", "VA", "1", 200, None, "S1", day)],
+        [(3, "ACSO", "VA", "1", 300, None, "S1", _ts(2025, 1, 2))],
+        # late: another contract for 2024-03-05, a repeated row and a second subscription of contract 1
+        [(4, "ACSO", "VA", "1", 400, None, "S2", day), (1, "ACSO", "VA", "1", 100, None, "S1", day),
+         (1, "AC21", "VA", "1", 101, None, "S1", day), (5, "ACSO", "AN", "1", 500, None, "S1", day)],
+    ]
+    seen = []
+    for i, load in enumerate(loads):
+        _ops(spark, load).write.parquet(f"{folder}/load_{i}")
+        streams.start_subscriptions_stream(spark, f"{folder}/load_*", settings).awaitTermination()
+        seen.append(sorted(spark_rows(streams.subscriptions_result(spark, settings))))
+    assert seen[0] == [(dt.date(2024, 3, 5), 2)]
+    assert seen[-1] == [(dt.date(2024, 3, 5), 3), (dt.date(2025, 1, 2), 1)]
+    want = sorted(spark_rows(streams.daily_subscription_counts(_ops(spark, [r for load in loads for r in load]))))
+    assert seen[-1] == want
+    streams.start_subscriptions_stream(spark, f"{folder}/load_*", settings).awaitTermination()
+    assert sorted(spark_rows(streams.subscriptions_result(spark, settings))) == want
