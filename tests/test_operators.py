@@ -239,6 +239,7 @@ def test_join_small_same_rows_broadcast_or_not(spark):
 
 
 def test_text_expressions(spark):
+    # made-up towns, names, mails and numbers for the test
     rows = [
         ("  Paris  Cedex 08 ", "jean-luc o'neil", "ab@cd.fr", "12345"),
         ("saint-étienne", "MARIE", "a b@c.fr", "12a"),
