@@ -193,7 +193,11 @@ def start_cancellations_stream(
 
 
 def subscriptions_result(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
-    return read_current(spark, settings or TableSettings(), SUBSCRIPTIONS_TABLE)
+    """Daily subscription counts as last published; empty before the first batch."""
+    try:
+        return read_current(spark, settings or TableSettings(), SUBSCRIPTIONS_TABLE)
+    except FileNotFoundError:
+        return spark.createDataFrame([], "day date, volume long")
 
 
 def cancellations_result(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:

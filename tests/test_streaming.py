@@ -134,3 +134,11 @@ def test_subscription_stream_accepts_late_rows_and_counts_repeats_once(spark):
     assert seen[-1] == want
     streams.start_subscriptions_stream(spark, f"{folder}/load_*", settings).awaitTermination()
     assert sorted(spark_rows(streams.subscriptions_result(spark, settings))) == want
+
+
+def test_results_are_empty_before_the_first_batch(spark):
+    settings = _settings("empty")
+    assert streams.subscriptions_result(spark, settings).count() == 0
+    assert streams.cancellations_result(spark, settings).columns == ["day", "code_soc_appart", "volume"]
+    assert streams.cancellations_result(spark, settings).count() == 0
+    assert merge.effective_operations_table(spark, settings).count() == 0
