@@ -59,3 +59,25 @@ def test_identity_changes_match_the_difference_of_two_bridges(spark, sf_dir, duc
     got = idp.identity_changes_job(spark, sf_dir, AS_OF, previous)
     assert {r.change for r in got.collect()} == {"added", "removed"}
     assert_same_rows(got, duck, idp.identity_changes_sql(AS_OF, previous))
+
+
+def test_identity_changes_on_built_rows(spark):
+    D = dt.date
+    end = D(9999, 12, 31)
+    rows = [
+        # person 1 keeps KPEP1, loses KPEP2 (its golden row ends), gains KPEP3 (its row starts)
+        ("RC-CTR", "1", "T1", D(2020, 1, 1), end, "S1"),
+        ("PERS", "KPEP1", "T1", D(2020, 1, 1), end, "S1"),
+        ("PERS", "KPEP2", "T1", D(2020, 1, 1), D(2025, 1, 9), "S1"),
+        ("PERS", "KPEP3", "T1", D(2025, 1, 10), end, "S1"),
+        # person 2 appears: its contract-side row starts on the day
+        ("RC-CTR", "2", "T2", D(2025, 1, 10), end, "S1"),
+        ("PERS", "KPEP4", "T2", D(2020, 1, 1), end, "S1"),
+        # a row that is not a golden id changes nothing
+        ("PERS", "OTHER", "T2", D(2025, 1, 10), end, "S1"),
+    ]
+    matches = spark.createDataFrame(
+        rows, "source_system string, id_source string, target_record string, datdebvld date, datfinvld date, compagny_code string"
+    )
+    got = sorted(tuple(r) for r in idp.identity_changes(matches, D(2025, 1, 10)).collect())
+    assert got == [("1", "KPEP2", "removed"), ("1", "KPEP3", "added"), ("2", "KPEP4", "added")]
