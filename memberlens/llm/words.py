@@ -16,8 +16,13 @@ import pyarrow as pa
 # Bytes hashed at once; bounds the temporary arrays, not the length of a text.
 BLOCK_BYTES = 1 << 21
 
-WHITE_SPACE = np.zeros(256, dtype=bool)
-WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Kinds of bytes: 0 separates words, and a word also ends between a letter and a mark.
+LETTER, MARK, JOINING = 2, 3, 4
+BY_WHITE_SPACE = np.full(256, JOINING, dtype=np.uint8)
+BY_WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = 0
+BY_WHITE_SPACE_AND_MARKS = BY_WHITE_SPACE.copy()
+BY_WHITE_SPACE_AND_MARKS[[i for i in range(128) if chr(i).isalpha()]] = LETTER
+BY_WHITE_SPACE_AND_MARKS[[i for i in range(0x21, 0x7F) if not chr(i).isalnum() and chr(i) != "'"]] = MARK
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -78,13 +83,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[first:last], offsets - first
 
 
-def words_of(texts: pa.Array, lower: bool, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Split texts at runs of separator bytes; ``lower`` folds A-Z before hashing."""
+def words_of(texts: pa.Array, lower: bool, kinds: np.ndarray = BY_WHITE_SPACE) -> Words:
+    """Split texts by the ``kinds`` of their bytes; ``lower`` folds A-Z before hashing."""
     data, offsets = text_bytes(texts)
-    inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(separators[data], out=inside[1:-1])
-    at_start = inside[1:] & ~inside[:-1]
-    at_end = inside[:-1] & ~inside[1:]
+    kind = np.zeros(len(data) + 2, dtype=np.uint8)
+    kind[1:-1] = kinds[data]
+    inside = kind != 0
+    turn = kind[1:] ^ kind[:-1] == LETTER ^ MARK
+    at_start = inside[1:] & (~inside[:-1] | turn)
+    at_end = inside[:-1] & (~inside[1:] | turn)
     # Neighbouring texts touch in the buffer, so a text's edge also bounds a word.
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     cut = edges[inside[edges] & inside[edges + 1]]
