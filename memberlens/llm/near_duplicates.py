@@ -136,26 +136,31 @@ def star_edges(buckets: DataFrame, centres: int = CENTRES) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of an undirected graph of ``links`` (node, centre); component is its smallest node.
 
-    Every round each node takes the smallest label among its neighbours and
-    then that label's own label, until no label changes. Each round is a
+    Every round each node moves to its smallest neighbour and the links are
+    redrawn between the places moved to. Links inside a place vanish, so the
+    graph shrinks quickly; it is done when no link is left. Each round is a
     written table.
     """
-    both = written(
-        links.select("node", "centre").union(links.select("centre", "node")).distinct(), "links"
-    )
-    labels = written(both.groupBy("node").agg(F.least("node", F.min("centre")).alias("component")), "labels")
-    while True:
-        known = labels.select(F.col("node").alias("centre"), F.col("component").alias("other"))
-        nearest = both.join(known, "centre").groupBy("node").agg(F.min("other").alias("other"))
-        lower = labels.join(nearest, "node").select(
-            "node", F.col("component").alias("before"), F.least("component", "other").alias("centre")
-        )
-        following = written(
-            lower.join(known, "centre").select("node", "before", F.least("centre", "other").alias("component")), "labels"
+    links = written(links.select("node", "centre"), "links")
+    places = None
+    while not links.isEmpty():
+        both = links.union(links.select("centre", "node"))
+        moves = written(both.groupBy("node").agg(F.least("node", F.min("centre")).alias("place")), "moves")
+        if places is None:
+            places = moves
+        else:
+            onward = moves.select(F.col("node").alias("place"), F.col("place").alias("next"))
+            places = written(
+                places.join(onward, "place", "left").select("node", F.coalesce("next", "place").alias("place")), "places"
+            )
+        redrawn = links.join(moves, "node").select(F.col("place").alias("from"), F.col("centre").alias("node"))
+        redrawn = redrawn.join(moves, "node").where("from <> place").select(
+            F.greatest("from", "place").alias("node"), F.least("from", "place").alias("centre")
         )
-        if following.where("component <> before").isEmpty():
-            return following.select("node", "component")
-        labels = following.select("node", "component")
+        links = written(redrawn.distinct(), "links")
+    if places is None:
+        places = links.withColumnRenamed("centre", "place")
+    return places.withColumnRenamed("place", "component")
 
 
 def near_duplicates(
