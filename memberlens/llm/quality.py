@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 from memberlens.llm.tables import corpus_table, written
 from memberlens.llm.words import text_slices, words_of
 
-TRAINING_DOCUMENTS = 8_000  # bounds what the scorer is fitted on, whatever the corpus holds
+TRAINING_DOCUMENTS = 4_000  # bounds what the scorer is fitted on, whatever the corpus holds
 SLOTS = 2_048
 VOTE_WEIGHT = 0.3
+SPARES_GOOD = np.array([[0.995], [0.5]])
 KEEP_FROM = 0.5
 
 # A share at or below the first number is a vote for good, above the second one for bad.
@@ -90,7 +91,10 @@ def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]
 
     ``patterns`` counts the combinations. Expectation-maximisation over the
     share of good documents and, for each heuristic, how often it votes for
-    good among good and among bad documents.
+    good among good and among bad documents. Heuristics are written to spare
+    good documents, so as many imagined votes as there are documents say that
+    they nearly always do; without them one kind of bad document could pass
+    for the good ones when another kind is more frequent.
     """
     votes = np.array([list(p) for p in patterns])
     counts = np.array(list(patterns.values()), float)
@@ -101,8 +105,8 @@ def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]
         chance = 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)) * (1 - share) / share)
         weights = np.array([counts * chance, counts * (1 - chance)])
         share = np.clip(weights[0].sum() / counts.sum(), 0.01, 0.99)
-        # One imagined vote each way keeps the rates off 0 and 1.
-        rates = (weights @ for_good + 1) / (weights @ cast + 2)
+        imagined = np.array([[counts.sum()], [2.0]])
+        rates = (weights @ for_good + imagined * SPARES_GOOD) / (weights @ cast + imagined)
     return dict(zip(patterns, chance.tolist(), strict=True))
 
 
@@ -174,10 +178,11 @@ def judged_documents(
         part = min(training_documents / sum(patterns.values()), 1.0)
         sample = keyed.where(F.pmod("key", F.lit(1_000_000)) < int(part * 1_000_000) + 1).limit(2 * training_documents)
         # The sample's votes are taken anew from its texts, which gives what the count saw.
-        texts = sample.select("text").toArrow().column("text").combine_chunks()
-        if len(texts):
-            labels = np.array([chances[v] for v in heuristic_votes(texts)])
-            weights = fitted_scorer(hashed_features(texts), labels)
+        batches = sample.select("text").toArrow().to_batches()
+        parts = [part.column("text") for batch in batches for part in text_slices(batch, "text", 1 << 20)]
+        if parts:
+            labels = np.array([chances[votes] for part in parts for votes in heuristic_votes(part)])
+            weights = fitted_scorer(np.concatenate([*map(hashed_features, parts)]), labels)
     schema = T.StructType([*documents.schema.fields, T.StructField("quality", T.DoubleType()), T.StructField("kept", T.BooleanType())])
     return documents.mapInArrow(_score(spark.sparkContext.broadcast(weights), keep_from), schema)
 
