@@ -24,7 +24,9 @@ from memberlens.llm.words import text_slices, words_of
 TRAINING_DOCUMENTS = 4_000  # bounds what the scorer is fitted on, whatever the corpus holds
 SLOTS = 2_048
 VOTE_WEIGHT = 0.3
-SPARES_GOOD = np.array([[0.995], [0.5]])
+# On good and on bad documents: imagined votes per document, and how many of them are for good.
+IMAGINED_VOTES = np.array([[1.0], [0.1]])
+IMAGINED_FOR_GOOD = np.array([[0.995], [0.5]])
 KEEP_FROM = 0.5
 
 # A share at or below the first number is a vote for good, above the second one for bad.
@@ -92,9 +94,9 @@ def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]
     ``patterns`` counts the combinations. Expectation-maximisation over the
     share of good documents and, for each heuristic, how often it votes for
     good among good and among bad documents. Heuristics are written to spare
-    good documents, so as many imagined votes as there are documents say that
-    they nearly always do; without them one kind of bad document could pass
-    for the good ones when another kind is more frequent.
+    good documents, and each is made for one kind of bad ones; imagined votes,
+    in proportion to the documents, say so. Without them one kind of bad
+    document could pass for good when another kind is more frequent.
     """
     votes = np.array([list(p) for p in patterns])
     counts = np.array(list(patterns.values()), float)
@@ -105,8 +107,8 @@ def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]
         chance = 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)) * (1 - share) / share)
         weights = np.array([counts * chance, counts * (1 - chance)])
         share = np.clip(weights[0].sum() / counts.sum(), 0.01, 0.99)
-        imagined = np.array([[counts.sum()], [2.0]])
-        rates = (weights @ for_good + imagined * SPARES_GOOD) / (weights @ cast + imagined)
+        imagined = counts.sum() * IMAGINED_VOTES
+        rates = (weights @ for_good + imagined * IMAGINED_FOR_GOOD) / (weights @ cast + imagined)
     return dict(zip(patterns, chance.tolist(), strict=True))
 
 
