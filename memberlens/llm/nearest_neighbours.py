@@ -165,7 +165,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     Euclidean distance in double precision; ties go to the smaller id. With
     fewer candidates there are fewer rows. Vectors that are null, zero, of an
-    unusual length or hold a null or non-finite component take no part.
+    unusual length or hold a null or non-finite component take no part, nor
+    do queries of another length.
     Repeated rows count once.
     """
     spark = vectors.sparkSession
@@ -183,7 +184,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     placed = nodes.select("node", "vector").mapInArrow(near, "node long, vector array<float>, pivots array<int>")
     graph = neighbour_graph(nodes, placed)
     asked = written(
-        usable_vectors(queries).dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("node"), F.col("embedding").alias("vector"))
+        usable_vectors(queries.where(F.size("embedding") == len(chosen[0]["vector"])))
+        .dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("node"), F.col("embedding").alias("vector"))
         .mapInArrow(near, "node long, vector array<float>, pivots array<int>"),
         "queries",
     ).withColumnsRenamed({"node": "query", "vector": "wanted"})

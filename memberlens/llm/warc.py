@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm.tables import corpus_table, work_folder
+from memberlens.llm.tables import corpus_table, work_folder, written
 
 MIN_SHARED_BYTES = 100
 # Bounds a file, and with it what a reading task holds at once.
@@ -52,7 +52,8 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = MIN_SH
     shared = rows.where(F.col("bytes") >= min_shared_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count("*").alias("copies")
     )
-    rows = rows.join(shared.where("copies > 1").drop("copies"), "digest", "left")
+    # As a table of known size it is broadcast while it is small, and no payload has to move.
+    rows = rows.join(written(shared.where("copies > 1").drop("copies"), "shared-payloads"), "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(">"))
     block = F.concat(F.lit(HTTP_HEAD), F.when(revisit, "").otherwise(F.col("html")))
