@@ -30,7 +30,7 @@ from memberlens.llm.words import BY_WHITE_SPACE_AND_MARKS, text_slices, words_of
 WINDOW = 4096
 GROUP_PIECES = 200_000
 # Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 250_000
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once; bounds the temporary arrays, not the length of a text.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 # Kinds of bytes: 0 separates words, and a word also ends between a letter and a mark.
 LETTER, MARK, JOINING = 2, 3, 4
