@@ -12,18 +12,18 @@ def _col(c: str | Column) -> Column:
 
 def ascii_digits_only(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits (NULL stays NULL)."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def as_number(c: str | Column) -> Column:
-    """Digit-only text as DECIMAL(38,0); other text (or more than 38 digits) as NULL."""
+    """Digit-only text as DECIMAL(38,0), leading zeros aside; other text (or a larger number) as NULL."""
     x = _col(c)
-    return F.when(x.rlike("^[0-9]{1,38}$"), x.cast("decimal(38,0)"))
+    return F.when(x.rlike(r"^0*[0-9]{1,38}\z"), F.regexp_replace(x, "^0+(?=[0-9])", "").cast("decimal(38,0)"))
 
 
 def upper_trim(c: str | Column) -> Column:
-    """Upper-cased with surrounding spaces removed; NULL stays NULL."""
-    return F.upper(F.trim(_col(c)))
+    """Upper-cased with surrounding white space removed; NULL stays NULL."""
+    return F.upper(F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r")))
 
 
 def normalise_town(c: str | Column) -> Column:

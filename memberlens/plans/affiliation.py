@@ -66,7 +66,7 @@ def running_waivers(waivers: DataFrame, enrolments: DataFrame) -> DataFrame:
         F.col("datfin").alias("datefindisp"), F.col("datvld").alias("datevalidationdisp"),
     )
     return (
-        enrolments.select("idkpep", "noctracld", F.to_date("dataff").alias("dataff"))
+        enrolments.select("idkpep", "noctracld", F.try_to_date("dataff").alias("dataff"))
         .join(accepted, ["idkpep", "noctracld"])
         .distinct()
     )
@@ -103,7 +103,7 @@ def active_contract_holders(
         holders.join(active, "refunqctr")
         .join(ids, "refsrcper")
         .select(
-            F.col("refsrcper").alias("numpersaccolade"), "idkpep", "noctr1dv", "datsscctr", "datfinctr", "codofrorg",
+            F.col("refsrcper").alias("contract_person_id"), "idkpep", "noctr1dv", "datsscctr", "datfinctr", "codofrorg",
             F.col("noctrclt").alias("noctracld"),
         )
         .distinct()
@@ -127,7 +127,7 @@ def dual_status(
     both = waived.join(holders, ["idkpep", "noctracld"])
     return ident.with_surrogate(both, golden).select(
         "cdrkpep", "codofrorg", "idkpep", "noctracld", "dataff", "dateenrdisp", "datedebdisp", "datefindisp",
-        "numpersaccolade", "noctr1dv", utc_date("datsscctr").alias("datsscctr"), utc_date("datfinctr").alias("datfinctr"),
+        "contract_person_id", "noctr1dv", utc_date("datsscctr").alias("datsscctr"), utc_date("datfinctr").alias("datfinctr"),
         "datevalidationdisp",
     ).distinct()
 
@@ -143,7 +143,7 @@ def dual_status_snapshot(spark: SparkSession, rows: DataFrame, settings: TableSe
 
 def batching_snapshot_rows(batching: DataFrame, golden: DataFrame) -> DataFrame:
     """Latest batching row per (golden id, contract) once duplicates and deletions are removed."""
-    kept = batching.filter(~F.col("statut").isin(DROPPED_BATCH_STATES) | F.col("statut").isNull())
+    kept = batching.filter(~F.col("statut").isin(DROPPED_BATCH_STATES))
     latest = top_per_key(kept, ["idkpep", "numero_contrat"], [F.col("datapp")])
     return ident.with_surrogate(latest, golden).select(
         "cdrkpep", "idkpep", F.col("statut").alias("stt"), F.col("date_creation").alias("datcrea"),
@@ -269,7 +269,8 @@ def journey_keys(journeys: DataFrame, condition) -> DataFrame:
 def accepted_waiver_dates(waivers: DataFrame) -> DataFrame:
     """Date of the accepted waiver of the top-ranked current waiver per (person, contract), else NULL."""
     current = waivers.filter(F.col("datfinvld") == F.lit(dt.date(9999, 12, 31)))
-    rank = [F.col("codsttdmedisp"), F.col("datfin"), F.col("datdeb"), F.col("datvld")]
+    open_end = F.lit(dt.date(9999, 12, 31))
+    rank = [F.col("codsttdmedisp"), F.coalesce("datfin", open_end), F.col("datdeb"), F.col("datvld")]
     top = top_per_key(current, ["refsrcper", "noctrclt"], rank)
     accepted = (F.col("codsttdmedisp") == FINISHED) & (F.col("sttdisp") == ACCEPTED)
     return top.select(

@@ -218,9 +218,9 @@ GROUP BY idkpep, siret
 
 # ---------------------------------------------------------------- enrolment_files_ingest
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-FRENCH_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-FILE_STAMP = r"([0-9]{14})\.csv$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+FRENCH_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+FILE_STAMP = r"([0-9]{14})\.csv\z"
 
 
 def _strict_date(c: Column, shape: str, pattern: str) -> Column:

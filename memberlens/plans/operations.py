@@ -163,7 +163,7 @@ def cancellations_by_reason(ops: DataFrame, versions: DataFrame, as_of: dt.date)
     return (
         paired.groupBy("code_soc_appart", "motif_resiliation")
         .agg(F.count(F.lit(1)).alias("volume"))
-        .orderBy("motif_resiliation", "code_soc_appart")
+        .orderBy(F.asc_nulls_last("motif_resiliation"), "code_soc_appart")
     )
 
 

@@ -153,25 +153,17 @@ def members_without_golden_id(
     snapshot = read_current(spark, settings, SNAPSHOT)
     rows = without_golden_id_rows(snapshot, tables["lake_persons"], as_of)
     replace_table(spark, rows, settings, WITHOUT_GOLDEN_ID, layout=RANDOM_LAYOUT)
-    return read_current(spark, settings, WITHOUT_GOLDEN_ID).orderBy("nom", "prenom")
-
-
-def _snapshot_is_for(spark: SparkSession, settings: TableSettings, as_of: dt.date) -> bool:
-    try:
-        snapshot = read_current(spark, settings, SNAPSHOT)
-    except FileNotFoundError:
-        return False
-    dates = snapshot.select("datextract").distinct().limit(2).collect()
-    return [r.datextract for r in dates] == [as_of]
+    return read_current(spark, settings, WITHOUT_GOLDEN_ID).orderBy(
+        F.asc_nulls_last("nom"), F.asc_nulls_last("prenom"), "refsrcper"
+    )
 
 
 def members_without_golden_id_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """The no-golden-id list for ``as_of``; the snapshot is built first when it is not for that date."""
+    """The no-golden-id list for ``as_of``; its snapshot is always built from the same inputs first."""
     as_of = resolve_as_of(as_of)
     tables = SourceTables(spark, source_dir)
     settings = TableSettings()
-    if not _snapshot_is_for(spark, settings, as_of):
-        insured_snapshot(spark, tables, as_of, settings)
+    insured_snapshot(spark, tables, as_of, settings)
     return members_without_golden_id(spark, tables, as_of, settings)
 
 

@@ -111,7 +111,12 @@ def _register(spark: SparkSession, settings: TableSettings, name: str, location:
     full = settings.table_name(name)
     root = storage_root(spark, settings)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{settings.schema}` LOCATION '{root}/{settings.schema}/_catalog'")
+    same_columns = False
     if spark.catalog.tableExists(full):
+        same_columns = spark.table(full).schema == spark.read.parquet(location).schema
+        if not same_columns:  # the files stay; only the catalog entry is made anew
+            spark.sql(f"DROP TABLE {full}")
+    if same_columns:
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {full}")
     else:

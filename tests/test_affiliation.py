@@ -131,7 +131,7 @@ def test_dual_status_needs_a_running_waiver_and_an_active_contract(spark):
     matches = _matches(spark, [("1", "KPEP1", "T1"), ("2", "KPEP2", "T2")])
     golden = _golden(spark, [("KPEP1", [])])
     out = aff.dual_status(waivers, enrolments, groups, contracts, insured, matches, golden, AS_OF).collect()
-    assert [(r.idkpep, r.noctr1dv, r.cdrkpep, r.numpersaccolade) for r in out] == [("KPEP1", "C1", 1, "1")]
+    assert [(r.idkpep, r.noctr1dv, r.cdrkpep, r.contract_person_id) for r in out] == [("KPEP1", "C1", 1, "1")]
 
 
 def test_funnel_counts_only_validated_enrolments_after_the_waiver(spark):

@@ -257,7 +257,7 @@ def test_text_expressions(spark):
     assert [r.town for r in out] == ["PARIS", "SAINT ÉTIENNE", None, "LYON"]
     assert [r.name for r in out] == ["Jean-Luc O'Neil", "Marie", None, ""]
     assert [r.ok for r in out] == [True, False, False, False]
-    assert [None if r.num is None else int(r.num) for r in out] == [12345, None, None, None]
+    assert [None if r.num is None else int(r.num) for r in out] == [12345, None, None, 0]
     assert [r.up for r in out] == ["AB@CD.FR", "A B@C.FR", None, "X@@Y"]
 
 

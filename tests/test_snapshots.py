@@ -21,10 +21,16 @@ def test_members_without_golden_id_matches_sql_and_is_ordered(spark, sf_dir, duc
     rows = snapshots.members_without_golden_id_job(spark, sf_dir, AS_OF)
     assert_same_rows(rows, duck, _sql(snapshots.MEMBERS_WITHOUT_GOLDEN_ID_SQL))
     names = [(r.nom, r.prenom) for r in rows.collect()]
-    key = [((n is not None, n), (p is not None, p)) for n, p in names]
+    key = [(n is None, n or "", p is None, p or "") for n, p in names]
     assert key == sorted(key)
 
 
+def test_members_without_golden_id_uses_its_own_inputs(spark, sf_dir, duck):
+    snapshots.members_without_golden_id_job(spark, sf_dir.replace("sf0.01", "sf0.001"), AS_OF)
+    rows = snapshots.members_without_golden_id_job(spark, sf_dir, AS_OF)
+    assert_same_rows(rows, duck, _sql(snapshots.MEMBERS_WITHOUT_GOLDEN_ID_SQL))
+
+
 def test_chain_rerun_gives_the_same_tables(spark, sf_dir):
     settings = TableSettings(schema="chain_test")
     tables = SourceTables(spark, sf_dir)

@@ -52,3 +52,10 @@ def test_replace_partitions_swaps_only_listed_values_and_recovers(spark):
     struct = spark.createDataFrame([], schema).schema
     assert _rows(storage.read_partitioned(spark, settings, "pt", "p", struct)) == want
     assert _rows(storage.read_partitioned(spark.newSession(), settings, "pt", "p", struct)) == want
+
+
+def test_replaced_table_takes_the_new_columns(spark):
+    settings = TableSettings(schema="memberlens_columns")
+    storage.replace_table(spark, spark.createDataFrame([(1, 2)], "a int, b int"), settings, "t")
+    storage.replace_table(spark, spark.createDataFrame([(1, 3)], "a int, c int"), settings, "t")
+    assert storage.read_current(spark, settings, "t").collect()[0].asDict() == {"a": 1, "c": 3}
