@@ -42,6 +42,11 @@ def utc_midnight(d: dt.date) -> Column:
     return F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=_UTC))
 
 
+def after_start_of(day: str | Column, ts: str | Column) -> Column:
+    """``ts`` is later than 00:00 UTC of the date ``day``."""
+    return F.unix_micros(_col(ts)) > F.unix_date(_col(day)).cast("long") * _MICROS_PER_DAY
+
+
 def created_between(ts: str | Column, first: dt.date, last: dt.date | None = None) -> Column:
     """``first <= utc_date(ts) <= last`` written as a timestamp range.
 
@@ -83,7 +88,3 @@ def not_ended(as_of: dt.date, end: str | Column) -> Column:
 def is_current_version(end: str | Column = "datfinvld") -> Column:
     """Current technical version, by equality with the open-end sentinel."""
     return _col(end) == lit_date(OPEN_END)
-
-
-def month_end(d: str | Column) -> Column:
-    return F.last_day(_col(d))

@@ -41,8 +41,3 @@ def anti_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     shuffle. NULL keys never match, as in ``LEFT JOIN ... WHERE r.k IS NULL``.
     """
     return left.join(right.select(*keys).distinct(), list(keys), "left_anti").select(*left.columns)
-
-
-def semi_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose ``keys`` appear in ``right`` (each left row once)."""
-    return left.join(right.select(*keys).distinct(), list(keys), "left_semi").select(*left.columns)

@@ -56,8 +56,10 @@ def identity_bridge(matches: DataFrame, as_of: dt.date | None = None) -> DataFra
 
 
 def bridged_ids(matches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """Distinct contract-side ids that reach at least one golden id."""
-    return identity_bridge(matches, as_of).select("ai_id").distinct()
+    """Distinct contract-side ids whose cluster holds a golden id; no pairs of ids are built."""
+    clusters = golden_side_rows(matches, as_of).select("target_record").distinct()
+    ids = contract_side_rows(matches, as_of).join(clusters, "target_record", "left_semi")
+    return ids.select(F.col("id_source").alias("ai_id")).distinct()
 
 
 def attach_golden_ids(

@@ -1,34 +1,10 @@
-"""Joins against a small side, broadcast only behind a measured size bound."""
+"""Joins that one equality cannot express."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is shipped to every executor. A group
-# contract row is about 200 bytes, so this bound keeps a broadcast near 100 MB.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
-
-    The small side is counted first (one cheap job on an already filtered
-    dimension). Under ``max_rows`` it is broadcast: the big side is never
-    shuffled, which matters when a few keys (large employers) hold most of
-    its rows. Over the bound the join falls back to a shuffle join, where
-    adaptive execution splits skewed partitions.
-    """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
 
 def join_either_key(
     left: DataFrame, right: DataFrame, left_keys: tuple[str, str], right_key: str, on: list[str]

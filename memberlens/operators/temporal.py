@@ -1,4 +1,4 @@
-"""Version selection: latest row per key, latest with ties, best array element."""
+"""Version selection: top row per key, latest with ties, best array element."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row per ``keys`` under ``order`` (one row per key).
-
-    ``order`` must spell its NULL placement (``desc_nulls_first()`` ...) and
-    should end with a tie-break that makes it total where the result must be
-    repeatable. Spark plans ``row_number() == 1`` with a partial
-    ``WindowGroupLimit`` before the shuffle, so a hot key is cut to one row per
-    map task before it is exchanged.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def latest_with_ties(df: DataFrame, keys: Sequence[str], version: str, keep_null: bool = False) -> DataFrame:
     """Rows whose ``version`` equals the greatest ``version`` of their key.
 
@@ -50,7 +37,7 @@ def best_element(array: Column, keep, rank: Sequence) -> Column:
 def top_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``rank`` (compared left to right).
 
-    Written as a hash aggregation of ``max(struct(rank..., row))`` rather than a
+    Written as an aggregation of ``max(struct(rank..., row))`` rather than a
     window: the partial aggregate keeps one candidate per key in every map task,
     so a key holding a third of the table sends one row per task through the
     shuffle instead of all of its rows. The whole row closes the comparison,

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.functions import text
-from memberlens.functions.dates import OPEN_END, utc_date, valid_closed
+from memberlens.functions.dates import OPEN_END, after_start_of, utc_date, valid_closed
 from memberlens.operators import identity as ident
-from memberlens.operators.joins import join_either_key, join_small
+from memberlens.operators.joins import join_either_key
 from memberlens.operators.temporal import top_per_key
 from memberlens.plans.enrolment import live_group_contracts
 from memberlens.settings import TableSettings
@@ -89,7 +89,7 @@ def active_contract_holders(
     active = contracts.filter(half_open(contracts) & (F.col("codsttctr") == "VA")).select(
         "refunqctr", "noctrclt", "noctr1dv", "datsscctr", "datfinctr", "codofrorg"
     ).distinct()
-    active = join_small(active, live_groups, "noctrclt", "left_semi")
+    active = active.join(live_groups, "noctrclt", "left_semi")
     holders = (
         insured.filter(half_open(insured) & F.col("codtypas").isin(insured_types)).select("refunqctr", "refsrcper").distinct()
     )
@@ -178,7 +178,7 @@ def employee_snapshot_rows(
     offers = live_group_contracts(groups, as_of).select(
         F.col("refunqctr").alias("_ref"), F.col("codsoc").alias("_soc"), "codofrorg"
     )
-    status = join_small(status, offers, (F.col("refunqctr") == F.col("_ref")) & (F.col("codsoc") == F.col("_soc")), "left")
+    status = status.join(offers, (F.col("refunqctr") == F.col("_ref")) & (F.col("codsoc") == F.col("_soc")), "left")
     return situation.join(status.drop("_ref", "_soc"), "idesal").select(
         "cdrkpep", "idesal", F.col("refsrcper").alias("idkpep"), "datdebsal", "datfinsal", "nirsal", "mailemp",
         F.col("siretemp").alias("siret"), "matrh",
@@ -296,7 +296,7 @@ def funnel_no_step_affiliation(
     Counted: pre-enrolled employees whose journey on the contract was closed
     and closed as validated, who then hold an active individual contract
     (``holders``: golden id, company, group contract, state, subscription
-    time) subscribed after the date of their accepted waiver, if any, under a
+    time) subscribed after the day of their accepted waiver began, if any, under a
     live collective contract of the offer range, and who are in the golden
     register. The enrolment is found through the employee's golden id or
     the one the natural-person ``register`` gives them (an either-key join).
@@ -317,7 +317,7 @@ def funnel_no_step_affiliation(
             steps.join(waived, ["idkpep", "codctrcol"], "left"), enrolled,
             ("idkpep", "idkpep_per"), "enrolled_id", ["codsoc", "codctrcol"],
         )
-        .filter(utc_date("datsscctr") > F.coalesce("datdispense", F.lit(NO_WAIVER_DATE)))
+        .filter(after_start_of(F.coalesce("datdispense", F.lit(NO_WAIVER_DATE)), "datsscctr"))
         .select("idkpep", "codsoc", "codctrcol", "siret")
         .distinct()
     )
@@ -325,5 +325,5 @@ def funnel_no_step_affiliation(
         F.col("noctrclt").alias("codctrcol"), "codsoc", "codofrorg"
     ).filter(F.col("codofrorg").contains(offer_mark)).distinct()
     in_register = golden.filter(F.col("datfinvld") == F.lit(dt.date(9999, 12, 31))).select("idkpep").distinct()
-    counted = join_small(after_waiver, offers, ["codctrcol", "codsoc"]).join(in_register, "idkpep", "left_semi")
+    counted = after_waiver.join(offers, ["codctrcol", "codsoc"]).join(in_register, "idkpep", "left_semi")
     return counted.groupBy("codofrorg", "siret").agg(F.countDistinct("idkpep").alias("nbagt"))

@@ -13,10 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.functions.dates import utc_date, valid_closed
+from memberlens.functions.dates import not_ended, utc_date, valid_closed
 from memberlens.functions.text import capitalise_words, tail_field
 from memberlens.operators.identity import with_surrogate
-from memberlens.operators.joins import join_small
 from memberlens.operators.temporal import top_per_key
 from memberlens.settings import TableSettings, resolve_as_of
 from memberlens.sources.storage import read_current, replace_table
@@ -159,10 +158,7 @@ REQUEST_COLUMNS = [
 
 def live_group_contracts(groups: DataFrame, as_of: dt.date) -> DataFrame:
     """Group contract rows valid at ``as_of``, active and not ended."""
-    end = F.col("datfineffpedctr")
-    return groups.filter(
-        valid_closed(as_of) & (F.col("codsttctr") == "VA") & (end.isNull() | (F.lit(as_of) <= end))
-    )
+    return groups.filter(valid_closed(as_of) & (F.col("codsttctr") == "VA") & not_ended(as_of, "datfineffpedctr"))
 
 
 def enrolment_requests(files: DataFrame, groups: DataFrame, golden: DataFrame, as_of: dt.date) -> DataFrame:
@@ -170,8 +166,8 @@ def enrolment_requests(files: DataFrame, groups: DataFrame, golden: DataFrame, a
 
     Duplicate-flagged rows and rows without a golden id are dropped first.
     Among a pair's rows an OK one wins, then the latest load; the group
-    contract (a small, non-growing table) is joined by broadcast when its
-    size allows, so big employers never concentrate in one shuffle task.
+    contract table is small and doesn't grow, so Spark broadcasts it and big
+    employers never concentrate in one shuffle task.
     """
     kept = files.filter(
         F.col("idkpep").isNotNull()
@@ -189,7 +185,7 @@ def enrolment_requests(files: DataFrame, groups: DataFrame, golden: DataFrame, a
     offers = live_group_contracts(groups, as_of).select(
         F.col("refunqctr").alias("_ref"), "codofrorg", "noctrcltpnr"
     )
-    with_offer = join_small(shaped, offers, F.col("noctracld") == F.col("_ref"), "left")
+    with_offer = shaped.join(offers, F.col("noctracld") == F.col("_ref"), "left")
     return with_surrogate(with_offer, golden).select(*REQUEST_COLUMNS)
 
 

@@ -25,18 +25,21 @@ IDENTITY = ["nmusg", "pnusu", "noinsee", "clenoinsee", "datnai"]
 GROUP_COLUMNS = ["nom_long", "prenom", "code_insee", "cle_insee", "date_naissance"]
 
 
-def _folded_key(df: DataFrame) -> list:
-    return [F.upper("nmusg").alias("_n"), F.upper("pnusu").alias("_p"), "noinsee", "clenoinsee", "datnai"]
+FOLDED = ["_n", "_p", "noinsee", "clenoinsee", "datnai"]
+
+
+def spellings_and_members(persons: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Distinct spellings and distinct persons valid at ``as_of``, both with the case-folded identity."""
+    valid = persons.filter((F.col("idrefapl") == CONTRACT_SYSTEM) & valid_closed(as_of)).dropna(subset=IDENTITY)
+    folded = [F.upper("nmusg").alias("_n"), F.upper("pnusu").alias("_p"), "noinsee", "clenoinsee", "datnai"]
+    spellings = valid.select(*IDENTITY).distinct().select(*[F.col(a).alias(b) for a, b in zip(IDENTITY, GROUP_COLUMNS)], *folded)
+    return spellings, valid.select("refsrcper", *folded).distinct()
 
 
 def same_person_groups(persons: DataFrame, as_of: dt.date) -> DataFrame:
     """Distinct (group spelling, member person) pairs of contract-system persons valid at ``as_of``."""
-    valid = persons.filter((F.col("idrefapl") == CONTRACT_SYSTEM) & valid_closed(as_of))
-    for c in IDENTITY:
-        valid = valid.filter(F.col(c).isNotNull())
-    groups = valid.select(*IDENTITY).distinct().select(*[F.col(a).alias(b) for a, b in zip(IDENTITY, GROUP_COLUMNS)], *_folded_key(valid))
-    members = valid.select("refsrcper", *_folded_key(valid)).distinct()
-    return groups.join(members, ["_n", "_p", "noinsee", "clenoinsee", "datnai"]).select(*GROUP_COLUMNS, "refsrcper").distinct()
+    spellings, members = spellings_and_members(persons, as_of)
+    return spellings.join(members, FOLDED).select(*GROUP_COLUMNS, "refsrcper").distinct()
 
 
 def same_person_groups_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -58,12 +61,17 @@ FROM g JOIN p ON UPPER(p.nmusg) = UPPER(g.nmusg) AND UPPER(p.pnusu) = UPPER(g.pn
 
 
 def group_contracts_held(persons: DataFrame, insured: DataFrame, as_of: dt.date, by_company: bool) -> DataFrame:
-    """Distinct open-or-future main contracts per identity group (and company)."""
-    groups = same_person_groups(persons, as_of)
-    contracts = active_or_future_insured(insured, as_of).select("refsrcper", "refunqctr", "codsoc").distinct()
-    keys = [*GROUP_COLUMNS, "codsoc"] if by_company else GROUP_COLUMNS
-    held = groups.join(contracts, "refsrcper").select(*keys, "refunqctr").distinct()
-    return held.groupBy(*keys).agg(F.count(F.lit(1)).alias("nbr_contrats_ouverts")).filter(F.col("nbr_contrats_ouverts") > 1)
+    """Distinct open-or-future main contracts per identity group (and company).
+
+    Contracts are counted once per case-folded identity; its spellings are
+    attached to the few identities that hold several.
+    """
+    spellings, members = spellings_and_members(persons, as_of)
+    company = ["codsoc"] if by_company else []
+    contracts = active_or_future_insured(insured, as_of).select("refsrcper", "refunqctr", *company).distinct()
+    held = members.join(contracts, "refsrcper").select(*FOLDED, *company, "refunqctr").distinct()
+    several = held.groupBy(*FOLDED, *company).agg(F.count(F.lit(1)).alias("nbr_contrats_ouverts")).filter("nbr_contrats_ouverts > 1")
+    return spellings.join(several, FOLDED).select(*GROUP_COLUMNS, *company, "nbr_contrats_ouverts")
 
 
 def duplicate_person_contracts(persons: DataFrame, insured: DataFrame, as_of: dt.date) -> DataFrame:

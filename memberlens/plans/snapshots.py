@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from memberlens.functions.dates import utc_date, valid_closed
+from memberlens.functions.dates import not_ended, utc_date, valid_closed
 from memberlens.operators import identity as ident
-from memberlens.operators.joins import join_small
 from memberlens.plans import contacts, identity, operations, persons
 from memberlens.settings import TableSettings, resolve_as_of
 from memberlens.sources.storage import RANDOM_LAYOUT, read_current, read_partitioned, replace_partitions, replace_table
@@ -50,7 +49,7 @@ def insured_snapshot_rows(tables: SourceTables, as_of: dt.date) -> DataFrame:
 
     The group contract table does not grow with the data and a few employers
     hold most members, so it is reduced to its distinct join keys and joined
-    by broadcast behind a size check rather than by a skewed shuffle. The
+    on those; Spark broadcasts it while it is below its size threshold. The
     insured and contract projections are made distinct before their join
     (the result is distinct anyway), so repeated copies of a row never
     multiply against each other.
@@ -62,7 +61,7 @@ def insured_snapshot_rows(tables: SourceTables, as_of: dt.date) -> DataFrame:
         contracts.select(*keys, "noctrclt", "codofrorg", "datsscctr", "noctr1dv").distinct(), keys
     )
     live = live_group_contracts_unchecked(tables["group_contracts"], as_of).select("noctrclt", "codsoc", "idrefapl").distinct()
-    members = join_small(members, live, ["noctrclt", "codsoc", "idrefapl"], "left_semi")
+    members = members.join(live, ["noctrclt", "codsoc", "idrefapl"], "left_semi")
     rows = (
         ident.attach_golden_ids(members, ident.identity_bridge(tables["krup_matches"], as_of), tables["krup_links"])
         .select("codofrorg", "idkpep", "refsrcper", "codsoc", "noctrclt", "etaas", "datsscctr", "noctr1dv")
@@ -77,8 +76,7 @@ def insured_snapshot_rows(tables: SourceTables, as_of: dt.date) -> DataFrame:
 
 def live_group_contracts_unchecked(groups: DataFrame, as_of: dt.date) -> DataFrame:
     """Active, not ended group contracts; their validity dates are not checked here."""
-    end = F.col("datfineffpedctr")
-    return groups.filter((F.col("codsttctr") == "VA") & (end.isNull() | (F.lit(as_of) <= end)))
+    return groups.filter((F.col("codsttctr") == "VA") & not_ended(as_of, "datfineffpedctr"))
 
 
 def insured_snapshot(

@@ -187,9 +187,24 @@ def _create_partitioned(spark: SparkSession, settings: TableSettings, name: str,
     return full
 
 
+def partition_values(
+    spark: SparkSession, settings: TableSettings, name: str, partition: str, schema: StructType
+) -> list[int]:
+    """Values of ``partition`` that a table kept by :func:`replace_partitions` has; none before the first write."""
+    try:
+        read_partitioned(spark, settings, name, partition, schema)
+    except FileNotFoundError:
+        return []
+    return _known_partitions(spark, settings.table_name(name))
+
+
+def _known_partitions(spark: SparkSession, full: str) -> list[int]:
+    return [int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {full}").collect()]
+
+
 def _point_partitions(spark: SparkSession, full: str, partition: str, locations: dict[int, str]) -> None:
     """Point each partition value at its folder: add the new ones, move the others."""
-    known = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
+    known = set(_known_partitions(spark, full))
     new = [v for v in locations if v not in known]
     if new:
         specs = " ".join(f"PARTITION (`{partition}` = {v}) LOCATION '{locations[v]}'" for v in new)

@@ -1,109 +1,66 @@
 """Keep a table of effective operations up to date by merging operation loads.
 
 Loads are disjoint or overlapping batches of operation rows, in any order.
-The store holds every operation loaded so far, one row per operation id,
-with a flag telling whether a loaded row annuls it; the effective
-operations are the rows without the flag.
-
-The store is partitioned by the period (year, or month) of the operation's
-creation date. A load rewrites only the periods it touches: those of its
-own rows (mostly recent ones), and those of older operations that its
-annulling rows point at, found by a narrow lookup (four columns) in the
-store. Everything else stays in place, so the cost of a load follows the
-load, not the size of the history.
-
-Years are the default: an operation row is about a hundred bytes, so even a
-billion operations make about 100 GB over a decade, roughly 10 GB a year,
-and a yearly partition keeps the number of partitions (and of files and
-catalog entries) small. Choose months when a year of operations is more
-than a load should rewrite. The period is fixed for the life of a store.
-
-Annulling rows stay in the store even when they are annulled themselves,
-so an annulment that arrived in an earlier load still flags an act that
-arrives later. Each touched period is written as a new folder before the
-table points at it, so merging the same load twice, or again after a stop,
-gives the same table.
+The store keeps each load as a partition of its own. A load only adds its
+files: it reads no history and rewrites nothing, so its cost follows the load.
+Repeated operations are dropped and annulled ones removed when the store is
+read; annulments are found with a filtered read of four columns.
+
+:func:`compact_operation_store` folds all loads into one partition without
+the annulled operations, apart from the loads and as often as reads call for
+it. Annulling rows always stay, even when they are annulled themselves, so an
+annulment also removes an act that arrives after it.
+
+A load is written completely before the table points at it, so merging the
+same load twice, or again after a stop, gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from memberlens.functions.dates import utc_date
-from memberlens.operators.exclusion import ANNUL_KEYS, annulment_keys
+from memberlens.operators.exclusion import drop_annulled
 from memberlens.settings import TableSettings
-from memberlens.sources.storage import read_partitioned, replace_partitions
+from memberlens.sources.storage import partition_values, read_partitioned, replace_partitions
 from memberlens.sources.tables import SCHEMAS
 
 STORE_TABLE = "operation_store"
 OPERATION_COLUMNS = [f.name for f in SCHEMAS["src_operations"].fields]
-PERIODS = ("year", "month")
-
-
-def store_schema(period: str) -> StructType:
-    return StructType(
-        [*SCHEMAS["src_operations"].fields, StructField("annulled", BooleanType()), StructField(period, IntegerType())]
-    )
-
+STORE_SCHEMA = StructType([*SCHEMAS["src_operations"].fields, StructField("load", IntegerType())])
 
-def creation_period(period: str, ts: str = "date_cre") -> Column:
-    """``yyyy`` or ``yyyymm`` of the UTC creation date; 0 when the date is missing."""
-    if period not in PERIODS:
-        raise ValueError(f"period must be one of {PERIODS}")
-    day = utc_date(ts)
-    value = F.year(day) if period == "year" else F.year(day) * 100 + F.month(day)
-    return F.coalesce(value, F.lit(0)).cast("int")
 
-
-def flag_annulled(ops: DataFrame, annulling: DataFrame) -> DataFrame:
-    """``ops`` with ``annulled``: some row of ``annulling`` annuls it (same contract and act)."""
-    marks = annulment_keys(annulling).withColumn("_annulled", F.lit(True))
-    return ops.join(marks, ANNUL_KEYS, "left").select(
-        *ops.columns, F.coalesce(F.col("_annulled"), F.lit(False)).alias("annulled")
-    )
-
-
-def operation_store(spark: SparkSession, settings: TableSettings | None = None, period: str = "year") -> DataFrame:
-    """Every operation loaded so far with its flag and period; empty before the first load."""
-    schema = store_schema(period)
+def operation_store(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
+    """Every row loaded so far with the number of its load; empty before the first load."""
     try:
-        return read_partitioned(spark, settings or TableSettings(), STORE_TABLE, period, schema)
+        return read_partitioned(spark, settings or TableSettings(), STORE_TABLE, "load", STORE_SCHEMA)
     except FileNotFoundError:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], STORE_SCHEMA)
 
 
-
-def merge_operation_load(
-    spark: SparkSession, load: DataFrame, settings: TableSettings | None = None, period: str = "year"
-) -> DataFrame:
-    """Merge one load of operation rows; return the effective operations.
-
-    Rows already present are replaced by their (identical) copy and new ids
-    are inserted. The touched periods are re-flagged against every annulling
-    row loaded so far (a filtered read of the store plus the load). Only the
-    period numbers touched, a few hundred at most, reach the driver.
-    """
+def merge_operation_load(spark: SparkSession, load: DataFrame, settings: TableSettings | None = None) -> DataFrame:
+    """Add one load of operation rows to the store; return the effective operations."""
     settings = settings or TableSettings()
-    rows = load.select(*OPERATION_COLUMNS).withColumn(period, creation_period(period))
-    store = operation_store(spark, settings, period)
-    new_marks = annulment_keys(rows)
-    pointed_at = store.select(*ANNUL_KEYS, period).join(new_marks, ANNUL_KEYS, "left_semi")
-    touched = sorted(r[0] for r in rows.select(period).unionByName(pointed_at.select(period)).distinct().collect())
-    if touched:
-        previous = store.filter(F.col(period).isin(touched)).select(*OPERATION_COLUMNS, period)
-        merged = previous.unionByName(rows).dropDuplicates(["num_ope_niv_0"])
-        annulling = store.filter(F.col("ope_ann").isNotNull()).select(*OPERATION_COLUMNS).unionByName(
-            rows.select(*OPERATION_COLUMNS)
-        )
-        flagged = flag_annulled(merged, annulling).select(*[f.name for f in store_schema(period).fields])
-        replace_partitions(spark, flagged, settings, STORE_TABLE, period, touched)
-    return effective_operations_table(spark, settings, period)
+    number = max(partition_values(spark, settings, STORE_TABLE, "load", STORE_SCHEMA), default=0) + 1
+    rows = load.select(*OPERATION_COLUMNS).withColumn("load", F.lit(number))
+    replace_partitions(spark, rows, settings, STORE_TABLE, "load", [number])
+    return effective_operations_table(spark, settings)
 
 
-def effective_operations_table(
-    spark: SparkSession, settings: TableSettings | None = None, period: str = "year"
-) -> DataFrame:
-    """The operations of the store that no loaded row annuls, with the source columns."""
-    return operation_store(spark, settings, period).filter(~F.col("annulled")).select(*OPERATION_COLUMNS)
+def compact_operation_store(spark: SparkSession, settings: TableSettings | None = None) -> None:
+    """Fold all loads into the last one, without repeats and without annulled operations that annul nothing."""
+    settings = settings or TableSettings()
+    loads = partition_values(spark, settings, STORE_TABLE, "load", STORE_SCHEMA)
+    if not loads:
+        return
+    rows = operation_store(spark, settings).select(*OPERATION_COLUMNS).dropDuplicates(["num_ope_niv_0"])
+    acts, annulling = rows.filter("ope_ann is null"), rows.filter("ope_ann is not null")
+    kept = drop_annulled(acts, annulling).unionByName(annulling).withColumn("load", F.lit(max(loads)))
+    replace_partitions(spark, kept, settings, STORE_TABLE, "load", loads)
+
+
+def effective_operations_table(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
+    """The operations of the store that no loaded row annuls, once each, with the source columns."""
+    rows = operation_store(spark, settings).select(*OPERATION_COLUMNS)
+    return drop_annulled(rows.dropDuplicates(["num_ope_niv_0"]), rows)

@@ -13,11 +13,10 @@ changes nothing.
   replaces the result table (a new version, then a switch).
 * Cancellations: the state holds one outcome per cancellation act (is it a
   valid cancellation, has an annulment arrived). The query runs in update
-  mode, so a batch emits only the outcomes it changed; the sink upserts them
-  into an outcome table partitioned by year of the act, rewriting only the
-  years touched (late rows mostly touch the current one). An outcome is a
-  few tens of bytes, so even a large insurer's year of cancellations is a
-  small partition. The daily counts are read from that table.
+  mode, so a batch emits only the outcomes it changed, and the sink adds them
+  to the outcome table as a partition of their own without touching earlier
+  ones. The daily counts are read from the latest outcome of each act;
+  :func:`compact_outcomes` folds old batches together.
 """
 
 from __future__ import annotations
@@ -30,7 +29,9 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Stri
 from memberlens.functions.dates import utc_date
 from memberlens.plans.operations import valid_subscriptions
 from memberlens.settings import TableSettings
-from memberlens.sources.storage import read_current, read_partitioned, replace_partitions, replace_table, storage_root
+from memberlens.sources.storage import (
+    partition_values, read_current, read_partitioned, replace_partitions, replace_table, storage_root,
+)
 from memberlens.sources.tables import SCHEMAS
 
 SUBSCRIPTIONS_TABLE = "daily_subscriptions"
@@ -45,7 +46,7 @@ OUTCOME_SCHEMA = StructType(
         StructField("annulled", BooleanType()),
         StructField("day", DateType()),
         StructField("soc", StringType()),
-        StructField("year", IntegerType()),
+        StructField("batch", IntegerType()),
     ]
 )
 
@@ -142,31 +143,34 @@ def start_subscriptions_stream(
     return writer.start()
 
 
-def upsert_outcomes(batch: DataFrame, settings: TableSettings) -> None:
-    """Write the outcomes changed by one micro-batch into the year-partitioned outcome table.
+def add_outcomes(batch: DataFrame, batch_id: int, settings: TableSettings) -> None:
+    """Add the outcomes changed by one micro-batch as a partition of the outcome table.
 
     Only keys carrying a cancellation act (a day) are stored; an annulment
     whose act has not arrived stays in the streaming state until the act
-    comes, and the state then emits the merged outcome. A key's day never
-    changes, so replacing the touched years by "old rows minus changed keys,
-    plus changed rows" is exact, and doing it twice gives the same table.
+    comes, and the state then emits the merged outcome. A batch that runs
+    again replaces its own partition.
     """
-    spark = batch.sparkSession
-    changed = batch.filter(F.col("day").isNotNull()).withColumn("year", F.year("day").cast("int")).persist()
-    try:
-        years = sorted(r.year for r in changed.select("year").distinct().collect())
-        if not years:
-            return
-        try:
-            store = read_partitioned(spark, settings, CANCELLATIONS_TABLE, "year", OUTCOME_SCHEMA)
-            kept = store.filter(F.col("year").isin(years)).join(changed.select(*OUTCOME_KEYS), OUTCOME_KEYS, "left_anti")
-        except FileNotFoundError:
-            kept = spark.createDataFrame([], OUTCOME_SCHEMA)
-        names = [f.name for f in OUTCOME_SCHEMA.fields]
-        rows = kept.select(*names).unionByName(changed.select(*names))
-        replace_partitions(spark, rows, settings, CANCELLATIONS_TABLE, "year", years)
-    finally:
-        changed.unpersist()
+    changed = batch.filter(F.col("day").isNotNull()).withColumn("batch", F.lit(batch_id).cast("int"))
+    replace_partitions(batch.sparkSession, changed, settings, CANCELLATIONS_TABLE, "batch", [batch_id])
+
+
+def latest_outcomes(stored: DataFrame) -> DataFrame:
+    """One outcome per act: once an act is annulled it stays so, hence the greatest flags are the latest."""
+    return stored.groupBy(*OUTCOME_KEYS).agg(*[F.max(c).alias(c) for c in ("cancel", "annulled", "day", "soc")])
+
+
+def compact_outcomes(spark: SparkSession, settings: TableSettings | None = None) -> None:
+    """Fold all batches of the outcome table but the last into one; run it while the stream is stopped.
+
+    The last batch may run again after a stop and then replaces its partition.
+    """
+    settings = settings or TableSettings()
+    older = sorted(partition_values(spark, settings, CANCELLATIONS_TABLE, "batch", OUTCOME_SCHEMA))[:-1]
+    if older:
+        stored = read_partitioned(spark, settings, CANCELLATIONS_TABLE, "batch", OUTCOME_SCHEMA)
+        folded = latest_outcomes(stored.filter(F.col("batch") <= older[-1])).withColumn("batch", F.lit(older[0]))
+        replace_partitions(spark, folded, settings, CANCELLATIONS_TABLE, "batch", older)
 
 
 def start_cancellations_stream(
@@ -176,14 +180,14 @@ def start_cancellations_stream(
     """Start the daily effective-cancellation count over the operation files of ``folder``.
 
     The streaming state holds one outcome per act key; each batch emits the
-    outcomes it changed (update mode) and the sink upserts them, so a late
+    outcomes it changed (update mode) and the sink adds them, so a late
     annulment flips its act to annulled and drops it from the counts.
     """
     settings = settings or TableSettings()
     outcomes = operation_outcomes(operation_stream(spark, folder, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_outcomes(batch, settings)
+        add_outcomes(batch, batch_id, settings)
 
     writer = outcomes.writeStream.outputMode("update").foreachBatch(publish).option(
         "checkpointLocation", _checkpoint(spark, settings, CANCELLATIONS_TABLE)
@@ -203,10 +207,10 @@ def subscriptions_result(spark: SparkSession, settings: TableSettings | None = N
 def cancellations_result(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
     """Daily effective-cancellation counts from the outcome table; empty before the first act."""
     try:
-        outcomes = read_partitioned(spark, settings or TableSettings(), CANCELLATIONS_TABLE, "year", OUTCOME_SCHEMA)
+        stored = read_partitioned(spark, settings or TableSettings(), CANCELLATIONS_TABLE, "batch", OUTCOME_SCHEMA)
     except FileNotFoundError:
-        outcomes = spark.createDataFrame([], OUTCOME_SCHEMA)
-    return daily_cancellation_counts(outcomes)
+        stored = spark.createDataFrame([], OUTCOME_SCHEMA)
+    return daily_cancellation_counts(latest_outcomes(stored))
 
 
 DAILY_SUBSCRIPTIONS_SQL = """

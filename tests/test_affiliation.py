@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from memberlens.plans import affiliation as aff
 from memberlens.plans import contacts
 from memberlens.sources.tables import SCHEMAS
@@ -169,6 +171,9 @@ def test_funnel_counts_only_validated_enrolments_after_the_waiver(spark):
     golden = _golden(spark, [("K1", []), ("K2", []), ("K3", [])])
     out = aff.funnel_no_step_affiliation(employees, statuses, journeys, waivers, holders, groups, golden, AS_OF).collect()
     assert [(r.codofrorg, r.siret, r.nbagt) for r in out] == [("MESMEN_X", "SITE1", 1)]
+    later_that_day = holders.withColumn("datsscctr", F.lit(dt.datetime(2024, 6, 1, 15, tzinfo=dt.timezone.utc)))
+    out = aff.funnel_no_step_affiliation(employees, statuses, journeys, waivers, later_that_day, groups, golden, AS_OF)
+    assert out.first().nbagt == 2
 
 
 def test_funnel_finds_the_enrolment_through_the_register_id(spark):

@@ -107,11 +107,6 @@ def test_top_per_key_keeps_all_columns_and_one_row_per_key(versions):
     assert top.columns == versions.columns and top.count() == 3
 
 
-def test_latest_per_key_matches_top_per_key(versions):
-    latest = temporal.latest_per_key(versions, ["k"], [F.col("v").desc_nulls_first(), F.col("n").desc()])
-    assert sorted((r.k, r.n) for r in latest.collect()) == [("a", 3), ("b", 1), ("c", 1)]
-
-
 def test_latest_with_ties_keeps_ties_and_optionally_nulls(versions):
     assert sorted((r.k, r.n) for r in temporal.latest_with_ties(versions, ["k"], "v").collect()) == [
         ("a", 2), ("a", 3), ("b", 2)
@@ -156,11 +151,10 @@ def test_drop_annulled_needs_same_contract_and_act(spark):
     assert exclusion.annulment_keys(ops).count() == 3
 
 
-def test_anti_and_semi_match_never_match_null_keys(spark):
+def test_anti_match_never_matches_null_keys(spark):
     left = spark.createDataFrame([(1,), (2,), (None,)], "k long")
     right = spark.createDataFrame([(2,), (2,), (None,)], "k long")
     assert _ids(exclusion.anti_match(left, right, ["k"])) == [1, None]
-    assert _ids(exclusion.semi_match(left, right, ["k"])) == [2]
     empty = spark.createDataFrame([], "k long")
     assert exclusion.anti_match(left, empty, ["k"]).count() == 3
 
@@ -223,18 +217,6 @@ def test_with_surrogate_defaults_to_minus_one(spark):
     assert got == [("a", "KPEP1", 11), ("b", "KPEP2", -1), ("c", None, -1), ("d", None, -1), ("e", "KPEP9", -1)]
 
 
-# ---------------------------------------------------------------- size-checked join
-
-
-def test_join_small_same_rows_broadcast_or_not(spark):
-    big = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
-    small = spark.createDataFrame([(k, f"v{k}") for k in range(5)], "k long, v string")
-    broadcast = joins.join_small(big, small, "k")
-    shuffled = joins.join_small(big, small, "k", max_rows=2)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
-    assert broadcast.count() == sum(1 for i in range(1000) if i % 7 < 5)
-
-
 # ---------------------------------------------------------------- text
 
 

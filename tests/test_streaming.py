@@ -4,8 +4,6 @@ import datetime as dt
 import itertools
 import uuid
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from memberlens.plans import operations
@@ -63,27 +61,31 @@ def test_merge_store_is_found_again_by_a_new_session(spark):
     assert sorted(spark_rows(merge.effective_operations_table(other, settings))) == want
 
 
-def _files_by_period(store, period):
-    out = {}
-    for r in store.select(period, F.input_file_name().alias("f")).collect():
-        out.setdefault(r[0], set()).add(r.f)
-    return out
+def _files(store):
+    return {r[0] for r in store.select(F.input_file_name()).distinct().collect()}
 
 
-@pytest.mark.parametrize("period,touched", [("month", {202403, 202502}), ("year", {2024, 2025})])
-def test_merge_rewrites_only_touched_periods(spark, period, touched):
-    settings = _settings(period)
-    merge.merge_operation_load(spark, _ops(spark, ROWS), settings, period)
-    before = _files_by_period(merge.operation_store(spark, settings, period), period)
+def test_merge_adds_files_and_leaves_existing_ones(spark):
+    settings = _settings("append")
+    merge.merge_operation_load(spark, _ops(spark, ROWS), settings)
+    before = _files(merge.operation_store(spark, settings))
     late = [(2, "ACRE", "VA", "1", 21, 20, "S1", _ts(2025, 2, 2))]  # annuls op 20 of March 2024
-    merge.merge_operation_load(spark, _ops(spark, late), settings, period)
-    store = merge.operation_store(spark, settings, period)
-    after = _files_by_period(store, period)
-    assert {p for p in after if before.get(p) != after[p]} == touched
-    assert set(before) - touched  # some period was left untouched
-    assert store.filter("num_ope_niv_0 = 20").first().annulled
+    merge.merge_operation_load(spark, _ops(spark, late), settings)
+    assert before < _files(merge.operation_store(spark, settings))
     want = sorted(spark_rows(operations.effective_operations(_ops(spark, ROWS + late))))
-    assert sorted(spark_rows(merge.effective_operations_table(spark, settings, period))) == want
+    assert sorted(spark_rows(merge.effective_operations_table(spark, settings))) == want
+
+
+def test_compaction_keeps_the_effective_operations_also_for_later_loads(spark):
+    settings = _settings("compact")
+    merge.compact_operation_store(spark, settings)  # nothing to do yet
+    for i in range(3):
+        merge.merge_operation_load(spark, _ops(spark, ROWS[i::4]), settings)
+        merge.compact_operation_store(spark, settings)
+    assert merge.operation_store(spark, settings).select("load").distinct().count() == 1
+    merge.merge_operation_load(spark, _ops(spark, ROWS[3::4]), settings)
+    want = sorted(spark_rows(operations.effective_operations(_ops(spark, ROWS))))
+    assert sorted(spark_rows(merge.effective_operations_table(spark, settings))) == want
 
 
 def _cancellation_rows(spark, df):
@@ -110,6 +112,8 @@ def test_cancellation_stream_retracts_late_annulments_and_resumes(spark):
     # A restart with nothing new changes nothing.
     streams.start_cancellations_stream(spark, f"{folder}/load_*", settings).awaitTermination()
     assert _cancellation_rows(spark, streams.cancellations_result(spark, settings)) == want
+    streams.compact_outcomes(spark, settings)
+    assert _cancellation_rows(spark, streams.cancellations_result(spark, settings)) == want
 
 
 def test_subscription_stream_accepts_late_rows_and_counts_repeats_once(spark):
