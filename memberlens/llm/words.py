@@ -119,3 +119,5 @@ def text_slices(batch: pa.RecordBatch, column: str, size: int = 4 * BLOCK_BYTES)
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         yield batch.slice(first, last - first)
         first = last
+    # Python workers outlive their tasks; what Arrow no longer uses goes back to the machine.
+    pa.default_memory_pool().release_unused()
