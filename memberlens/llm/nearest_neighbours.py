@@ -4,8 +4,9 @@ Each vector first gets the nearest vectors of a bounded block around a random
 pivot. Then, round by round, the neighbours of every vector (in both
 directions) are joined and introduced to each other, because a neighbour's
 neighbour is likely to be one too. A query walks the graph from the pivots
-nearest to it: it always looks at the neighbours of the best vectors found so
-far, and stops when they bring nothing better.
+nearest to it, and from its own vector where the graph has it: it always looks
+at the neighbours of the best vectors found so far, and stops when they bring
+nothing better.
 
 Equal vectors are one node of the graph, so a vector that a third of all rows
 repeat takes one place in it.
@@ -17,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberlens.llm.tables import corpus_table, written
@@ -132,30 +134,51 @@ def neighbour_graph(nodes: DataFrame, placed: DataFrame, neighbours: int = NEIGH
 
 
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``far``, leaving out rows beyond ``worst``: they would not stay among the best."""
     for batch in batches:
         apart = _matrix(batch.column("vector")) - _matrix(batch.column("wanted"))
         far = pa.array(np.sqrt((apart**2).sum(axis=1)))
-        yield batch.drop_columns(["vector", "wanted"]).append_column("far", far)
+        near = pa.compute.less_equal(far, batch.column("worst"))
+        yield batch.select(["query", "node", "others"]).append_column("far", far).filter(near)
 
 
 def greedy_search(queries: DataFrame, starts: DataFrame, graph: DataFrame, nodes: DataFrame, beam: int = BEAM) -> DataFrame:
-    """(query, node, far): the best ``beam`` nodes that a walk through the graph finds for each query.
+    """(query, best): the nearest ``beam`` nodes that a walk through the graph finds, as an array of (far, node, others).
 
-    ``queries`` has (query, wanted), ``starts`` has (query, node).
+    ``queries`` has (query, wanted), ``starts`` has (query, node). A query is
+    one row throughout. Nodes whose neighbours it has yet to look at carry
+    them in ``others``.
     """
-    rank = F.row_number().over(Window.partitionBy("query").orderBy("far", "node"))
+    around = graph.groupBy("node").agg(F.collect_list("other").alias("others"))
+    places = written(
+        nodes.select("node", "vector").join(around, "node", "left").withColumn("others", F.coalesce("others", F.array())), "places"
+    )
 
-    def measured(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(nodes.select("node", "vector"), "node").join(queries, "query")
-        return pairs.select("query", "node", "vector", "wanted").mapInArrow(_distances, "query long, node long, far double")
+    def nearest(entries: Column) -> Column:
+        return F.slice(F.sort_array(entries), 1, beam)
 
-    best = written(measured(starts).withColumn("new", F.lit(True)), "found")
-    while not best.where("new").isEmpty():
-        reached = best.where("new").join(graph.select("node", "other"), "node").select("query", F.col("other").alias("node"))
-        unseen = reached.distinct().join(best.select("query", "node"), ["query", "node"], "left_anti")
-        both = best.withColumn("new", F.lit(False)).union(measured(unseen).withColumn("new", F.lit(True)))
-        best = written(both.withColumn("rank", rank).where(F.col("rank") <= beam).drop("rank"), "found")
-    return best.drop("new")
+    def measured(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(places, "node").join(queries, "query").select("query", "node", "others", "vector", "wanted", "worst")
+        near = pairs.mapInArrow(_distances, "query long, node long, others array<long>, far double")
+        return near.groupBy("query").agg(nearest(F.collect_list(F.struct("far", "node", "others"))).alias("best"))
+
+    found = written(measured(starts.distinct().withColumn("worst", F.lit(float("inf")))), "found")
+    while True:
+        ahead = F.filter("best", lambda x: x["others"].isNotNull())
+        walking = found.where(F.size(ahead) > 0)
+        if walking.isEmpty():
+            return found
+        unseen = F.array_except(F.flatten(F.transform(ahead, lambda x: x["others"])), F.transform("best", lambda x: x["node"]))
+        worst = F.when(F.size("best") >= beam, F.element_at("best", -1)["far"]).otherwise(float("inf"))
+        reached = measured(walking.select("query", worst.alias("worst"), F.explode(unseen).alias("node")))
+        seen = F.transform(
+            "best", lambda x: F.struct(x["far"].alias("far"), x["node"].alias("node"), F.lit(None).cast("array<long>").alias("others"))
+        )
+        both = found.select("query", seen.alias("seen")).join(reached, "query", "left")
+        found = written(
+            both.select("query", F.when(F.col("best").isNull(), F.col("seen")).otherwise(nearest(F.concat("seen", "best"))).alias("best")),
+            "found",
+        )
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
@@ -167,7 +190,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     fewer candidates there are fewer rows. Vectors that are null, zero, of an
     unusual length or hold a null or non-finite component take no part, nor
     do queries of another length.
-    Repeated rows count once.
+    Repeated rows count once, and queries with equal vectors share one walk.
     """
     spark = vectors.sparkSession
     usable = usable_vectors(vectors)
@@ -183,21 +206,32 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     near = _nearest_pivots(pivots, min(ENTRIES, wanted))
     placed = nodes.select("node", "vector").mapInArrow(near, "node long, vector array<float>, pivots array<int>")
     graph = neighbour_graph(nodes, placed)
+    asking = usable_vectors(queries.where(F.size("embedding") == len(chosen[0]["vector"]))).select("vec_id", "embedding").distinct()
     asked = written(
-        usable_vectors(queries.where(F.size("embedding") == len(chosen[0]["vector"])))
-        .dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("node"), F.col("embedding").alias("vector"))
-        .mapInArrow(near, "node long, vector array<float>, pivots array<int>"),
+        asking.groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("node"))
+        .select("node", "vector").mapInArrow(near, "node long, vector array<float>, pivots array<int>"),
         "queries",
     ).withColumnsRenamed({"node": "query", "vector": "wanted"})
+    # A walk starts at the nearest pivots and, if the wanted vector is in the graph itself, there.
     starts = asked.select("query", F.explode("pivots").alias("pivot")).join(F.broadcast(names), "pivot").select("query", "node")
-    found = greedy_search(asked.select("query", "wanted"), starts, graph, nodes)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    own = asked.join(nodes, asked["wanted"] == nodes["vector"]).select("query", "node")
+    found = greedy_search(asked.select("query", "wanted"), starts.union(own), graph, nodes)
+    nearest = found.select("query", F.explode(F.slice("best", 1, count + 1)).alias("at")).select("query", "at.node", "at.far")
+    ranked = Window.partitionBy("query").orderBy("far", "vec_id")
+    reached = (
+        nearest.join(nodes.select("node", "ids"), "node")
+        .select("query", "far", F.explode("ids").alias("vec_id"))
+        .withColumn("place", F.row_number().over(ranked))
+        .where(F.col("place") <= count + 1)
+    )
+    # Every id that asked for a vector gets what its walk found, less itself.
+    results = reached.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("far", "vec_id"))).alias("results"))
+    askers = asking.join(asked, asking["embedding"] == asked["wanted"]).select(F.col("vec_id").alias("query_id"), "query")
+    others = F.slice(F.filter("results", lambda x: x["vec_id"] != F.col("query_id")), 1, count)
     return (
-        found.join(nodes.select("node", "ids"), "node")
-        .select(F.col("query").alias("query_id"), F.explode("ids").alias("vec_id"), F.col("far").alias("score"))
-        .where("query_id <> vec_id")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= count)
+        askers.join(results, "query")
+        .select("query_id", F.posexplode(others).alias("place", "result"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), "result.vec_id", F.col("result.far").alias("score"))
     )
 
 
