@@ -111,7 +111,7 @@ def words_of(texts: pa.Array, lower: bool, kinds: np.ndarray = BY_WHITE_SPACE) -
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, size: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows holding about ``size`` bytes of text (one row at least)."""
     _, offsets = text_bytes(batch.column(column))
     first = 0
