@@ -23,8 +23,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that ten or more documents share out of every text; ``n_chars`` follows the text."""
-    left = line_dedup.without_frequent_lines(docs)
+    """Leave lines that ten or more documents share only in the first of them; ``n_chars`` follows the text.
+
+    Documents that lose all their text this way are left out: earlier ones hold every line of it.
+    """
+    left = line_dedup.without_frequent_lines(docs, keep_first=True)
+    left = left.where((F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"[^ \t-\r]"))
     changed = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)}
     return left.select([changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 

@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm.tables import corpus_table, work_folder
+from memberlens.llm.tables import corpus_table, work_folder, written
 
 MIN_DOCUMENTS = 10
 FAN_IN = 4
@@ -82,14 +82,27 @@ class LineRuns:
         return self.spark.read.schema("high long, low long").parquet(path)
 
 
+def with_first_holders(documents: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``frequent`` with ``first_id``, the smallest ``doc_id`` of the documents that hold the line."""
+    lines = documents.select("doc_id", F.explode_outer(_lines("text")).alias("line"))
+    held = _with_hashes(lines).select("doc_id", *_KEY).join(frequent, _KEY)
+    return written(held.groupBy(*_KEY).agg(F.min("doc_id").alias("first_id")), "first-holders")
+
+
 def without_lines(documents: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``documents`` with ``n_lines``, ``n_dropped`` and ``kept_text``, less the lines whose hashes are ``frequent``."""
+    """``documents`` with ``n_lines``, ``n_dropped`` and ``kept_text``, less the lines whose hashes are ``frequent``.
+
+    If ``frequent`` has a ``first_id``, the document with that ``doc_id`` keeps the line.
+    """
     others = [c for c in documents.columns if c != "text"]
     rows = documents.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_others"), "text")
-    lines = rows.select("_row", "_others", F.posexplode_outer(_lines("text")).alias("_at", "line"))
+    own_id = [F.col("_others.doc_id").alias("_id")] if "first_id" in frequent.columns else []
+    lines = rows.select("_row", "_others", *own_id, F.posexplode_outer(_lines("text")).alias("_at", "line"))
     # The other columns travel with the first line only.
     lines = lines.withColumn("_others", F.when(F.col("_at") == 0, F.col("_others")))
     marked = _with_hashes(lines).join(frequent.withColumn("_drop", F.lit(True)), _KEY, "left")
+    if own_id:
+        marked = marked.withColumn("_drop", F.when(~F.col("_id").eqNullSafe(F.col("first_id")), F.col("_drop")))
     kept = F.collect_list(F.when(F.col("_drop").isNull(), F.struct("_at", "line")))
     return (
         marked.groupBy("_row")
@@ -104,13 +117,14 @@ def without_lines(documents: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def without_frequent_lines(
-    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES
+    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, keep_first: bool = False
 ) -> DataFrame:
     """Documents without the lines that at least ``min_documents`` of them hold.
 
     Lines are equal if they are so without ASCII white space at both ends and
     with A-Z lower-cased; lines of white space alone always stay. All copies
-    of a frequent line go, in every document. Returns the columns of
+    of a frequent line go, in every document; with ``keep_first`` the document
+    with the smallest ``doc_id`` keeps its own. Returns the columns of
     ``documents`` except the text, with ``n_lines``, ``n_dropped`` and
     ``kept_text``.
 
@@ -121,7 +135,8 @@ def without_frequent_lines(
     runs = LineRuns(documents.sparkSession)
     for batch in range(batches):
         runs.add(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    return without_lines(documents, runs.frequent(min_documents))
+    frequent = runs.frequent(min_documents)
+    return without_lines(documents, with_first_holders(documents, frequent) if keep_first else frequent)
 
 
 def without_frequent_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import drop_frequent_lines
 from memberlens.llm.decontamination import contaminated_documents
 from memberlens.llm.line_dedup import FAN_IN, LineRuns, without_frequent_lines
 from memberlens.llm.near_duplicates import near_duplicates
@@ -119,6 +120,13 @@ def test_frequent_lines(documents, rows):
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.kept_text, r.key) for r in result} == want
 
 
+def test_pipeline_keeps_one_copy_of_a_text_with_many_copies(spark):
+    texts = ["top\nown 0"] + ["Top\nsea\n\nsea\nsalt"] * 12 + ["", None, "own 15\n SALT "]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in drop_frequent_lines(spark, docs.repartition(4), "").collect()}
+    assert got == {0: ("top\nown 0", 9), 1: ("sea\n\nsea\nsalt", 13), 13: ("", 0), 14: ("", 0), 15: ("own 15", 6)}
+
+
 def test_line_runs_are_compacted(spark, documents):
     runs = LineRuns(spark)
     for _ in range(FAN_IN + 1):
