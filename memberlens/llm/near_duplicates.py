@@ -3,10 +3,12 @@
 A document is the set of its word shingles. Equal sets are one class before
 anything is compared, so thousands of exact copies cost as much as one. Each
 class gets a one-permutation signature with optimal densification, cut into
-bands; classes that agree in a band share a bucket. A bucket never yields all
-its pairs: its members are compared only with its few best connected members
-(stars), on their full sets. Confirmed links are joined into components by
-Spark, without bringing links or components to the driver.
+bands; classes that agree in a band share a bucket. The members of a bucket are
+compared, on their full sets, with its few best connected members (stars).
+That joins most buckets into one component, which needs no more pairs. In the
+others, members outside the largest component become further centres until no
+pair is left that could join two components. Links are joined into components
+by Spark, without bringing links or components to the driver.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ MIN_PERCENT = 80
 BANDS = 64
 BAND_ROWS = 8
 CENTRES = 4
+# Each later round takes so many times more centres of a bucket than the one before.
+MORE_CENTRES = 4
 
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -110,12 +114,13 @@ def _sets(size: int):
     return task
 
 
-def star_edges(buckets: DataFrame, centres: int = CENTRES) -> DataFrame:
-    """Candidate pairs (node, centre): members of a bucket against its best connected members.
+def star_edges(buckets: DataFrame, centres: int = CENTRES) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (node, centre) of members and best connected members of a bucket; and the other members.
 
     ``buckets`` has (bucket, node), only buckets of two nodes or more. The
     best connected node is the one whose buckets are largest, in a family of
-    edited copies usually their origin.
+    edited copies usually their origin. The second result has the rows of
+    ``buckets`` whose node was no centre there.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
     reach = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("reach"))
@@ -128,9 +133,50 @@ def star_edges(buckets: DataFrame, centres: int = CENTRES) -> DataFrame:
         top = written(top.select("bucket", (-F.col("top.id")).alias("centre")), "bucket-centres")
         hubs = top if hubs is None else hubs.unionByName(top)
         rest = rest.join(top, (rest["bucket"] == top["bucket"]) & (rest["node"] == top["centre"]), "left_anti")
-    return ranked.join(hubs, "bucket").where("node <> centre").select(
+    pairs = ranked.join(hubs, "bucket").where("node <> centre").select(
         F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")
-    ).distinct()
+    )
+    return pairs.distinct(), rest.select(buckets.columns)
+
+
+def further_edges(
+    rest: DataFrame, found: DataFrame, centres: int, min_percent: int
+) -> tuple[DataFrame, DataFrame] | None:
+    """Candidate pairs that could join two components, and the members to go on with; None if there are no such pairs.
+
+    ``rest`` has (bucket, node, n_shingles) of the members that were no centre
+    of their bucket yet, ``found`` the (node, component) of linked nodes. About
+    ``centres`` members of each bucket become centres, none from its largest
+    component: its members meet all others when those are centres.
+    """
+    placed = rest.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = written(placed.select("bucket", "node", "n_shingles", "component"), "placed-members")
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("bucket").agg(
+        F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("members")
+    )
+    unfinished = largest.select(
+        "bucket", F.col("largest.component").alias("main"), (F.col("members") - F.col("largest.size")).alias("outside")
+    ).where("outside > 0")
+    # A share by hash needs no order within a bucket, and a node is mostly picked in all its buckets at once.
+    picked = F.pmod(F.xxhash64("node", F.lit(centres)), F.ceil(F.col("outside") / centres)) == 0
+    members = written(
+        placed.join(unfinished, "bucket").select(
+            "bucket", "node", "n_shingles", "component", ((F.col("component") != F.col("main")) & picked).alias("is_centre")
+        ),
+        "unfinished-members",
+    )
+    if members.isEmpty():
+        return None
+    hubs = members.where("is_centre").select(
+        "bucket", F.col("node").alias("centre"), F.col("n_shingles").alias("centre_shingles"), F.col("component").alias("place")
+    )
+    # Sets of too different sizes can't have enough in common.
+    alike = 100 * F.least("n_shingles", "centre_shingles") >= min_percent * F.greatest("n_shingles", "centre_shingles")
+    pairs = members.join(hubs, "bucket").where((F.col("component") != F.col("place")) & alike).select(
+        F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")
+    )
+    return pairs.distinct(), members.where("not is_centre").select("bucket", "node", "n_shingles")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -190,23 +236,29 @@ def near_duplicates(
     bands = (
         usable.join(classes, ["set_a", "set_b"])
         .where("doc_id = node")
-        .select("node", F.explode("bands").alias("bucket"))
+        .select("node", "n_shingles", F.explode("bands").alias("bucket"))
         .repartition("bucket")
     )
     shared = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     buckets = written(bands.join(shared.select("bucket"), "bucket").distinct(), "buckets")
-    pairs = written(star_edges(buckets, centres), "pairs")
+    pairs, rest = star_edges(buckets, centres)
+    pairs = written(pairs, "pairs")
     compared = pairs.select("node").union(pairs.select("centre")).distinct().withColumnRenamed("node", "doc_id")
     texts = docs.join(written(compared, "compared"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = written(texts.mapInArrow(_sets(shingle_words), "node long, shingles array<long>"), "sets")
     others = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
-    links = (
-        pairs.join(sets, "node")
-        .join(others, "centre")
-        .where(100 * common >= min_percent * (F.size("shingles") + F.size("others") - common))
-    )
-    found = components(links)
+    enough = 100 * common >= min_percent * (F.size("shingles") + F.size("others") - common)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return pairs.join(sets, "node").join(others, "centre").where(enough).select("node", "centre")
+
+    found = components(links(pairs))
+    while more := further_edges(rest, found, centres := centres * MORE_CENTRES, min_percent):
+        pairs, rest = more
+        new = written(links(written(pairs, "pairs")), "new-links")
+        if not new.isEmpty():
+            found = components(new.union(found.select("node", "component")))
     return (
         signed.select("doc_id", "n_shingles", "set_a", "set_b")
         .join(classes.join(found, "node", "left"), ["set_a", "set_b"], "left")

@@ -85,6 +85,15 @@ def test_near_duplicates(documents, rows, shingle):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_in_crowded_buckets(spark):
+    """Pairs just above the limit among texts just below it: they meet only in buckets that nearly all texts share."""
+    words = lambda name, n: [f"{name}-{k}" for k in range(n)]
+    texts = [" ".join(words("all", 2001) + words(f"pair{i // 2}", 6) + words(f"own{i}", 249)) for i in range(80)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents, 2).collect()}
+    assert {i: c for i, c in got.items() if c != i - i % 2} == {}
+
+
 def test_contaminated_documents(spark, documents, rows):
     items = [(1, rows[62][1]), (2, "One"), (3, None), (4, "; ;"), (10, rows[62][1]), (5, "salt far off lamps never here")]
     fold = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
