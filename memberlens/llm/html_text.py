@@ -40,11 +40,26 @@ ENDS = {
     **dict.fromkeys(("option", "optgroup"), ({"option"}, {"select", "datalist"})),
     "body": ({"head"}, set()),
 }
+# What a head can hold; anything else begins the body.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSES_PARAGRAPH = BLOCKS - {"body", "html"}
 SCOPES = frozenset("table td th caption button html template object".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+
+
+def hides(attributes: str) -> bool:
+    """Whether the attributes of a start tag hide its element: ``hidden``, or a ``style`` that does so."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and _HIDING_STYLE.search(unescape("".join(values))):
+            return True
+    return False
 
 
 class Layout:
@@ -163,7 +178,13 @@ class TreeBuilder:
             if self.open[at] in within:
                 return
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1] == "head":
+            self._close_last()
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in CLOSES_PARAGRAPH:
             self._close({"p"}, SCOPES)
         if tag in ENDS:
@@ -175,7 +196,7 @@ class TreeBuilder:
             elif seen and tag == "hr":
                 self.layout.line_break(2)
             return
-        if seen and (tag in UNSEEN or attributes and _HIDDEN.search(attributes)):
+        if seen and (tag in UNSEEN or attributes and hides(attributes)):
             self.unseen_from = len(self.open)
         self.open.append(tag)
         if self.unseen_from is None:
@@ -186,6 +207,8 @@ class TreeBuilder:
         self._close({tag}, SCOPES - {tag} if tag not in ("table", "html", "body") else frozenset())
 
     def text(self, text: str) -> None:
+        if text.strip():
+            self._end_head()
         if text and self.unseen_from is None:
             self.layout.text(unescape(text) if "&" in text else text, self.preformatted > 0)
 

@@ -51,6 +51,35 @@ def test_visible_text():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<html><head><title>T</title><p>Hello", "Hello"),
+        ("<head><meta charset=utf-8><link rel=x>\n<noscript><img src=x>no</noscript>Hello <b>you</b>", "Hello you"),
+        ("<head><title>T</title><style>p {}</style></head><body>Hello", "Hello"),
+    ],
+)
+def test_body_begins_without_its_tag(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize(
+    ("attributes", "seen"),
+    [
+        ('title="a hidden gem"', True),
+        ('class="wide hidden md:block"', True),
+        ("data-x='display:none' aria-hidden=true", True),
+        ("style='backface-visibility: hidden'", True),
+        ("class=a hidden", False),
+        ('id="a"HIDDEN=""', False),
+        ('class="a" style="color:red; Display : none"', False),
+        ("style=visibility:hidden", False),
+    ],
+)
+def test_hidden_elements(attributes, seen):
+    assert visible_text(f"<div {attributes}>text</div>") == "text" * seen
+
+
 def test_judged_urls(spark):
     urls = [f"http://shop{i}.bad.net/casino/win{i}" for i in range(30)] + [f"http://www.good.com/science/{i}" for i in range(30)]
     urls += ["https://X.ORG/casino/win?q", "http://y.org/science/7#a", None, "", "no address", "http://com", "http://www.good.com/ads/x"]
