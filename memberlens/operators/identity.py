@@ -20,6 +20,7 @@ CONTRACT_SYSTEM = "RC-CTR"  # contract-side person ids (person number as text)
 GOLDEN_SYSTEM = "PERS"  # golden person ids
 GOLDEN_PREFIX = "KPEP"  # golden person ids start with it
 NO_SURROGATE = -1  # surrogate of rows without a golden person
+BRIDGED, LINKED = "bridge", "link"  # how a golden id was found
 
 
 def _validity(as_of: dt.date | None) -> Column:
@@ -62,29 +63,38 @@ def bridged_ids(matches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     return ids.select(F.col("id_source").alias("ai_id")).distinct()
 
 
+def cluster_golden_ids(matches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct (``ai_id``, ``golden_id``) over the clusters of each contract-side id.
+
+    A cluster that holds no golden id gives a row with NULL, so a person with
+    one matched and one unmatched cluster gets both a golden id and a NULL.
+    """
+    ai = contract_side_rows(matches, as_of).select(F.col("id_source").alias("ai_id"), "target_record").distinct()
+    golden = golden_side_rows(matches, as_of).select("target_record", F.col("id_source").alias("golden_id")).distinct()
+    return ai.join(golden, "target_record", "left").select("ai_id", "golden_id").distinct()
+
+
 def attach_golden_ids(
     df: DataFrame,
-    bridge: DataFrame,
+    clusters: DataFrame,
     links: DataFrame,
     person: str = "refsrcper",
     company: str = "codsoc",
 ) -> DataFrame:
-    """Add ``idkpep`` and ``source`` to every row: bridged golden ids, else linked ones.
-
-    A person with bridged golden ids gets one row per id (``source``
-    'bridge', company not compared). A person without one gets the
-    ``idesrc2`` of each ``RC-CTR`` -> ``PERS`` link of the row's company
-    (``source`` 'link'; ``idkpep`` may be NULL when the link row has none),
-    else NULL ``idkpep`` and ``source``. Both lookups are left joins on the
-    rows as they come, so the input is read once; the link join only matches
-    rows the bridge left without an id.
+    """Add ``idkpep`` and ``source`` to every row: the golden ids of the person's clusters, else linked ones.
+
+    ``clusters`` comes from :func:`cluster_golden_ids`. Each golden id gives a
+    row (``source`` 'bridge', company not compared). A cluster without one, and
+    a person without any cluster, gives the ``idesrc2`` of each ``RC-CTR`` ->
+    ``PERS`` link of the row's company (``source`` 'link'), else NULL.
+    ``source`` is NULL wherever ``idkpep`` is. Both lookups are left joins on
+    the rows as they come, so the input is read once.
     """
-    ids = bridge.select(F.col("ai_id").alias("_person"), F.col("golden_id").alias("_bridged")).distinct()
+    ids = clusters.select(F.col("ai_id").alias("_person"), F.col("golden_id").alias("_bridged"))
     link_rows = (
         links.filter((F.col("syssrc1") == CONTRACT_SYSTEM) & (F.col("syssrc2") == GOLDEN_SYSTEM))
         .select(F.col("idesrc1").alias("_lperson"), F.col("codsoc").alias("_lcompany"), F.col("idesrc2").alias("_linked"))
         .distinct()
-        .withColumn("_link_hit", F.lit(True))
     )
     with_bridge = df.join(ids, F.col(person) == F.col("_person"), "left")
     with_link = with_bridge.join(
@@ -95,19 +105,21 @@ def attach_golden_ids(
     return with_link.select(
         *df.columns,
         F.coalesce("_bridged", "_linked").alias("idkpep"),
-        F.when(F.col("_bridged").isNotNull(), F.lit("bridge")).when(F.col("_link_hit"), F.lit("link")).alias("source"),
+        F.when(F.col("_bridged").isNotNull(), BRIDGED).when(F.col("_linked").isNotNull(), LINKED).alias("source"),
     )
 
 
 def golden_id_or_link(
     persons: DataFrame,
-    bridge: DataFrame,
+    clusters: DataFrame,
     links: DataFrame,
     person: str = "refsrcper",
     company: str = "codsoc",
 ) -> DataFrame:
-    """Distinct (person, company, ``idkpep``, ``source``) of distinct person/company pairs."""
-    return attach_golden_ids(persons, bridge, links, person, company).distinct()
+    """One row per distinct (person, company, ``idkpep``); an id found both ways has ``source`` 'bridge'."""
+    found = attach_golden_ids(persons.select(person, company).distinct(), clusters, links, person, company)
+    # 'bridge' sorts before 'link'.
+    return found.groupBy(person, company, "idkpep").agg(F.min("source").alias("source"))
 
 
 def with_surrogate(df: DataFrame, golden_persons: DataFrame, key: str = "idkpep", out: str = "cdrkpep") -> DataFrame:

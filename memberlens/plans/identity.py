@@ -17,9 +17,11 @@ from memberlens.functions.dates import SUBSCRIPTION_EPOCH, created_between, is_c
 from memberlens.functions.text import as_number, ascii_digits_only
 from memberlens.operators import identity as ident
 from memberlens.operators.exclusion import anti_match
+from memberlens.operators.graph import components
 from memberlens.plans.operations import valid_subscriptions
 from memberlens.plans.validity import current_source_contracts, latest_main_insured, not_removed
 from memberlens.settings import resolve_as_of
+from memberlens.sources.storage import stored
 from memberlens.sources.tables import SourceTables
 
 ACTIVE = "VA"
@@ -72,7 +74,7 @@ FROM ({bridge}) b GROUP BY ai_id
 def insured_golden_ids(insured: DataFrame, matches: DataFrame, links: DataFrame, as_of: dt.date) -> DataFrame:
     """Golden id of each (person, company) of lake insured rows valid at ``as_of``."""
     persons = insured.filter(valid_closed(as_of)).select("refsrcper", "codsoc").distinct()
-    return ident.golden_id_or_link(persons, ident.identity_bridge(matches, as_of), links)
+    return ident.golden_id_or_link(persons, ident.cluster_golden_ids(matches, as_of), links)
 
 
 def golden_id_or_link_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -80,19 +82,73 @@ def golden_id_or_link_job(spark: SparkSession, source_dir: str, as_of=None) -> D
     return insured_golden_ids(t["lake_insured"], t["krup_matches"], t["krup_links"], resolve_as_of(as_of))
 
 
+# Golden id of each cluster of a contract-side person, NULL for clusters without one.
+CLUSTER_IDS_SQL = """
+SELECT DISTINCT a.id_source AS ai_id, g.id_source AS golden_id
+FROM krup_matches a
+LEFT JOIN krup_matches g ON a.target_record = g.target_record
+  AND g.source_system = 'PERS' AND g.id_source LIKE 'KPEP%'
+  AND g.datdebvld <= DATE '{as_of}' AND DATE '{as_of}' <= g.datfinvld
+WHERE a.source_system = 'RC-CTR' AND a.datdebvld <= DATE '{as_of}' AND DATE '{as_of}' <= a.datfinvld
+"""
+
 GOLDEN_ID_OR_LINK_SQL = """
 WITH p AS (
   SELECT DISTINCT refsrcper, codsoc FROM lake_insured
   WHERE datdebvld <= DATE '{as_of}' AND DATE '{as_of}' <= datfinvld),
-b AS (SELECT DISTINCT ai_id, golden_id FROM ({bridge}) x),
-l AS (SELECT DISTINCT idesrc1, codsoc, idesrc2 FROM krup_links WHERE syssrc1 = 'RC-CTR' AND syssrc2 = 'PERS')
-SELECT DISTINCT p.refsrcper, p.codsoc, b.golden_id AS idkpep, 'bridge' AS source
-FROM p JOIN b ON b.ai_id = p.refsrcper
-UNION ALL
-SELECT DISTINCT p.refsrcper, p.codsoc, l.idesrc2, CASE WHEN l.idesrc1 IS NOT NULL THEN 'link' END
-FROM p LEFT JOIN l ON l.idesrc1 = p.refsrcper AND l.codsoc = p.codsoc
-WHERE p.refsrcper NOT IN (SELECT ai_id FROM b)
-""".replace("{bridge}", IDENTITY_BRIDGE_SQL)
+c AS ({clusters})
+SELECT p.refsrcper, p.codsoc, COALESCE(c.golden_id, l.idesrc2) AS idkpep,
+       MIN(CASE WHEN c.golden_id IS NOT NULL THEN 'bridge' WHEN l.idesrc2 IS NOT NULL THEN 'link' END) AS source
+FROM p LEFT JOIN c ON c.ai_id = p.refsrcper
+LEFT JOIN krup_links l ON c.golden_id IS NULL AND l.idesrc1 = p.refsrcper AND l.codsoc = p.codsoc
+  AND l.syssrc1 = 'RC-CTR' AND l.syssrc2 = 'PERS'
+GROUP BY 1, 2, 3
+""".replace("{clusters}", CLUSTER_IDS_SQL)
+
+
+# ---------------------------------------------------------------- identity_clusters
+
+
+def identity_clusters(matches: DataFrame, links: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every identity (system, id) with the cluster of all that matches and links tie to it, over any number of steps.
+
+    Match rows valid at ``as_of`` tie an identity to its ``target_record``, and
+    identities of one record to each other; each link row ties the two
+    identities it names. Records are nodes of the graph like identities, so a
+    record shared by many makes a star, never pairs. ``cluster_id`` is the
+    smallest ``system:id`` of the cluster, ``n_ids`` counts its identities and
+    ``n_golden`` those that are golden ids.
+    """
+    # NUL appears in no system name, so it can't make two identities look alike.
+    node = lambda system, id_: F.concat(system, F.lit("\0"), id_)
+    matched = matches.filter(valid_closed(as_of)).select(
+        F.col("source_system").alias("system"), F.col("id_source").alias("id"), "target_record"
+    ).distinct()
+    ends = links.select(
+        F.struct(F.col("syssrc1").alias("system"), F.col("idesrc1").alias("id")).alias("first"),
+        F.struct(F.col("syssrc2").alias("system"), F.col("idesrc2").alias("id")).alias("second"),
+    )
+    identities = (
+        matched.select("system", "id").union(ends.select(F.explode(F.array("first", "second")).alias("end")).select("end.*"))
+        .where("system IS NOT NULL AND id IS NOT NULL")
+        .distinct()
+    )
+    tied = matched.select(node("system", "id").alias("a"), node(F.lit(""), "target_record").alias("b")).union(
+        ends.select(node("first.system", "first.id"), node("second.system", "second.id"))
+    )
+    placed = identities.withColumn("node", node("system", "id")).join(components(tied), "node", "left")
+    placed = stored(placed.select("system", "id", F.coalesce("component", "node").alias("component")), "placed-identities")
+    clusters = placed.groupBy("component").agg(
+        F.min(F.concat("system", F.lit(":"), "id")).alias("cluster_id"),
+        F.count(F.lit(1)).alias("n_ids"),
+        F.count_if((F.col("system") == ident.GOLDEN_SYSTEM) & F.col("id").startswith(ident.GOLDEN_PREFIX)).alias("n_golden"),
+    )
+    return placed.join(clusters, "component").select("system", "id", "cluster_id", "n_ids", "n_golden")
+
+
+def identity_clusters_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return identity_clusters(t["krup_matches"], t["krup_links"], resolve_as_of(as_of))
 
 
 # ---------------------------------------------------------------- match_id_validation

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.dates import valid_closed
 from memberlens.operators.identity import CONTRACT_SYSTEM
+from memberlens.operators.similar import within_edits
 from memberlens.plans.validity import active_or_future_insured
 from memberlens.settings import resolve_as_of
 from memberlens.sources.tables import SourceTables
@@ -116,3 +117,37 @@ SELECT COUNT(*) AS volume FROM (
   FROM grp JOIN c ON c.refsrcper = grp.refsrcper
   GROUP BY 1, 2, 3, 4, 5 HAVING COUNT(DISTINCT c.refunqctr) > 1) x
 """
+
+
+# ---------------------------------------------------------------- double_registrations
+
+MAX_EDITS = 2  # letters by which the names of one person may differ
+
+
+def double_registrations(lake_persons: DataFrame, as_of: dt.date) -> DataFrame:
+    """Pairs of persons with one birth date whose names differ by at most two letters: probably registered twice.
+
+    Names are compared as birth name and first name, trimmed and ignoring
+    case. ``distance`` is the fewest edits between any of their names. Equal
+    names are found once for all who bear them, and persons are only paired
+    for the result.
+    """
+    name = F.lower(F.concat(F.trim("nmnai"), F.lit(" "), F.trim("pnusu")))
+    valid = lake_persons.filter((F.col("idrefapl") == CONTRACT_SYSTEM) & valid_closed(as_of) & F.col("datnai").isNotNull())
+    bearers = valid.select("refsrcper", "datnai", name.alias("name")).where("name IS NOT NULL").distinct()
+    shared = bearers.groupBy("datnai", "name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    alike = within_edits(bearers, "datnai", "name", MAX_EDITS).union(
+        shared.select("datnai", "name", "name", F.lit(0).alias("distance"))
+    )
+    one = bearers.select("datnai", F.col("name").alias("a"), F.col("refsrcper").alias("one"))
+    other = bearers.select("datnai", F.col("name").alias("b"), F.col("refsrcper").alias("other"))
+    pairs = alike.join(one, ["datnai", "a"]).join(other, ["datnai", "b"])
+    # Of equal names each pair of bearers would come twice.
+    pairs = pairs.where((F.col("one") < F.col("other")) | ((F.col("one") > F.col("other")) & (F.col("distance") > 0)))
+    return pairs.groupBy(
+        F.least("one", "other").alias("refsrcper_a"), F.greatest("one", "other").alias("refsrcper_b"), "datnai"
+    ).agg(F.min("distance").alias("distance"))
+
+
+def double_registrations_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return double_registrations(SourceTables(spark, source_dir)["lake_persons"], resolve_as_of(as_of))

@@ -63,7 +63,7 @@ def insured_snapshot_rows(tables: SourceTables, as_of: dt.date) -> DataFrame:
     live = live_group_contracts_unchecked(tables["group_contracts"], as_of).select("noctrclt", "codsoc", "idrefapl").distinct()
     members = members.join(live, ["noctrclt", "codsoc", "idrefapl"], "left_semi")
     rows = (
-        ident.attach_golden_ids(members, ident.identity_bridge(tables["krup_matches"], as_of), tables["krup_links"])
+        ident.attach_golden_ids(members, ident.cluster_golden_ids(tables["krup_matches"], as_of), tables["krup_links"])
         .select("codofrorg", "idkpep", "refsrcper", "codsoc", "noctrclt", "etaas", "datsscctr", "noctr1dv")
         .distinct()
     )
@@ -102,26 +102,18 @@ WITH m AS (
     AND EXISTS (SELECT 1 FROM group_contracts g
                 WHERE g.noctrclt = c.noctrclt AND g.codsoc = c.codsoc AND g.idrefapl = c.idrefapl
                   AND g.codsttctr = 'VA' AND (g.datfineffpedctr IS NULL OR DATE '{as_of}' <= g.datfineffpedctr))),
-b AS (
-  SELECT DISTINCT a.id_source AS ai_id, g.id_source AS golden_id
-  FROM krup_matches a JOIN krup_matches g ON a.target_record = g.target_record
-  WHERE a.source_system = 'RC-CTR' AND a.datdebvld <= DATE '{as_of}' AND DATE '{as_of}' <= a.datfinvld
-    AND g.source_system = 'PERS' AND g.id_source LIKE 'KPEP%'
-    AND g.datdebvld <= DATE '{as_of}' AND DATE '{as_of}' <= g.datfinvld),
-l AS (SELECT DISTINCT idesrc1, codsoc, idesrc2 FROM krup_links WHERE syssrc1 = 'RC-CTR' AND syssrc2 = 'PERS'),
-ids AS (
-  SELECT DISTINCT m.refsrcper, m.codsoc, b.golden_id AS idkpep FROM m JOIN b ON b.ai_id = m.refsrcper
-  UNION
-  SELECT DISTINCT m.refsrcper, m.codsoc, l.idesrc2 FROM m LEFT JOIN l ON l.idesrc1 = m.refsrcper AND l.codsoc = m.codsoc
-  WHERE m.refsrcper NOT IN (SELECT ai_id FROM b)),
+c AS ({clusters}),
 r AS (
-  SELECT DISTINCT m.codofrorg, ids.idkpep, m.refsrcper, m.codsoc, m.noctrclt, m.etaas, m.datsscctr, m.noctr1dv
-  FROM m JOIN ids ON ids.refsrcper = m.refsrcper AND ids.codsoc = m.codsoc)
+  SELECT DISTINCT m.codofrorg, COALESCE(c.golden_id, l.idesrc2) AS idkpep, m.refsrcper, m.codsoc, m.noctrclt, m.etaas,
+         m.datsscctr, m.noctr1dv
+  FROM m LEFT JOIN c ON c.ai_id = m.refsrcper
+  LEFT JOIN krup_links l ON c.golden_id IS NULL AND l.idesrc1 = m.refsrcper AND l.codsoc = m.codsoc
+    AND l.syssrc1 = 'RC-CTR' AND l.syssrc2 = 'PERS')
 SELECT DATE '{as_of}' AS datextract, COALESCE(g.cdrkpep, -1) AS cdrkpep, r.codofrorg, r.idkpep, r.refsrcper,
        r.codsoc, r.noctrclt, r.etaas, r.datsscctr, r.noctr1dv,
        CASE WHEN r.idkpep IS NULL THEN 1 ELSE 0 END AS idkpep_null
 FROM r LEFT JOIN golden_persons g ON g.idkpep = r.idkpep AND g.sttvld = 1
-"""
+""".replace("{clusters}", identity.CLUSTER_IDS_SQL)
 
 
 # ---------------------------------------------------------------- members_without_golden_id

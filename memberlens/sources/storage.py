@@ -46,6 +46,17 @@ def storage_root(spark: SparkSession, settings: TableSettings | None = None) ->
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a step of a longer job: written to the shared folder and read back.
+
+    Cuts the lineage, so a lost executor costs no more than the step at hand,
+    and the planner knows the true size of what follows.
+    """
+    path = f"{storage_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

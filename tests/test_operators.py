@@ -187,24 +187,41 @@ def test_identity_bridge_pairs_once_per_cluster(matches):
     assert current == got
 
 
-def test_attach_golden_ids_prefers_bridge_then_link(spark, matches):
-    bridge = identity.identity_bridge(matches, D(2024, 6, 30))
+def test_golden_id_or_link_looks_at_each_cluster(spark, matches):
+    more = [
+        ("RC-CTR", "800", "T1", D(2020, 1, 1), END, "S1"),  # one cluster with a golden id
+        ("RC-CTR", "800", "T8", D(2020, 1, 1), END, "S1"),  # and one without
+        ("RC-CTR", "900", "T1", D(2020, 1, 1), END, "S1"),
+        ("RC-CTR", "900", "T9", D(2020, 1, 1), END, "S1"),
+        ("RC-CTR", "950", "T1", D(2020, 1, 1), END, "S1"),
+        ("RC-CTR", "950", "T9", D(2020, 1, 1), END, "S1"),
+    ]
+    clusters = identity.cluster_golden_ids(matches.union(spark.createDataFrame(more, matches.schema)), D(2024, 6, 30))
     links = spark.createDataFrame(
         [
             ("100", "RC-CTR", "PERS", "KPEPX", "S1"),  # ignored: bridged person
             ("500", "RC-CTR", "PERS", "KPEP5", "S1"),
             ("500", "RC-CTR", "PERS", "KPEP6", "S2"),  # other company
             ("600", "RC-CTR", "PERS", None, "S1"),  # link without an id
+            ("800", "RC-CTR", "PERS", "KPEP8", "S1"),
+            ("950", "RC-CTR", "PERS", "KPEP1", "S1"),  # the id that the other cluster holds
         ],
         "idesrc1 string, syssrc1 string, syssrc2 string, idesrc2 string, codsoc string",
     )
-    people = spark.createDataFrame([("100", "S1"), ("500", "S1"), ("600", "S1"), ("700", "S1")], "refsrcper string, codsoc string")
-    got = sorted(tuple(r) for r in identity.golden_id_or_link(people, bridge, links).collect())
+    names = ["100", "500", "600", "700", "800", "900", "950", "950"]
+    people = spark.createDataFrame([(name, "S1") for name in names], "refsrcper string, codsoc string")
+    found = identity.golden_id_or_link(people, clusters, links).collect()
+    got = sorted((tuple(r) for r in found), key=lambda r: (r[0], r[2] or ""))
     assert got == [
         ("100", "S1", "KPEP1", "bridge"),
         ("500", "S1", "KPEP5", "link"),
-        ("600", "S1", None, "link"),
+        ("600", "S1", None, None),
         ("700", "S1", None, None),
+        ("800", "S1", "KPEP1", "bridge"),
+        ("800", "S1", "KPEP8", "link"),
+        ("900", "S1", None, None),
+        ("900", "S1", "KPEP1", "bridge"),
+        ("950", "S1", "KPEP1", "bridge"),
     ]
 
 
