@@ -63,6 +63,13 @@ def bridged_ids(matches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     return ids.select(F.col("id_source").alias("ai_id")).distinct()
 
 
+def bridged_golden_ids(matches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Distinct golden ids (``idkpep``) whose cluster holds a contract-side id; no pairs of ids are built."""
+    clusters = contract_side_rows(matches, as_of).select("target_record").distinct()
+    ids = golden_side_rows(matches, as_of).join(clusters, "target_record", "left_semi")
+    return ids.select(F.col("id_source").alias("idkpep")).distinct()
+
+
 def cluster_golden_ids(matches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Distinct (``ai_id``, ``golden_id``) over the clusters of each contract-side id.
 

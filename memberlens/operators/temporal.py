@@ -34,6 +34,12 @@ def best_element(array: Column, keep, rank: Sequence) -> Column:
     return F.array_max(keyed).getField("e")
 
 
+def best_elements(array: Column, keep, rank: Sequence) -> Column:
+    """Like :func:`best_element`, but all elements that tie for the first place; empty when none is kept."""
+    keyed = F.transform(F.filter(array, keep), lambda x: F.struct(F.struct(*[f(x).alias(f"k{i}") for i, f in enumerate(rank)]).alias("k"), x.alias("e")))
+    return F.transform(F.filter(keyed, lambda x: x["k"] == F.array_max(keyed)["k"]), lambda x: x["e"])
+
+
 def top_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``rank`` (compared left to right).
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from memberlens.functions.dates import lit_date, valid_closed, valid_open_end
 from memberlens.functions.text import mail_shape_ok, normalise_town, upper_trim
 from memberlens.operators import identity as ident
-from memberlens.operators.temporal import best_element, desc_nulls_first, top_per_key
+from memberlens.operators.temporal import best_element, best_elements, desc_nulls_first, top_per_key
 from memberlens.plans.validity import latest_main_insured, not_removed
 from memberlens.settings import resolve_as_of
+from memberlens.sources.storage import stored
 from memberlens.sources.tables import SourceTables
 
 MAIL = "MAIL"  # contact nature of mails
@@ -224,15 +225,24 @@ FROM r GROUP BY site
 # ---------------------------------------------------------------- best_golden_address
 
 
-def best_address(addresses: Column, as_of: dt.date) -> Column:
-    """Best current CO/HA address entry: latest effect start, latest capture, CO before HA."""
-    return best_element(
-        addresses,
+def _address_rank(as_of: dt.date) -> tuple:
+    """Which address entries count at ``as_of``, and in what order: latest effect start, latest capture, CO before HA."""
+    return (
         lambda a: a["typadr"].isin(ADDRESS_TYPES) & _entry_valid(a, as_of, "datdebeffutl", "datfineffutl"),
         [lambda a: a["datdebeffutl"], lambda a: a["datcso"], lambda a: a["typadr"] == "CO"],
     )
 
 
+def best_address(addresses: Column, as_of: dt.date) -> Column:
+    """Best current CO/HA address entry."""
+    return best_element(addresses, *_address_rank(as_of))
+
+
+def best_addresses(addresses: Column, as_of: dt.date) -> Column:
+    """All current CO/HA address entries that tie for the best."""
+    return best_elements(addresses, *_address_rank(as_of))
+
+
 def best_golden_address(golden: DataFrame, as_of: dt.date) -> DataFrame:
     """Current postal address of each golden person valid at ``as_of`` (latest correspondence or home)."""
     best = golden.filter(valid_closed(as_of)).select("idkpep", best_address(F.col("postal_addresses"), as_of).alias("a"))
@@ -294,14 +304,12 @@ IMPLICIT_PRIORITY = {"TEMP": 2, "DOM": 1}  # temporary before home before any ot
 FAR_END = dt.date(2999, 12, 31)  # open end of a contract-side address
 
 
-def best_contract_addresses(addresses: DataFrame, as_of: dt.date) -> DataFrame:
-    """Best current contract-side address per person, in comparison form.
+def best_contract_rows(addresses: DataFrame, as_of: dt.date) -> DataFrame:
+    """Best current contract-side address per person.
 
     An explicit mailing address wins over any implicit one; among implicit
     ones temporary beats home beats the rest; then the latest start and the
-    latest change. Street and town lose NULLs to ''; the postcode of an
-    explicit address loses NULL to '', that of an implicit one loses '@' to ''
-    but keeps NULL (which then agrees with nothing).
+    latest change.
     """
     d = F.lit(as_of)
     current = addresses.filter(
@@ -312,8 +320,19 @@ def best_contract_addresses(addresses: DataFrame, as_of: dt.date) -> DataFrame:
     priority = F.lit(0)
     for usage, rank in IMPLICIT_PRIORITY.items():
         priority = F.when(F.col("usage") == usage, F.lit(rank)).otherwise(priority)
-    rank = [F.col("origin") == EXPLICIT, priority, F.col("date_deb_effet"), F.col("changed_at")]
-    best = top_per_key(current, ["num_personne"], rank)
+    return top_per_key(
+        current, ["num_personne"], [F.col("origin") == EXPLICIT, priority, F.col("date_deb_effet"), F.col("changed_at")]
+    )
+
+
+def best_contract_addresses(addresses: DataFrame, as_of: dt.date) -> DataFrame:
+    """Best current contract-side address per person, in comparison form.
+
+    Street and town lose NULLs to ''; the postcode of an
+    explicit address loses NULL to '', that of an implicit one loses '@' to ''
+    but keeps NULL (which then agrees with nothing).
+    """
+    best = best_contract_rows(addresses, as_of)
     postcode = F.when(F.col("origin") == EXPLICIT, F.coalesce("code_postal", F.lit(""))).otherwise(
         F.when(F.col("code_postal") == "@", F.lit("")).otherwise(F.col("code_postal"))
     )
@@ -368,3 +387,63 @@ def address_mismatches(golden: DataFrame, matches: DataFrame, addresses: DataFra
 def mismatch_address(golden: DataFrame, matches: DataFrame, addresses: DataFrame, as_of: dt.date) -> DataFrame:
     """Number of contract-side ids whose best address agrees with no golden address (one row)."""
     return address_mismatches(golden, matches, addresses, as_of).agg(F.count(F.lit(1)).alias("volume"))
+
+
+def contract_addresses(addresses: DataFrame) -> DataFrame:
+    """Addresses of the source system in the form of ``CONTRACT_ADDRESS_SCHEMA``, with the house number."""
+    origin = F.when(F.col("genre_adresse") == "EXP", EXPLICIT).when(F.col("genre_adresse") == "IMP", IMPLICIT)
+    return addresses.select(
+        "num_personne", origin.alias("origin"), F.col("usage_adresse").alias("usage"), "lib_voie", "code_postal", "lib_localite",
+        F.col("lib_localite_cedex").alias("lib_cedex"), "date_deb_effet", "date_fin_effet", F.col("date_chgt").alias("changed_at"),
+        "num_voie",
+    )
+
+
+def mismatch_address_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return mismatch_address(t["golden_persons"], t["krup_matches"], contract_addresses(t["src_addresses"]), resolve_as_of(as_of))
+
+
+# ---------------------------------------------------------------- address_agreement
+
+
+def address_words(number: str, street: str) -> Column:
+    """Distinct lower-cased runs of letters and digits in the house number and street."""
+    return F.array_distinct(
+        F.regexp_extract_all(F.lower(F.concat_ws(" ", F.col(number).cast("string"), street)), F.lit(r"([\p{L}\p{N}]+)"), 1)
+    )
+
+
+def address_agreement(golden: DataFrame, matches: DataFrame, addresses: DataFrame, as_of: dt.date) -> DataFrame:
+    """How well each insured's street address agrees with the one in the golden register, from 0 to 1.
+
+    Compared are the addresses that :func:`mismatch_address` compares. A word
+    weighs the more the fewer contract-side addresses hold it; the score is
+    the weight of the shared words over that of all words of both. It doesn't
+    depend on case, punctuation, order or repetition. Without any word it is
+    0; if a golden person has several first addresses, the best score counts.
+    """
+    own = best_contract_rows(addresses, as_of).select(
+        "num_personne", F.col("num_personne").cast("string").alias("ai_id"), address_words("num_voie", "lib_voie").alias("own")
+    )
+    kept = golden.filter(valid_closed(as_of) & F.col("idkpep").startswith(ident.GOLDEN_PREFIX))
+    entries = kept.select("idkpep", F.posexplode(best_addresses(F.col("postal_addresses"), as_of)).alias("entry", "a"))
+    entries = entries.select("idkpep", "entry", "a.novoi", "a.libvoi").select("idkpep", "entry", address_words("novoi", "libvoi").alias("other"))
+    bridge = ident.identity_bridge(matches, as_of).select("ai_id", F.col("golden_id").alias("idkpep")).distinct()
+    pairs = stored(bridge.join(own, "ai_id").join(entries, "idkpep"), "address-pairs")
+    held = pairs.select("num_personne", F.explode("own").alias("word")).distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    persons = pairs.select("num_personne").distinct().count()
+    words = pairs.select(
+        "num_personne", "idkpep", "entry", F.explode_outer(F.array_union("own", "other")).alias("word"),
+        F.array_intersect("own", "other").alias("shared"),
+    ).withColumn("shared", F.array_contains("shared", F.col("word")))
+    weight = F.when(F.col("word").isNotNull(), F.log1p(persons / (F.coalesce("n", F.lit(0)) + 1)))
+    scored = words.join(held, "word", "left").groupBy("num_personne", "idkpep", "entry").agg(
+        (F.coalesce(F.sum(F.when(F.col("shared"), weight)), F.lit(0.0)) / F.sum(weight)).alias("score")
+    )
+    return scored.groupBy("num_personne", "idkpep").agg(F.least(F.coalesce(F.max("score"), F.lit(0.0)), F.lit(1.0)).alias("score"))
+
+
+def address_agreement_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return address_agreement(t["golden_persons"], t["krup_matches"], contract_addresses(t["src_addresses"]), resolve_as_of(as_of))

@@ -7,15 +7,18 @@ time that all its sources share.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from memberlens.functions.dates import OPEN_END
 from memberlens.operators import identity as ident
 from memberlens.operators.periods import BOUNDS, FIRST_DAY, gaps, merged, together, without
-from memberlens.plans.snapshots import MAIN_INSURED, SNAPSHOT_COLUMNS
-from memberlens.settings import TableSettings
-from memberlens.sources.storage import read_current, replace_table, stored
+from memberlens.plans.snapshots import MAIN_INSURED, SNAPSHOT_COLUMNS, insured_snapshot_rows
+from memberlens.settings import TableSettings, resolve_as_of
+from memberlens.sources.storage import add_run, last_runs, read_current, read_runs, replace_table, stored
 from memberlens.sources.tables import SourceTables
 
 HISTORY = "insured_history"
@@ -87,3 +90,56 @@ def insured_history(spark: SparkSession, tables: SourceTables, settings: TableSe
 
 def insured_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return insured_history(spark, SourceTables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- insured_movements
+
+MOVEMENTS = "insured_movements"
+MOVED_COLUMNS = [c for c in SNAPSHOT_COLUMNS if c != "datextract"]
+JOINED, LEFT = "joined", "left"
+
+
+def movements(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows of only one of two snapshots, with ``change``: 'joined' if ``now`` has it, else 'left'. NULL equals NULL."""
+    both = now.select("*", F.lit(JOINED).alias("change")).unionByName(before.select("*", F.lit(LEFT).alias("change")))
+    once = both.groupBy(*now.columns).agg(F.min("change").alias("change"), F.max("change").alias("_other"))
+    return once.where("change = _other").select("change", *now.columns)
+
+
+def insured_on(spark: SparkSession, day: dt.date, schema: StructType, settings: TableSettings | None = None) -> DataFrame:
+    """The insured snapshot of a stored ``day`` (or the last stored one before it), rebuilt from the movements."""
+    changes = read_runs(spark, settings or TableSettings(), MOVEMENTS, schema).where(F.col("_day") <= F.lit(day))
+    balance = F.sum(F.when(F.col("change") == JOINED, 1).otherwise(-1))
+    return changes.groupBy(*MOVED_COLUMNS).agg(balance.alias("_held")).where("_held > 0").select(*MOVED_COLUMNS)
+
+
+def insured_movements(
+    spark: SparkSession, tables: SourceTables, as_of: dt.date, previous: dt.date | None = None, settings: TableSettings | None = None
+) -> DataFrame:
+    """What joined and left the insured snapshot between ``previous`` (the day before, by default) and ``as_of``.
+
+    The movements are also added to a history table, where each stored day
+    holds its changes against the stored day before it; the first one holds
+    the whole snapshot. Running a day again replaces its changes, and those of
+    the next stored day, so :func:`insured_on` stays exact for every day.
+    """
+    settings, previous = settings or TableSettings(), previous or as_of - dt.timedelta(days=1)
+    snapshot = lambda day, name: stored(insured_snapshot_rows(tables, day).select(*MOVED_COLUMNS), name)
+    now, before = snapshot(as_of, "insured-now"), snapshot(previous, "insured-before")
+    changes = stored(movements(now, before), "movements")
+    days = sorted(r["_day"] for r in last_runs(spark, settings, MOVEMENTS).select("_day").collect())
+    following = next((day for day in days if day > as_of), None)
+    later = stored(insured_on(spark, following, changes.schema, settings), "insured-later") if following else None
+    if previous < as_of and not any(day < as_of for day in days):
+        add_run(spark, before.select(F.lit(JOINED).alias("change"), "*"), settings, MOVEMENTS, previous)
+    last = insured_on(spark, as_of - dt.timedelta(days=1), changes.schema, settings)
+    add_run(spark, movements(now, last), settings, MOVEMENTS, as_of)
+    if following:
+        add_run(spark, movements(later, now), settings, MOVEMENTS, following)
+    return changes
+
+
+def insured_movements_job(spark: SparkSession, source_dir: str, as_of=None, previous=None) -> DataFrame:
+    return insured_movements(
+        spark, SourceTables(spark, source_dir), resolve_as_of(as_of), previous and resolve_as_of(previous)
+    )

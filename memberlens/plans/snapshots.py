@@ -22,7 +22,7 @@ from memberlens.functions.dates import not_ended, utc_date, valid_closed
 from memberlens.operators import identity as ident
 from memberlens.plans import contacts, identity, operations, persons
 from memberlens.settings import TableSettings, resolve_as_of
-from memberlens.sources.storage import RANDOM_LAYOUT, read_current, read_partitioned, replace_partitions, replace_table
+from memberlens.sources.storage import RANDOM_LAYOUT, add_run, read_current, read_runs, replace_table
 from memberlens.sources.tables import SourceTables
 
 MAIN_INSURED = "ASSPRI"
@@ -250,35 +250,21 @@ def control_counts(tables: SourceTables, as_of: dt.date) -> DataFrame:
 
 
 CONTROLS_SCHEMA = T.StructType(
-    [
-        T.StructField("as_of", T.DateType()),
-        T.StructField("control", T.StringType()),
-        T.StructField("value", T.LongType()),
-        T.StructField("day", T.IntegerType()),
-    ]
+    [T.StructField("as_of", T.DateType()), T.StructField("control", T.StringType()), T.StructField("value", T.LongType())]
 )
 
 
 def controls_table(spark: SparkSession, settings: TableSettings | None = None) -> DataFrame:
     """Every stored control figure (as_of, control, value), all dates."""
-    stored = read_partitioned(spark, settings or TableSettings(), CONTROLS, "day", CONTROLS_SCHEMA)
-    return stored.select("as_of", "control", "value")
+    return read_runs(spark, settings or TableSettings(), CONTROLS, CONTROLS_SCHEMA).select("as_of", "control", "value")
 
 
 def daily_controls_run(
     spark: SparkSession, tables: SourceTables, as_of: dt.date, settings: TableSettings | None = None
 ) -> DataFrame:
-    """Store the day's nine control figures, replacing that date's rows only.
-
-    The control table is partitioned by day (``yyyymmdd``); the day's rows
-    are written as a new folder and the partition is switched to it in one
-    step, so a rerun replaces the date, never doubles it, and a stop leaves
-    either the old or the new figures.
-    """
+    """Store the day's nine control figures; the last finished run of a date counts, other dates stay."""
     settings = settings or TableSettings()
-    day = as_of.year * 10000 + as_of.month * 100 + as_of.day
-    rows = control_counts(tables, as_of).withColumn("day", F.lit(day))
-    replace_partitions(spark, rows, settings, CONTROLS, "day", [day])
+    add_run(spark, control_counts(tables, as_of).coalesce(1), settings, CONTROLS, as_of)
     return controls_table(spark, settings).filter(F.col("as_of") == F.lit(as_of))
 
 

@@ -96,6 +96,8 @@ def spread_hot_value(key: str, hot_value, spread: int, row: list[str]) -> Column
     )
 
 
+_RUNS = "_day date, _run string"
+
 RANDOM_LAYOUT = "random"  # even spread of rows, for tables without a useful key
 
 
@@ -174,6 +176,37 @@ def read_current(spark: SparkSession, settings: TableSettings, name: str) -> Dat
     return spark.table(full)
 
 
+def add_run(spark: SparkSession, df: DataFrame, settings: TableSettings, name: str, day: dt.date) -> None:
+    """Add ``df`` to table ``name`` as the rows of ``day``; of several runs for a day the last one counts.
+
+    Rows are appended to a table partitioned by day, and a second small table
+    lists the finished runs. A run that stopped half-way isn't listed, so its
+    rows are never read.
+    """
+    folder = table_dir(spark, settings, name)
+    run = f"{dt.datetime.now(dt.timezone.utc).isoformat()}-{uuid.uuid4().hex[:8]}"
+    marked = df.select("*", F.lit(run).alias("_run"), F.lit(day).alias("_day"))
+    marked.write.mode("append").partitionBy("_day").parquet(f"{folder}/rows")
+    spark.createDataFrame([(day, run)], _RUNS).coalesce(1).write.mode("append").parquet(f"{folder}/runs")
+
+
+def last_runs(spark: SparkSession, settings: TableSettings, name: str) -> DataFrame:
+    """(_day, _run) of the last finished run of each day; empty before the first."""
+    folder = f"{table_dir(spark, settings, name)}/runs"
+    fs, path = _fs(spark, folder)
+    runs = spark.read.schema(_RUNS).parquet(folder) if fs.exists(path) else spark.createDataFrame([], _RUNS)
+    return runs.groupBy("_day").agg(F.max("_run").alias("_run"))
+
+
+def read_runs(spark: SparkSession, settings: TableSettings, name: str, schema: StructType) -> DataFrame:
+    """Rows of the last run of each day, with ``_day``; ``schema`` has the columns that were given to :func:`add_run`."""
+    runs = last_runs(spark, settings, name)
+    marked = StructType([*schema.fields]).add("_run", "string").add("_day", "date")
+    fs, path = _fs(spark, folder := f"{table_dir(spark, settings, name)}/rows")
+    rows = spark.read.schema(marked).parquet(folder) if fs.exists(path) else spark.createDataFrame([], marked)
+    return rows.join(runs, ["_day", "_run"], "left_semi").drop("_run")
+
+
 def _partition_dirs(spark: SparkSession, version: str, partition: str) -> dict[int, str]:
     fs, p = _fs(spark, version)
     out = {}

@@ -87,6 +87,28 @@ SCHEMAS: dict[str, T.StructType] = {
         ("matsal", S), ("noinsee", S), ("nmusg", S), ("nmnai", S), ("pn", S), ("datnai", S),
         ("mail", S), ("hrdt", TS), ("codsoc", S), ("orga_rh", S), ("mtfrejet", S), ("dataff", S),
     ),
+    "employees": _schema(
+        ("num_sit", L), ("idesal", L), ("refsrcper", S), ("codsoc", S), ("siretemp", S), ("etaetb", S), ("matrh", S),
+        ("orgrh", S), ("nirsal", S), ("mailemp", S), ("datdebsal", D), ("datfinsal", D), ("datdebdetsal", D),
+        ("datfindetsal", D), ("datdebvld", D), ("datfinvld", D),
+    ),
+    "enrolment_steps": _schema(
+        ("num_enr", L), ("typenr", S), ("noctrclt", S), ("codsoc", S), ("datdebvld", D), ("datfinvld", D),
+        ("refsrcper", S), ("idesal", L), ("iderefapl", S), ("sttaff", S), ("datdebsttaff", D), ("datfinsttaff", D),
+        ("codsttdmedisp", S), ("sttdisp", S), ("datenr", D), ("datdeb", D), ("datfin", D), ("datvld", D), ("statut", S),
+        ("date_creation", TS), ("date_attente_lotissement", TS), ("date_lotissement", D), ("date_publication", TS),
+        ("nature_contrat", S), ("codofr", S), ("datgestaffil", TS), ("datapp", TS), ("ideoppbesn", L), ("codfambesn", S),
+        ("codsttoppbesn", S), ("codmtfcltoppbesn", S), ("hrdtsttoppbesn", TS), ("avenant", T.BooleanType()),
+    ),
+    "pers_persons": _schema(
+        ("refsrcper", S), ("noinsee", S), ("nmusg", S), ("nmnai", S), ("pnusu", S), ("datnai", D), ("datdebvld", D),
+        ("datfinvld", D),
+    ),
+    "src_addresses": _schema(
+        ("num_adr", L), ("num_personne", L), ("genre_adresse", S), ("usage_adresse", S), ("num_voie", S), ("lib_voie", S),
+        ("code_postal", S), ("lib_localite", S), ("lib_localite_cedex", S), ("code_soc_appart", S), ("date_deb_effet", D),
+        ("date_fin_effet", D), ("date_chgt", TS),
+    ),
 }
 
 

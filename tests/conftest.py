@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "krup_matches", "krup_links", "golden_persons", "lake_insured", "lake_contracts", "group_contracts",
     "lake_persons", "src_insured", "src_contract_versions", "src_operations", "src_contacts", "enrolment_files",
+    "employees", "enrolment_steps", "pers_persons", "src_addresses",
 ]
 
 # Reporting date used by the comparisons: inside the data span, so every

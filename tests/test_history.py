@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberlens.operators import periods
-from memberlens.plans.history import HISTORY_COLUMNS, insured_history_job
+from memberlens.plans.history import HISTORY_COLUMNS, MOVED_COLUMNS, insured_history_job, insured_movements, insured_on
 from memberlens.plans.snapshots import insured_snapshot_rows
+from memberlens.settings import TableSettings
 from memberlens.sources.tables import SourceTables
 
 START = dt.date(2024, 1, 1)
@@ -72,3 +73,19 @@ def test_history_holds_the_snapshot_of_every_day(spark, sf_dir, folder):
         want = insured_snapshot_rows(SourceTables(spark, source), date).select(others).collect()
         found = history.where((F.col("valid_from") <= F.lit(date)) & (F.lit(date) <= F.col("valid_to"))).select(others).collect()
         assert Counter(map(tuple, found)) == Counter(map(tuple, want)), date
+
+
+def test_any_stored_day_can_be_rebuilt(spark, sf_dir):
+    settings, tables = TableSettings(schema="movements_test"), SourceTables(spark, sf_dir.replace("sf0.01", "sf0.001"))
+    rows = lambda df: Counter(map(tuple, df.select(MOVED_COLUMNS).collect()))
+    days = [dt.date(2023, 1, 1), dt.date(2025, 6, 30), dt.date(2024, 3, 1), dt.date(2025, 6, 30)]
+    want = {}
+    for previous, day in [(dt.date(2022, 1, 1), days[0]), *zip(days, days[1:])]:
+        changes = insured_movements(spark, tables, day, previous, settings)
+        for date in (previous, day):
+            want[date] = rows(insured_snapshot_rows(tables, date))
+        joined, left = rows(changes.where("change = 'joined'")), rows(changes.where("change = 'left'"))
+        assert joined | left and want[previous] - left + joined == want[day]
+    for day, held in want.items():
+        assert rows(insured_on(spark, day, changes.schema, settings)) == held, day
+    assert insured_movements(spark, tables, days[0], days[0], settings).count() == 0
