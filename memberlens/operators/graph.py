@@ -2,47 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.sources.storage import stored
 
 
-def _drawn(node: str, step: int) -> Column:
-    """``node`` behind a random number of its own, drawn anew for every step."""
-    return F.struct(F.xxhash64(node, F.lit(step)).alias("draw"), F.col(node).alias("node"))
+def _moves(links: DataFrame, step: int) -> DataFrame:
+    """(place, next): the best connected neighbour of every node, or the node itself if that is better connected."""
+    both = links.union(links.select("b", "a"))
+    degrees = both.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("degree"))
+    preferred = lambda node, degree: F.struct((-degree).alias("order"), F.xxhash64(node, F.lit(step)).alias("draw"), F.col(node).alias("node"))
+    best = both.join(degrees, "b").groupBy("a").agg(F.min(preferred("b", F.col("degree"))).alias("best"), F.count("*").alias("own"))
+    return best.select(F.col("a").alias("place"), F.least("best", preferred("a", F.col("own")))["node"].alias("next"))
 
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node in ``links`` (a, b); component is the smallest node it is tied to.
 
-    In each step every node moves to the neighbour with the smallest random
-    number, itself included, and the links are redrawn between the places
-    moved to. Links within one place vanish. As the numbers are drawn anew each
-    time, long chains and large stars alike lose about half their nodes in a
-    step, so the steps grow with the logarithm of a component's size and pairs
-    within a component are never formed. Every step is a written table.
+    In each step every node moves to its best connected neighbour, itself
+    included, and the links are redrawn between the places moved to. Links
+    within one place vanish. A star is done in one step. Ties are broken by
+    random numbers drawn anew each time, so a long chain loses about half its
+    nodes in a step, and pairs within a component are never formed. Every step
+    is a written table.
 
     Nodes may be of any type that can be ordered. Links with a NULL end are
     ignored; a link from a node to itself makes it a component of its own.
     """
-    links = links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    places = stored(nodes.select("node", F.col("node").alias("place")), "component-places")
-    links = stored(links.where("a <> b").distinct(), "component-links")
-    step = 0
+    links = stored(links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct(), "component-links")
+    places = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("place", F.col("node"))
+    links = links.where("a <> b")
+    steps = 0
     while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        nearest = both.groupBy("a").agg(F.min(_drawn("b", step)).alias("nearest"))
-        moves = stored(
-            nearest.select(F.col("a").alias("place"), F.least("nearest", _drawn("a", step))["node"].alias("next")), "component-moves"
-        )
-        places = stored(
-            places.join(moves, "place", "left").select("node", F.coalesce("next", "place").alias("place")), "component-places"
-        )
+        moves = stored(_moves(links, steps), "component-moves")
+        places = places.join(moves, "place", "left").select("node", F.coalesce("next", "place").alias("place"))
         redrawn = links.join(moves, F.col("a") == F.col("place")).select(F.col("next").alias("a"), "b")
         redrawn = redrawn.join(moves, F.col("b") == F.col("place")).select("a", F.col("next").alias("b")).where("a <> b")
         links = stored(redrawn.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "component-links")
-        step += 1
+        steps += 1
+    places = stored(places, "component-places")
     smallest = places.groupBy("place").agg(F.min("node").alias("component"))
     return places.join(smallest, "place").select("node", "component")
