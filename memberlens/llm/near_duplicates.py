@@ -3,35 +3,37 @@
 A document is the set of its word shingles. Equal sets are one class before
 anything is compared, so thousands of exact copies cost as much as one. Each
 class gets a one-permutation signature with optimal densification, cut into
-bands; classes that agree in a band share a bucket. The members of a bucket are
-compared, on their full sets, with its few best connected members (stars).
-That joins most buckets into one component, which needs no more pairs. In the
-others, members outside the largest component become further centres until no
-pair is left that could join two components. Links are joined into components
-by Spark, without bringing links or components to the driver.
+bands; classes that agree in a band share a bucket. Every member is compared,
+on its full set, with the centres it shares most buckets with (stars), which
+joins most buckets into one component. Members of the others are joined on
+their rarest shingles, of which two similar sets always share one, so no link
+between components is missed and no bucket is paired with itself.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberlens.llm.tables import corpus_table, written
 from memberlens.llm.words import mixed, span_hashes, text_slices, words_of
+from memberlens.operators.graph import components
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # 64 bands of 8 rows: two sets with similarity 0.8 share no bucket in one of 100,000 cases.
 BANDS = 64
 BAND_ROWS = 8
-CENTRES = 4
-# Each later round takes so many times more centres of a bucket than the one before.
-MORE_CENTRES = 4
+# Centres that a member is compared with.
+CENTRES = 2
+# Sets whose sizes differ by less than about this share are of one size class.
+SIZE_STEP = 0.02
 
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -114,99 +116,78 @@ def _sets(size: int):
     return task
 
 
-def star_edges(buckets: DataFrame, centres: int = CENTRES) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (node, centre) of members and best connected members of a bucket; and the other members.
+def star_pairs(buckets: DataFrame, centres: int) -> DataFrame:
+    """Pairs (node, centre): each member of ``buckets`` with up to ``centres`` centres it shares most buckets with.
 
-    ``buckets`` has (bucket, node), only buckets of two nodes or more. The
-    best connected node is the one whose buckets are largest, in a family of
-    edited copies usually their origin. The second result has the rows of
-    ``buckets`` whose node was no centre there.
+    ``buckets`` has (bucket, node), only buckets of two nodes or more. A
+    bucket's centres are its best connected node, the one whose buckets are
+    largest (in a family of edited copies usually their origin), and a random
+    one.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
     reach = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("reach"))
-    ranked = written(buckets.join(reach, "node"), "bucket-members")
-    # A top-k by aggregation: each map task sends at most one candidate of a bucket per round.
-    hubs = None
-    rest = ranked
-    for _ in range(centres):
-        top = rest.groupBy("bucket").agg(F.max(F.struct("reach", (-F.col("node")).alias("id"))).alias("top"))
-        top = written(top.select("bucket", (-F.col("top.id")).alias("centre")), "bucket-centres")
-        hubs = top if hubs is None else hubs.unionByName(top)
-        rest = rest.join(top, (rest["bucket"] == top["bucket"]) & (rest["node"] == top["centre"]), "left_anti")
-    pairs = ranked.join(hubs, "bucket").where("node <> centre").select(
-        F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")
+    ranked = buckets.select("bucket", "node").join(reach, "node")
+    hubs = ranked.groupBy("bucket").agg(
+        F.array_distinct(F.array(F.max_by("node", F.struct("reach", "node")), F.max_by("node", F.xxhash64("node")))).alias("centres")
     )
-    return pairs.distinct(), rest.select(buckets.columns)
-
-
-def further_edges(
-    rest: DataFrame, found: DataFrame, centres: int, min_percent: int
-) -> tuple[DataFrame, DataFrame] | None:
-    """Candidate pairs that could join two components, and the members to go on with; None if there are no such pairs.
-
-    ``rest`` has (bucket, node, n_shingles) of the members that were no centre
-    of their bucket yet, ``found`` the (node, component) of linked nodes. About
-    ``centres`` members of each bucket become centres, none from its largest
-    component: its members meet all others when those are centres.
+    met = buckets.join(hubs, "bucket").select("node", F.explode("centres").alias("centre")).where("node <> centre")
+    shared = met.groupBy("node", "centre").agg(F.count("*").alias("shared"))
+    nearest = shared.withColumn("at", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "centre")))
+    pairs = nearest.where(F.col("at") <= centres)
+    return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
+
+
+def unfinished(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """(node, n_shingles, component) of the members of buckets that hold more than one component."""
+    placed = buckets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return placed.join(split.select("bucket"), "bucket", "left_semi").select("node", "n_shingles", "component").distinct()
+
+
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Candidate pairs (node, centre) of different components, among them all that are similar enough.
+
+    Shingles are put in one order, rare ones first. Similar sets have a
+    shingle in common among the first of both, and the places of the first
+    common one bound what can follow. The longer of two sets therefore looks
+    for partners only under its first shingles and, the later a shingle comes,
+    only among smaller sets; sizes are part of the join key for that. Under a
+    shingle, the members of its most frequent component aren't compared with
+    each other.
     """
-    placed = rest.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = written(placed.select("bucket", "node", "n_shingles", "component"), "placed-members")
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("bucket").agg(
-        F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("members")
+    n = F.col("n_shingles")
+    held = written(members.join(sets, "node").select("node", n, "component", F.explode("shingles").alias("shingle")), "shingles")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("node")
+    # Shingles that no other member holds come first and needn't be joined.
+    alone = n - F.count("*").over(own)
+    placed = held.join(counts, "shingle").withColumn("at", alone + F.row_number().over(own.orderBy("holders", "shingle")))
+    placed = written(placed.where(F.col("at") <= n - F.ceil(n * min_percent / 100) + 1), "rare-shingles")
+    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
+    placed = placed.join(main.where("parts > 1"), "shingle").withColumn("in_main", F.col("component") == F.col("main"))
+
+    size_class = lambda size: F.floor(F.log(size.cast("double")) / math.log1p(SIZE_STEP)).cast("int")
+    both = (100 + min_percent) / min_percent
+    # The largest partner with which enough can be shared from this place on.
+    largest = F.least(n, F.floor((n - F.col("at") + 1) * both + 1e-6) - n)
+    least = F.ceil(n * min_percent / 100)
+    longer = placed.where(largest >= least).select(
+        "shingle", "node", "n_shingles", "component", "at", F.col("in_main").alias("side"),
+        F.explode(F.sequence(size_class(least), size_class(largest))).alias("class"),
     )
-    unfinished = largest.select(
-        "bucket", F.col("largest.component").alias("main"), (F.col("members") - F.col("largest.size")).alias("outside")
-    ).where("outside > 0")
-    # A share by hash needs no order within a bucket, and a node is mostly picked in all its buckets at once.
-    picked = F.pmod(F.xxhash64("node", F.lit(centres)), F.ceil(F.col("outside") / centres)) == 0
-    members = written(
-        placed.join(unfinished, "bucket").select(
-            "bucket", "node", "n_shingles", "component", ((F.col("component") != F.col("main")) & picked).alias("is_centre")
-        ),
-        "unfinished-members",
+    sides = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    shorter = placed.where(F.col("at") <= n - F.ceil(n * 2 / both - 1e-6) + 1).select(
+        "shingle", size_class(n).alias("class"), F.explode(sides).alias("side"), F.col("node").alias("other"),
+        n.alias("other_size"), F.col("component").alias("place"), F.col("at").alias("other_at"),
     )
-    if members.isEmpty():
-        return None
-    hubs = members.where("is_centre").select(
-        "bucket", F.col("node").alias("centre"), F.col("n_shingles").alias("centre_shingles"), F.col("component").alias("place")
+    needed = F.ceil((n + F.col("other_size")) / both - 1e-6)
+    reachable = 1 + F.least(n - F.col("at"), F.col("other_size") - F.col("other_at"))
+    ordered = (n > F.col("other_size")) | ((n == F.col("other_size")) & (F.col("node") > F.col("other")))
+    pairs = longer.join(shorter, ["shingle", "class", "side"]).where(
+        (F.col("component") != F.col("place")) & ordered & (reachable >= needed)
     )
-    # Sets of too different sizes can't have enough in common.
-    alike = 100 * F.least("n_shingles", "centre_shingles") >= min_percent * F.greatest("n_shingles", "centre_shingles")
-    pairs = members.join(hubs, "bucket").where((F.col("component") != F.col("place")) & alike).select(
-        F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")
-    )
-    return pairs.distinct(), members.where("not is_centre").select("bucket", "node", "n_shingles")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """(node, component) of an undirected graph of ``links`` (node, centre); component is its smallest node.
-
-    Every round each node moves to its smallest neighbour and the links are
-    redrawn between the places moved to. Links inside a place vanish, so the
-    graph shrinks quickly; it is done when no link is left. Each round is a
-    written table.
-    """
-    links = written(links.select("node", "centre"), "links")
-    places = None
-    while not links.isEmpty():
-        both = links.union(links.select("centre", "node"))
-        moves = written(both.groupBy("node").agg(F.least("node", F.min("centre")).alias("place")), "moves")
-        if places is None:
-            places = moves
-        else:
-            onward = moves.select(F.col("node").alias("place"), F.col("place").alias("next"))
-            places = written(
-                places.join(onward, "place", "left").select("node", F.coalesce("next", "place").alias("place")), "places"
-            )
-        redrawn = links.join(moves, "node").select(F.col("place").alias("from"), F.col("centre").alias("node"))
-        redrawn = redrawn.join(moves, "node").where("from <> place").select(
-            F.greatest("from", "place").alias("node"), F.least("from", "place").alias("centre")
-        )
-        links = written(redrawn.distinct(), "links")
-    if places is None:
-        places = links.withColumnRenamed("centre", "place")
-    return places.withColumnRenamed("place", "component")
+    return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("centre")).distinct()
 
 
 def near_duplicates(
@@ -241,24 +222,22 @@ def near_duplicates(
     )
     shared = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     buckets = written(bands.join(shared.select("bucket"), "bucket").distinct(), "buckets")
-    pairs, rest = star_edges(buckets, centres)
-    pairs = written(pairs, "pairs")
-    compared = pairs.select("node").union(pairs.select("centre")).distinct().withColumnRenamed("node", "doc_id")
-    texts = docs.join(written(compared, "compared"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    members = written(buckets.select("node").distinct().withColumnRenamed("node", "doc_id"), "compared")
+    texts = docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = written(texts.mapInArrow(_sets(shingle_words), "node long, shingles array<long>"), "sets")
     others = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
     enough = 100 * common >= min_percent * (F.size("shingles") + F.size("others") - common)
 
     def links(pairs: DataFrame) -> DataFrame:
-        return pairs.join(sets, "node").join(others, "centre").where(enough).select("node", "centre")
-
-    found = components(links(pairs))
-    while more := further_edges(rest, found, centres := centres * MORE_CENTRES, min_percent):
-        pairs, rest = more
-        new = written(links(written(pairs, "pairs")), "new-links")
-        if not new.isEmpty():
-            found = components(new.union(found.select("node", "component")))
+        met = written(pairs, "pairs").join(sets, "node").join(others, "centre")
+        return met.where(enough).select(F.col("node").alias("a"), F.col("centre").alias("b"))
+
+    found = written(components(links(star_pairs(buckets, centres))), "components")
+    rest = written(unfinished(buckets, found), "unfinished-members")
+    new = written(links(rare_shingle_pairs(rest, sets, min_percent)), "new-links")
+    if not new.isEmpty():
+        found = components(new.union(found.select("node", "component")))
     return (
         signed.select("doc_id", "n_shingles", "set_a", "set_b")
         .join(classes.join(found, "node", "left"), ["set_a", "set_b"], "left")

@@ -7,13 +7,14 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_frequent_lines
 from memberlens.llm.decontamination import contaminated_documents
 from memberlens.llm.line_dedup import FAN_IN, LineRuns, without_frequent_lines
-from memberlens.llm.near_duplicates import near_duplicates
-from memberlens.llm.packing import best_fit_decreasing, packed_pieces
+from memberlens.llm.near_duplicates import near_duplicates, rare_shingle_pairs
+from memberlens.llm.packing import WordIds, best_fit_decreasing, packed_pieces
 from memberlens.llm.quality import judged_documents, label_model
 from memberlens.llm.repeated_passages import without_repeated_passages
 
@@ -94,6 +95,20 @@ def test_near_duplicates_in_crowded_buckets(spark):
     assert {i: c for i, c in got.items() if c != i - i % 2} == {}
 
 
+def test_rare_shingles_lead_to_every_similar_pair(spark):
+    rng = random.Random(4)
+    sets, base = {}, [rng.getrandbits(40) for _ in range(300)]
+    for i in range(150):
+        held = set(rng.sample(base[:200], rng.randint(165, 190))) | {rng.getrandbits(40) for _ in range(rng.choice([0, 1, 20]))}
+        sets[i] = held if i % 5 else set(rng.sample(base, rng.randint(1, 12)))
+    members = spark.createDataFrame([(i, len(s), i % 40) for i, s in sets.items()], "node long, n_shingles long, component long")
+    held = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "node long, shingles array<long>")
+    alike = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    want = {(b, a) for a in sets for b in sets if a < b and a % 40 != b % 40 and alike(sets[a], sets[b])}
+    found = {tuple(r) for r in rare_shingle_pairs(members, held, 80).collect()}
+    assert want <= found and len(want) > 20
+
+
 def test_contaminated_documents(spark, documents, rows):
     items = [(1, rows[62][1]), (2, "One"), (3, None), (4, "; ;"), (10, rows[62][1]), (5, "salt far off lamps never here")]
     fold = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -125,7 +140,8 @@ def test_frequent_lines(documents, rows):
         lines = (t or "").split("\n")
         kept = [line for line in lines if not key(line) or held[key(line)] < 3]
         want[i] = (len(lines), len(lines) - len(kept), "\n".join(kept), "a")
-    result = without_frequent_lines(documents, min_documents=3).collect()
+    named = documents.withColumn("n_lines", documents["start"]).withColumn("kept_text", documents["key"])
+    result = without_frequent_lines(named, min_documents=3).collect()
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.kept_text, r.key) for r in result} == want
 
 
@@ -166,6 +182,15 @@ def test_packed_pieces_round_trip(documents, rows):
         assert end <= 512
 
 
+def test_added_tokens_stay_whole():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    texts = ["hello <|startoftext|> world", "a<|endoftext|>b", None, "", "<|endoftext|><|endoftext|>", "it's", "<|ENDOFTEXT|> é<|startoftext|>"]
+    ids, ends = encoder.of_texts(pa.array(texts))
+    for text, first, last in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[first:last].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_window():
     import numpy as np
 
