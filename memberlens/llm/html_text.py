@@ -9,6 +9,7 @@ are left out with all they contain.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -45,7 +46,14 @@ IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script st
 CLOSES_PARAGRAPH = BLOCKS - {"body", "html"}
 SCOPES = frozenset("table td th caption button html template object".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+# Where markup can begin; any other "<" is text.
+_MARKUP = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>", re.DOTALL)
+# A quote only opens a value right after "="; elsewhere it is a character like any other.
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)>")
+# Elements nested deeper than browsers allow are siblings.
+MAX_DEPTH = 512
+
 _MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
 _HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
@@ -156,11 +164,13 @@ class TreeBuilder:
     def __init__(self) -> None:
         self.layout = Layout()
         self.open: list[str] = []
+        self.counts: Counter[str] = Counter()
         self.unseen_from: int | None = None
         self.preformatted = 0
 
     def _close_last(self) -> None:
         tag = self.open.pop()
+        self.counts[tag] -= 1
         if self.unseen_from is not None:
             if len(self.open) == self.unseen_from:
                 self.unseen_from = None
@@ -170,6 +180,8 @@ class TreeBuilder:
 
     def _close(self, tags: set[str] | frozenset, within: set[str] | frozenset) -> None:
         """Close the nearest open element of ``tags`` that lies inside the nearest of ``within``."""
+        if not any(self.counts[tag] for tag in tags):
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] in tags:
                 while len(self.open) > at:
@@ -189,6 +201,8 @@ class TreeBuilder:
             self._close({"p"}, SCOPES)
         if tag in ENDS:
             self._close(*ENDS[tag])
+        if tag not in VOID and len(self.open) >= MAX_DEPTH:
+            self._close_last()
         seen = self.unseen_from is None
         if tag in VOID:
             if seen and tag == "br":
@@ -199,6 +213,7 @@ class TreeBuilder:
         if seen and (tag in UNSEEN or attributes and hides(attributes)):
             self.unseen_from = len(self.open)
         self.open.append(tag)
+        self.counts[tag] += 1
         if self.unseen_from is None:
             self.preformatted += tag == "pre"
             self.layout.enter(tag)
@@ -221,19 +236,24 @@ class TreeBuilder:
 def visible_text(html: str) -> str:
     """The text of a page as laid out by its blocks, lists and tables."""
     builder, at = TreeBuilder(), 0
-    while tag := _TAG.search(html, at):
-        builder.text(html[at : tag.start()])
+    while begin := _MARKUP.search(html, at):
+        builder.text(html[at : begin.start()])
+        at = begin.start()
+        tag = (_COMMENT if html[at + 1] in "!?" else _TAG).match(html, at)
+        if not tag:  # it never ends, and neither would any markup after it
+            break
         at = tag.end()
-        if name := tag[2]:
-            name = name.lower()
-            if tag[1]:
-                builder.end(name)
-                continue
-            builder.start(name, tag[3])
-            if name in RAW:  # no tags inside; a missing end tag leaves the rest to it
-                close = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(html, at)
-                builder.text(html[at : close.start() if close else len(html)])
-                at = close.start() if close else len(html)
+        if tag.re is _COMMENT:
+            continue
+        name = tag[2].lower()
+        if tag[1]:
+            builder.end(name)
+            continue
+        builder.start(name, tag[3])
+        if name in RAW:  # no tags inside; a missing end tag leaves the rest to it
+            close = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(html, at)
+            builder.text(html[at : close.start() if close else len(html)])
+            at = close.start() if close else len(html)
     builder.text(html[at:])
     return builder.finish()
 
