@@ -10,7 +10,9 @@ pieces to fill its windows almost completely.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -19,6 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +50,8 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         cases = [self.tokenizer.encode(letters, add_special_tokens=False).ids for letters in (ascii_lowercase, ascii_uppercase)]
         self.folds_case = cases[0] == cases[1]
+        self.added = {token["content"]: token["id"] for token in json.loads(definition).get("added_tokens", [])}
+        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self._forget()
 
     def _forget(self) -> None:
@@ -55,7 +60,26 @@ class WordIds:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and the offset at which each text starts."""
+        """Ids of all texts in one array, and the offset at which each text starts.
+
+        Texts are cut at the tokenizer's added tokens (such as an end of text
+        written out) before they are cut into words: each is one id.
+        """
+        if not any(pc.any(pc.match_substring(texts, mark)).as_py() for mark in self.added):
+            return self._of_plain(texts)
+        # Every second part is an added token.
+        parts = [self.marks.split(text or "") for text in texts.to_pylist()]
+        flat = list(chain.from_iterable(parts))
+        marks = list(chain.from_iterable([i % 2 == 1 for i in range(len(p))] for p in parts))
+        ids, offsets = self._of_plain(pa.array(["" if mark else part for part, mark in zip(flat, marks, strict=True)], pa.string()))
+        runs = [
+            np.array([self.added[part]], np.uint32) if mark else ids[first:last]
+            for part, mark, first, last in zip(flat, marks, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+        ]
+        ends = np.cumsum([0, *map(len, runs)])
+        return np.concatenate(runs), ends[np.cumsum([0, *map(len, parts)])]
+
+    def _of_plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(texts, self.folds_case, BY_WHITE_SPACE_AND_MARKS)
         if len(self.slots) > REMEMBERED_WORDS:
             self._forget()
@@ -184,7 +208,7 @@ def packed_pieces(
 
     ``tokenizer_file`` is read by the driver and sent to the tasks; its
     tokenizer must never join characters across white space, nor ASCII letters
-    with punctuation. A null or empty text is the end token alone. Repeated rows are packed once each, and rows
+    with punctuation; its added tokens must match exactly as written. A null or empty text is the end token alone. Repeated rows are packed once each, and rows
     without an id like any other. Other columns are not read.
     """
     spark = documents.sparkSession
