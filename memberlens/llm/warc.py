@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from memberlens.llm.tables import corpus_table, work_folder, written
 
 MIN_SHARED_BYTES = 100
-# Bounds a file, and with it what a reading task holds at once.
-RECORDS_PER_FILE = 4_000
+# Bounds a file, and with it what a reading task holds at once: payloads of up to so many bytes, so many in a file.
+RECORDS_PER_FILE = {1 << 18: 4_000, 1 << 22: 250, 1 << 26: 15, 1 << 31: 1}
 
 END_OF_RECORD = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -75,8 +75,15 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = MIN_SH
         block,
     )
     # Spark's text writer puts the end of a record after each row, which makes its files valid archives.
-    writer = rows.select(record.alias("value")).write.option("lineSep", END_OF_RECORD)
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    # A file stays below one gigabyte, unless a single payload is larger.
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    least = -1
+    for most, records in RECORDS_PER_FILE.items():
+        if largest > least:
+            some = rows.where((F.col("bytes") > least) & (F.col("bytes") <= most)).select(record.alias("value"))
+            writer = some.write.mode("append").option("lineSep", END_OF_RECORD).option("maxRecordsPerFile", records)
+            writer.text(folder)
+        least = most
 
 
 @dataclass
@@ -106,10 +113,7 @@ def _member(data: memoryview, start: int) -> tuple[bytes, int]:
 
 
 def read_record(data: bytes, start: int) -> Record:
-    """The record at ``start``, plain or as a gzip member of its own; raises :class:`Damaged`."""
-    if data[start : start + 2] == b"\x1f\x8b":
-        content, end = _member(memoryview(data), start)
-        return Record(**{**vars(read_record(content, 0)), "end": end})
+    """The plain record at ``start``; raises :class:`Damaged`."""
     if data[start : start + 7] != b"WARC/1.":
         raise Damaged("no version line")
     head = data.find(b"\r\n\r\n", start)
@@ -134,21 +138,36 @@ def read_record(data: bytes, start: int) -> Record:
     return Record(headers, payload, end + 4)
 
 
+def _read_next(data: bytes, at: int) -> tuple[list[Record | str], int]:
+    """The record at ``at``, or all that its gzip member holds, and where it ends; raises :class:`Damaged`."""
+    if data[at : at + 2] != b"\x1f\x8b":
+        record = read_record(data, at)
+        return [record], record.end
+    content, end = _member(memoryview(data), at)
+    found = [item for _, _, item in salvage(content)] if content[:2] != b"\x1f\x8b" else []
+    if not any(isinstance(item, Record) for item in found):
+        raise Damaged("member holds no record")
+    return found, end
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
-    """(offset, length, record or problem) of everything in an archive, in order and without holes."""
+    """(offset, length, record or problem) of everything in an archive, in order and without holes.
+
+    What a gzip member holds has the offset and length of the member.
+    """
     at = 0
     while at < len(data):
         try:
-            record = read_record(data, at)
-            yield at, record.end - at, record
-            at = record.end
+            found, end = _read_next(data, at)
+            yield from ((at, end - at, item) for item in found)
+            at = end
             continue
         except Damaged as error:
             problem = str(error)
         following = len(data)
         for candidate in _BEGINNING.finditer(data, at + 1):
             try:
-                read_record(data, candidate.start())
+                _read_next(data, candidate.start())
             except Damaged:
                 continue
             following = candidate.start()
