@@ -94,7 +94,7 @@ def without_lines(documents: DataFrame, frequent: DataFrame) -> DataFrame:
 
     If ``frequent`` has a ``first_id``, the document with that ``doc_id`` keeps the line.
     """
-    others = [c for c in documents.columns if c != "text"]
+    others = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped", "kept_text")]
     rows = documents.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_others"), "text")
     own_id = [F.col("_others.doc_id").alias("_id")] if "first_id" in frequent.columns else []
     lines = rows.select("_row", "_others", *own_id, F.posexplode_outer(_lines("text")).alias("_at", "line"))
@@ -126,7 +126,7 @@ def without_frequent_lines(
     of a frequent line go, in every document; with ``keep_first`` the document
     with the smallest ``doc_id`` keeps its own. Returns the columns of
     ``documents`` except the text, with ``n_lines``, ``n_dropped`` and
-    ``kept_text``.
+    ``kept_text``, which replace columns of these names.
 
     A null or empty text is one empty line and comes back as an empty text,
     as does a text that loses all lines. A repeated row counts as a document

@@ -193,6 +193,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     Repeated rows count once, and queries with equal vectors share one walk.
     """
     spark = vectors.sparkSession
+    kinds = {df.schema["embedding"].dataType.simpleString() for df in (vectors, queries)}
+    kind = kinds.pop() if kinds == {"array<float>"} else "array<double>"
+    vectors, queries = (df.withColumn("embedding", F.col("embedding").cast(kind)) for df in (vectors, queries))
     usable = usable_vectors(vectors)
     nodes = written(graph_nodes(usable, count + 1), "nodes")
     total = nodes.count()
@@ -204,12 +207,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     pivots = spark.sparkContext.broadcast(np.array([row["vector"] for row in chosen], dtype=np.float64))
     names = spark.createDataFrame([(i, row["node"]) for i, row in enumerate(chosen)], "pivot int, node long")
     near = _nearest_pivots(pivots, min(ENTRIES, wanted))
-    placed = nodes.select("node", "vector").mapInArrow(near, "node long, vector array<float>, pivots array<int>")
+    placed = nodes.select("node", "vector").mapInArrow(near, f"node long, vector {kind}, pivots array<int>")
     graph = neighbour_graph(nodes, placed)
     asking = usable_vectors(queries.where(F.size("embedding") == len(chosen[0]["vector"]))).select("vec_id", "embedding").distinct()
     asked = written(
         asking.groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("node"))
-        .select("node", "vector").mapInArrow(near, "node long, vector array<float>, pivots array<int>"),
+        .select("node", "vector").mapInArrow(near, f"node long, vector {kind}, pivots array<int>"),
         "queries",
     ).withColumnsRenamed({"node": "query", "vector": "wanted"})
     # A walk starts at the nearest pivots and, if the wanted vector is in the graph itself, there.

@@ -2,11 +2,13 @@
 
 import gzip
 import hashlib
+import time
 
 import numpy as np
 import pytest
 
-from memberlens.llm.html_text import visible_text
+from memberlens.llm import warc
+from memberlens.llm.html_text import page_texts, visible_text
 from memberlens.llm.nearest_neighbours import nearest_neighbours
 from memberlens.llm.url_filter import judged_urls
 from memberlens.llm.warc import read_archives, salvage, write_archives
@@ -29,6 +31,26 @@ def test_salvage_recovers_what_follows_damage(pack):
     assert sum(length for _, length, _ in found) == len(data)
 
 
+def test_all_records_of_a_member_are_read():
+    one, two, three = (record(f"r{i}", bytes([65 + i]) * 90) for i in range(3))
+    member = gzip.compress(one + two.replace(b"BBB", b"BxB", 1) + three)
+    found = list(salvage(member + gzip.compress(b"no record") + gzip.compress(two)))
+    names = [item if isinstance(item, str) else item.headers["warc-record-id"] for _, _, item in found]
+    assert names == ["<r0>", "payload digest differs", "<r2>", "member holds no record", "<r1>"]
+    assert {f[:2] for f in found[:3]} == {(0, len(member))}
+
+
+def test_large_payloads_get_files_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", {100: 40, 1000: 3, 1 << 31: 1})
+    pages = [(i, "u", "x" * (5000 + i if i % 50 == 0 else 500 + i if i % 10 == 0 else i % 90)) for i in range(200)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    files = [f.stat().st_size for f in (tmp_path / "w").glob("part-*")]
+    assert len(files) == 5 + 6 + 4 and max(files) < 40 * 500
+    assert read_archives(spark, str(tmp_path / "w")).where("problem is null").count() == 200
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://a\r\nb", "é" * 60), (1, None, "é" * 60), (2, "u", "short"), (4, "u", "short"), (5, "u", None), (1, None, "é" * 60)]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
@@ -51,6 +73,31 @@ def test_visible_text():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p title=it's>Hello</p><p>We don't know</p><p>end</p>", "Hello\n\nWe don't know\n\nend"),
+        ("a<!-- x --!>b<!-->c<!--->d<!-- never", "abcd"),
+        ("<b title=\"a > b\">x</b><a t='\">'>y</a> < z <a", "xy < z <a"),
+    ],
+)
+def test_broken_markup(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a b=">" ', "<div>", "</b>", "<!", '<a b="', "<p><table>"])
+def test_time_grows_with_the_page_only(part):
+    start = time.perf_counter()
+    visible_text(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 20
+
+
+def test_null_pages_and_empty_tables(spark):
+    pages = spark.createDataFrame([(1, "u", None, 0), (2, None, "", 0), (2, None, "<p>x", 0)], "page_id long, url string, html string, text int")
+    assert sorted((r.page_id, r.text or "", r.text is None) for r in page_texts(pages).collect()) == [(1, "", True), (2, "", False), (2, "x", False)]
+    assert page_texts(pages.where("page_id > 2")).count() == 0
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -108,3 +155,11 @@ def test_nearest_neighbours(spark):
         hits += len(set(want) & {r.vec_id for r in got if r.query_id == query})
     assert hits >= 38 and len(got) == 40
     assert nearest_neighbours(table.where("vec_id > 900"), table, 5).count() == 0
+
+
+def test_vectors_in_double_precision(spark):
+    # The two nearest differ by less than single precision can tell.
+    rows = [(0, [1.0, 1.0]), (1, [1.0, 2.0 + 2e-12]), (2, [1.0, 2.0 + 1e-12]), (3, [5.0, 5.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id = 0"), 2).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, 2.0 + 1e-12 - 1), (1, 2.0 + 2e-12 - 1)]
