@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
-    """Start (from 0) and size of each of ``parts`` nearly equal segments of a text; later ones take the remainder."""
-    size = F.floor(length / parts)
-    short = parts - length % parts
-    return [(size * i + F.greatest(i - short, F.lit(0)), size + (i >= short).cast("int")) for i in map(F.lit, range(parts))]
+def _parts(texts: DataFrame, name: str, parts: int, places: list[tuple[int, int, int]]) -> DataFrame:
+    """(group, ``name``, length, number, part): what each text holds where a segment of a shorter one would lie.
 
-
-def _part(length: Column, number: int, text: Column, start: Column, size: Column) -> Column:
-    return F.struct(length.cast("int").alias("length"), F.lit(number).alias("number"), text.substr((start + 1).cast("int"), size.cast("int")).alias("part"))
+    A text of ``length`` characters is cut into ``parts`` nearly equal
+    segments, later ones taking the remainder. ``places`` lists how much
+    shorter that text is, the number of its segment and how far that has moved.
+    """
+    kinds = [F.struct(*[F.lit(v).alias(k) for k, v in zip(("less", "number", "move"), place, strict=True)]) for place in places]
+    number, length = F.col("place.number"), F.char_length("text") - F.col("place.less")
+    short = parts - F.col("length") % parts
+    size = F.floor(F.col("length") / parts)
+    start = size * number + F.greatest(number - short, F.lit(0)) + F.col("place.move")
+    segments = texts.select("*", F.explode(F.array(*kinds)).alias("place")).withColumn("length", length).where("length >= 0")
+    spans = segments.select(
+        "group", F.col("text").alias(name), "length", number.alias("number"), start.cast("int").alias("start"),
+        (size + (number >= short).cast("int")).cast("int").alias("size"),
+    ).where((F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.char_length(name)))
+    return spans.select("group", name, "length", "number", F.substr(name, F.col("start") + 1, "size").alias("part"))
 
 
 def within_edits(texts: DataFrame, group: str, text: str, edits: int = 2) -> DataFrame:
@@ -28,18 +37,15 @@ def within_edits(texts: DataFrame, group: str, text: str, edits: int = 2) -> Dat
     particular order; repeated rows change nothing, and NULLs match nothing.
     """
     texts = texts.select(F.col(group).alias("group"), F.col(text).alias("text")).where("group IS NOT NULL AND text IS NOT NULL").distinct()
-    own, length = F.col("text"), F.char_length("text")
-    held = [_part(length, i, own, start, size) for i, (start, size) in enumerate(_segments(length, edits + 1))]
-    sought = []
-    for longer in range(edits + 1):
-        other = length - longer
-        for i, (start, size) in enumerate(_segments(other, edits + 1)):
-            for move in range(-((edits - longer) // 2), (edits + longer) // 2 + 1):
-                fits = (other >= 0) & (start + move >= 0) & (start + move + size <= length)
-                sought.append(F.when(fits, _part(other, i, own, start + move, size)))
-    shorter = texts.select("group", F.col("text").alias("a"), F.explode(F.array(*held)).alias("segment"))
-    longer = texts.select("group", F.col("text").alias("b"), F.explode(F.array_distinct(F.array(*sought))).alias("segment"))
-    met = shorter.join(longer.where("segment IS NOT NULL"), ["group", "segment"]).where(
+    parts = edits + 1
+    shorter = _parts(texts, "a", parts, [(0, number, 0) for number in range(parts)])
+    moved = [
+        (less, number, move)
+        for less in range(parts)
+        for number in range(parts)
+        for move in range(-((edits - less) // 2), (edits + less) // 2 + 1)
+    ]
+    met = shorter.join(_parts(texts, "b", parts, moved), ["group", "length", "number", "part"]).where(
         (F.char_length("a") < F.char_length("b")) | (F.col("a") < F.col("b"))
     )
     near = met.select("group", "a", "b", F.levenshtein("a", "b", edits).alias("distance")).where("distance >= 0")
