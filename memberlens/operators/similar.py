@@ -35,6 +35,9 @@ def within_edits(texts: DataFrame, group: str, text: str, edits: int = 2) -> Dat
     Texts are joined on those segments, and only what meets there is compared;
     a large group is never paired with itself. Each pair comes once, in no
     particular order; repeated rows change nothing, and NULLs match nothing.
+
+    The segments are many times the texts, which size estimates miss; so they
+    are always sorted and merged, never collected and broadcast.
     """
     texts = texts.select(F.col(group).alias("group"), F.col(text).alias("text")).where("group IS NOT NULL AND text IS NOT NULL").distinct()
     parts = edits + 1
@@ -45,7 +48,7 @@ def within_edits(texts: DataFrame, group: str, text: str, edits: int = 2) -> Dat
         for number in range(parts)
         for move in range(-((edits - less) // 2), (edits + less) // 2 + 1)
     ]
-    met = shorter.join(_parts(texts, "b", parts, moved), ["group", "length", "number", "part"]).where(
+    met = shorter.join(_parts(texts, "b", parts, moved).hint("merge"), ["group", "length", "number", "part"]).where(
         (F.char_length("a") < F.char_length("b")) | (F.col("a") < F.col("b"))
     )
     near = met.select("group", "a", "b", F.levenshtein("a", "b", edits).alias("distance")).where("distance >= 0")

@@ -139,8 +139,9 @@ def double_registrations(lake_persons: DataFrame, as_of: dt.date) -> DataFrame:
     alike = within_edits(bearers, "datnai", "name", MAX_EDITS).union(
         shared.select("datnai", "name", "name", F.lit(0).alias("distance"))
     )
-    one = bearers.select("datnai", F.col("name").alias("a"), F.col("refsrcper").alias("one"))
-    other = bearers.select("datnai", F.col("name").alias("b"), F.col("refsrcper").alias("other"))
+    # Both hold every person, in files far smaller than their rows: too many to broadcast.
+    one = bearers.select("datnai", F.col("name").alias("a"), F.col("refsrcper").alias("one")).hint("merge")
+    other = bearers.select("datnai", F.col("name").alias("b"), F.col("refsrcper").alias("other")).hint("merge")
     pairs = alike.join(one, ["datnai", "a"]).join(other, ["datnai", "b"])
     # Of equal names each pair of bearers would come twice.
     pairs = pairs.where((F.col("one") < F.col("other")) | ((F.col("one") > F.col("other")) & (F.col("distance") > 0)))

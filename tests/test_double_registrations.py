@@ -74,3 +74,10 @@ def test_double_registrations_on_built_rows(spark):
     found = double_registrations(spark.createDataFrame(rows + rows[:3], SCHEMAS["lake_persons"]), AS_OF).collect()
     assert {(r.refsrcper_a, r.refsrcper_b): r.distance for r in found} == {("10", "9"): 0, ("10", "11"): 2, ("11", "9"): 2}
     assert len(found) == 3
+
+
+def test_no_table_of_persons_or_segments_is_broadcast(spark, sf_dir):
+    found = double_registrations_job(spark, sf_dir, AS_OF)
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
