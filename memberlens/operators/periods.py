@@ -15,33 +15,33 @@ def merged(df: DataFrame) -> DataFrame:
     """Rows equal in all other columns (NULL equals NULL) as few periods as possible: none overlap or touch.
 
     Rows with a NULL bound or an end before their start hold on no day and go.
+    One sort serves all steps: a period ends where all rows before the next
+    one's start have ended.
     """
     others = [c for c in df.columns if c not in BOUNDS]
-    by_start = Window.partitionBy(*others).orderBy(*BOUNDS)
-    reached = F.max("valid_to").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.col("valid_from") > F.date_add(reached, 1), F.lit(True))
+    alike = Window.partitionBy(*others)
+    by_start = alike.orderBy(*BOUNDS)
     return (
         df.where("valid_from <= valid_to")
         .distinct()
-        .withColumn("_begins", begins.cast("int"))
-        .withColumn("_period", F.sum("_begins").over(by_start))
-        .groupBy(*others, "_period")
-        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+        .withColumn("_reached", F.max("valid_to").over(by_start.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_last", F.max("valid_to").over(alike))
+        .where("_reached IS NULL OR valid_from > date_add(_reached, 1)")
+        .withColumn("valid_to", F.coalesce(F.lead("_reached").over(alike.orderBy("valid_from")), "_last"))
         .select(*df.columns)
     )
 
 
 def gaps(df: DataFrame, keys: list[str]) -> DataFrame:
     """The periods, from the first day to the last there is, in which no row of a key in ``df`` holds."""
-    held = merged(df.select(*keys, *BOUNDS))
     ordered = Window.partitionBy(*keys).orderBy("valid_from")
-    before = held.select(
-        *keys,
-        F.coalesce(F.date_add(F.lag("valid_to").over(ordered), 1), F.lit(FIRST_DAY).cast("date")).alias("valid_from"),
-        F.date_sub("valid_from", 1).alias("valid_to"),
+    period = lambda first, last: F.struct(first.alias("valid_from"), last.alias("valid_to"))
+    before = period(
+        F.coalesce(F.date_add(F.lag("valid_to").over(ordered), 1), F.lit(FIRST_DAY).cast("date")), F.date_sub("valid_from", 1)
     )
-    after = held.groupBy(*keys).agg(F.date_add(F.max("valid_to"), 1).alias("valid_from")).withColumn("valid_to", F.lit(OPEN_END))
-    return before.union(after).where("valid_from <= valid_to")
+    after = F.when(F.lead("valid_to").over(ordered).isNull(), period(F.date_add("valid_to", 1), F.lit(OPEN_END)))
+    held = merged(df.select(*keys, *BOUNDS)).select(*keys, F.array(before, after).alias("_free"))
+    return held.select(*keys, F.inline("_free")).where("valid_from <= valid_to")
 
 
 def together(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -40,8 +40,8 @@ def golden_id_periods(matches: DataFrame) -> DataFrame:
     golden_side = matches.filter(
         (F.col("source_system") == ident.GOLDEN_SYSTEM) & F.col("id_source").startswith(ident.GOLDEN_PREFIX)
     )
-    persons = _versions(contract_side, F.col("id_source").alias("refsrcper"), "target_record")
-    golden = _versions(golden_side, "target_record", F.col("id_source").alias("golden_id"))
+    persons = stored(_versions(contract_side, F.col("id_source").alias("refsrcper"), "target_record"), "person-periods")
+    golden = stored(_versions(golden_side, "target_record", F.col("id_source").alias("golden_id")), "golden-periods")
     columns = ["refsrcper", "golden_id", *BOUNDS]
     bridged = together(persons, golden, ["target_record"]).select(columns)
     unbridged = without(persons, golden, ["target_record"]).select("refsrcper", *BOUNDS)

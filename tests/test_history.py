@@ -56,6 +56,13 @@ def test_periods_day_by_day(tables):
     assert not ends & {(r.k, r.v, r.valid_from) for r in merged}
 
 
+def test_periods_read_and_sort_their_rows_once(tables):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    for found in (periods.merged(tables[2]), periods.gaps(tables[2], ["k"])):
+        # Repeated rows are dropped by one grouping in two steps; nothing else holds the rows of a task.
+        assert [plan(found).count(step) for step in ("Scan ", "Sort [", "HashAggregate(")] == [1, 1, 2]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_history_holds_the_snapshot_of_every_day(spark, sf_dir, folder):
     source = sf_dir.replace("sf0.01", folder)
