@@ -16,7 +16,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -84,19 +84,20 @@ class WordIds:
         if len(self.slots) > REMEMBERED_WORDS:
             self._forget()
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = [i for i, key in enumerate(distinct.tolist()) if key not in self.slots]
-        if new:
+        slot = np.fromiter(map(self.slots.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(slot < 0)
+        if len(new):
             at = first[new]
             spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
             encoded = self.tokenizer.encode_batch_fast(
                 [words.data[a:b].tobytes().decode() for a, b in spans], add_special_tokens=False
             )
-            known = len(self.slots)
-            self.slots.update(zip(distinct[new].tolist(), range(known, known + len(new)), strict=True))
+            slot[new] = np.arange(len(self.slots), len(self.slots) + len(new))
+            self.slots.update(zip(distinct[new].tolist(), slot[new].tolist(), strict=True))
             ids = [e.ids for e in encoded]
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([*map(len, ids)])))
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)))
-        slot = np.fromiter((self.slots[key] for key in distinct.tolist()), np.int64, len(distinct))[which]
+        slot = slot[which]
         sizes = self.ends[slot + 1] - self.ends[slot]
         offsets = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(self.ends[slot] - offsets[:-1], sizes) + np.arange(offsets[-1])]
@@ -105,7 +106,12 @@ class WordIds:
 
 @lru_cache(maxsize=1)
 def _word_ids(definition: str) -> WordIds:
-    """Kept by a Python worker from task to task."""
+    """Kept by a Python worker from task to task.
+
+    Spark runs a task on every core, so the tokenizer's own threads would only
+    wait for each other; they stay off unless the environment asks for them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordIds(definition)
 
 

@@ -14,7 +14,7 @@ from corpus_pipeline import drop_frequent_lines
 from memberlens.llm.decontamination import contaminated_documents
 from memberlens.llm.line_dedup import FAN_IN, LineRuns, without_frequent_lines
 from memberlens.llm.near_duplicates import near_duplicates, rare_shingle_pairs
-from memberlens.llm.packing import WordIds, best_fit_decreasing, packed_pieces
+from memberlens.llm.packing import WordIds, _word_ids, best_fit_decreasing, packed_pieces
 from memberlens.llm.quality import judged_documents, label_model
 from memberlens.llm.repeated_passages import without_repeated_passages
 
@@ -218,3 +218,15 @@ def test_empty_tables(spark, nothing):
         without_frequent_lines(nothing), packed_pieces(nothing, file, end_id=2), judged_documents(nothing),
     ):
         assert result.count() == 0
+
+
+def test_tasks_leave_the_threads_of_the_tokenizer_off(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    for asked, found in ((None, "false"), ("true", "true")):
+        monkeypatch.setenv("TOKENIZERS_PARALLELISM", asked or "")
+        if asked is None:
+            monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+        _word_ids.cache_clear()
+        _word_ids(definition)
+        assert os.environ["TOKENIZERS_PARALLELISM"] == found
