@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from memberlens.llm.tables import corpus_table, written
+from memberlens.llm.tables import corpus_table, use_small_batches, written
 from memberlens.llm.words import mixed, span_hashes, text_slices, words_of
 from memberlens.operators.graph import components
 
@@ -210,6 +210,7 @@ def near_duplicates(
     Rows without an id take part in no link and are kept. Other columns are
     not read.
     """
+    use_small_batches(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long"), "text")
     signed = written(docs.mapInArrow(_signatures(shingle_words, BANDS, BAND_ROWS), _SIGNED), "signatures")
     usable = signed.where("n_shingles > 0 and doc_id is not null")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from memberlens.llm.tables import corpus_table, written
+from memberlens.llm.tables import corpus_table, use_small_batches, written
 from memberlens.llm.words import BY_WHITE_SPACE_AND_MARKS, text_slices, words_of
 
 WINDOW = 4096
@@ -218,6 +218,7 @@ def packed_pieces(
     without an id like any other. Other columns are not read.
     """
     spark = documents.sparkSession
+    use_small_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     docs = documents.select(F.col("doc_id").cast("long"), "text")

@@ -14,15 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from memberlens.llm.tables import corpus_table, written
+from memberlens.llm.tables import corpus_table, use_small_batches
 from memberlens.llm.words import text_slices, words_of
 
 TRAINING_DOCUMENTS = 4_000  # bounds what the scorer is fitted on, whatever the corpus holds
 SLOTS = 2_048
+# Texts and bytes handled at once; bound the temporary arrays, not the length of a text.
+SLICE_TEXTS = 1_000
+SLICE_BYTES = 1 << 18
 VOTE_WEIGHT = 0.3
 # On good and on bad documents: imagined votes per document, and how many of them are for good.
 IMAGINED_VOTES = np.array([[1.0], [0.1]])
@@ -50,6 +53,14 @@ _SYMBOL = _MARK.copy()
 _SYMBOL[[ord(c) for c in ".,;:!?'\"()-"]] = False
 
 
+def short_runs(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut an array of texts into runs that are judged one after the other."""
+    for first in range(0, len(texts), SLICE_TEXTS):
+        batch = pa.RecordBatch.from_arrays([texts.slice(first, SLICE_TEXTS)], ["text"])
+        for part in text_slices(batch, "text", SLICE_BYTES):
+            yield part.column("text")
+
+
 def heuristic_votes(texts: pa.Array) -> list[str]:
     """One letter per heuristic for each text; a text without words gets abstentions only."""
     words = words_of(texts, lower=True)
@@ -65,6 +76,7 @@ def heuristic_votes(texts: pa.Array) -> list[str]:
         return np.bincount(rows, weights=flags, minlength=len(size)) / np.maximum(size, 1)
 
     pairs = _MARK[raw] & np.concatenate((raw[1:] == raw[:-1], [False]))[: len(raw)]
+    pairs[words.ends - 1] = False  # the next text may begin with the same mark
 
     def repeats(back: int) -> np.ndarray:
         same = np.zeros(len(rows), bool)
@@ -140,23 +152,27 @@ def fitted_scorer(features: np.ndarray, labels: np.ndarray, rounds: int = 150, r
     return weights
 
 
+def text_qualities(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Chance by a fitted scorer that each text is good."""
+    scores = [1 / (1 + np.exp(-(hashed_features(part) @ weights[:-1] + weights[-1]))) for part in short_runs(texts)]
+    return np.concatenate([np.zeros(0), *scores])
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch, "text"):
-            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(heuristic_votes(part.column("text")))], ["key", "votes"])
+        for part in short_runs(batch.column("text")):
+            yield pa.RecordBatch.from_arrays([pa.array(heuristic_votes(part))], ["votes"])
 
 
-def _score(weights, keep_from: float):
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                score = 1 / (1 + np.exp(-(hashed_features(part.column("text")) @ weights.value[:-1] + weights.value[-1])))
-                empty = pa.compute.equal(pa.compute.fill_null(pa.compute.binary_length(part.column("text")), 0), 0)
-                kept = pa.compute.or_(pa.array(score >= keep_from), empty)
-                yield part.append_column("quality", pa.array(score.astype(np.float64))).append_column("kept", kept)
+def _judge(weights, keep_from: float):
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            quality = text_qualities(texts, weights.value)
+            empty = pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0)
+            yield pa.StructArray.from_arrays([pa.array(quality), pc.or_(pa.array(quality >= keep_from), empty)], ["quality", "kept"])
 
-    return task
+    # Spark may run a deterministic function once for a filter on its result and again for the result.
+    return F.arrow_udf(judge, "quality double, kept boolean").asNondeterministic()
 
 
 def judged_documents(
@@ -171,8 +187,9 @@ def judged_documents(
     """
     documents = documents.drop("quality", "kept")
     spark = documents.sparkSession
+    use_small_batches(spark)
     keyed = documents.select(F.xxhash64("text").alias("key"), "text").where("text <> ''")
-    votes = written(keyed.mapInArrow(_vote, "key long, votes string"), "votes")
+    votes = keyed.select("text").mapInArrow(_vote, "votes string")
     patterns = {row["votes"]: row["count"] for row in votes.groupBy("votes").count().collect()}
     weights = np.append(np.zeros(SLOTS), 1.0).astype(np.float32)
     if patterns:
@@ -181,12 +198,13 @@ def judged_documents(
         sample = keyed.where(F.pmod("key", F.lit(1_000_000)) < int(part * 1_000_000) + 1).limit(2 * training_documents)
         # The sample's votes are taken anew from its texts, which gives what the count saw.
         batches = sample.select("text").toArrow().to_batches()
-        parts = [part.column("text") for batch in batches for part in text_slices(batch, "text", 1 << 20)]
+        parts = [part for batch in batches for part in short_runs(batch.column("text"))]
         if parts:
             labels = np.array([chances[votes] for part in parts for votes in heuristic_votes(part)])
             weights = fitted_scorer(np.concatenate([*map(hashed_features, parts)]), labels)
-    schema = T.StructType([*documents.schema.fields, T.StructField("quality", T.DoubleType()), T.StructField("kept", T.BooleanType())])
-    return documents.mapInArrow(_score(spark.sparkContext.broadcast(weights), keep_from), schema)
+    # Only texts go to Python and only the judgement comes back; all other columns stay where they are.
+    judged = documents.withColumn("_judged", _judge(spark.sparkContext.broadcast(weights), keep_from)("text"))
+    return judged.select(*documents.columns, "_judged.quality", "_judged.kept")
 
 
 def judged_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

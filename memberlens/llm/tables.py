@@ -8,6 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.sources.storage import storage_root
 
+BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand ``TEXTS_PER_BATCH`` rows at a time to Python, unless the session has a batch size of its own.
+
+    Executor and Python worker both hold a batch whole, several times while
+    they copy it; Spark's default suits rows of numbers, not of documents. The
+    setting stays, since results are computed after the operator has returned.
+    """
+    if BATCH_SIZE not in spark.conf.getAll:
+        spark.conf.set(BATCH_SIZE, str(TEXTS_PER_BATCH))
+
 
 def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

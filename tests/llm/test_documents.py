@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -15,8 +17,9 @@ from memberlens.llm.decontamination import contaminated_documents
 from memberlens.llm.line_dedup import FAN_IN, LineRuns, without_frequent_lines
 from memberlens.llm.near_duplicates import near_duplicates, rare_shingle_pairs
 from memberlens.llm.packing import WordIds, _word_ids, best_fit_decreasing, packed_pieces
-from memberlens.llm.quality import judged_documents, label_model
+from memberlens.llm.quality import SLOTS, heuristic_votes, judged_documents, label_model, text_qualities
 from memberlens.llm.repeated_passages import without_repeated_passages
+from memberlens.llm.tables import BATCH_SIZE, TEXTS_PER_BATCH
 
 WORDS = "the Tide Él keeps 42 salt; far-off lamps, río «over» under HARBOUR ropes".split()
 
@@ -192,8 +195,6 @@ def test_added_tokens_stay_whole():
 
 
 def test_best_fit_takes_the_tightest_window():
-    import numpy as np
-
     window, offset = best_fit_decreasing(np.array([6, 5, 3, 5, 4, 1]), 10)
     assert window.tolist() == [0, 1, 2, 1, 0, 2] and offset.tolist() == [0, 0, 0, 5, 6, 3]
 
@@ -210,6 +211,34 @@ def test_quality_agrees_with_labels_it_never_saw(spark, sf_dir):
     assert sum(r.kept == bool(r.good) for r in rows) / len(rows) > 0.95
 
 
+def test_votes_do_not_depend_on_the_next_text():
+    assert heuristic_votes(pa.array(["a b c.", ".d"]))[0] == heuristic_votes(pa.array(["a b c."]))[0]
+
+
+def test_judging_long_texts_takes_little_memory():
+    texts = pa.array(["some words of a made-up text " * 8_000] * 60)
+    tracemalloc.start()
+    assert len(text_qualities(texts, np.zeros(SLOTS + 1, np.float32))) == 60
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
+@pytest.mark.parametrize("own, used", [(None, str(TEXTS_PER_BATCH)), ("77", "77")])
+def test_texts_go_to_python_in_small_batches(spark, nothing, own, used):
+    before = spark.conf.getAll.get(BATCH_SIZE)
+    try:
+        spark.conf.unset(BATCH_SIZE)
+        if own:
+            spark.conf.set(BATCH_SIZE, own)
+        judged_documents(nothing)
+        assert spark.conf.get(BATCH_SIZE) == used
+    finally:
+        spark.conf.unset(BATCH_SIZE)
+        if before:
+            spark.conf.set(BATCH_SIZE, before)
+
+
 def test_empty_tables(spark, nothing):
     items = spark.createDataFrame([], "item_id long, text string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
