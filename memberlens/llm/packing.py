@@ -16,7 +16,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -25,19 +25,28 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from memberlens.llm.tables import corpus_table, use_small_batches, written
-from memberlens.llm.words import BY_WHITE_SPACE_AND_MARKS, text_slices, words_of
+from memberlens.llm.words import BY_WHITE_SPACE_AND_MARKS, Words, text_slices, words_of
 
 WINDOW = 4096
 GROUP_PIECES = 200_000
 # Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
+# New words are handed to the tokenizer in lines of this many, with a vertical tab after each.
+LINE_WORDS = 32
+WORD_END = "\v"
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def _joined_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``values[start:start + size]`` of all spans in one array, and the offset at which each span starts."""
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    return values.take(np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1]), mode="clip"), offsets
+
+
 class WordIds:
     """Token ids of words, encoded once per distinct word.
 
@@ -52,10 +61,15 @@ class WordIds:
         self.folds_case = cases[0] == cases[1]
         self.added = {token["content"]: token["id"] for token in json.loads(definition).get("added_tokens", [])}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
+        # Words hold no white space, so this token can only stand between them.
+        self.tokenizer.add_special_tokens([AddedToken(WORD_END, normalized=False)])
+        self.word_end = self.tokenizer.token_to_id(WORD_END)
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        """Start with no words: ``known`` holds their hashes in order, ``slots`` where their ids are."""
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.slots = np.zeros(0, dtype=np.int32)
         self.ends = np.zeros(1, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
@@ -84,25 +98,32 @@ class WordIds:
         if len(self.slots) > REMEMBERED_WORDS:
             self._forget()
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        slot = np.fromiter(map(self.slots.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(slot < 0)
+        place = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.searchsorted(self.known, distinct, side="right") == place)
         if len(new):
-            at = first[new]
-            spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
-            encoded = self.tokenizer.encode_batch_fast(
-                [words.data[a:b].tobytes().decode() for a, b in spans], add_special_tokens=False
-            )
-            slot[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.slots.update(zip(distinct[new].tolist(), slot[new].tolist(), strict=True))
-            ids = [e.ids for e in encoded]
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([*map(len, ids)])))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)))
-        slot = slot[which]
-        sizes = self.ends[slot + 1] - self.ends[slot]
-        offsets = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.repeat(self.ends[slot] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+            self._encode(words, first[new])
+            slots = np.arange(len(self.slots), len(self.slots) + len(new), dtype=np.int32)
+            self.known = np.insert(self.known, place[new], distinct[new])
+            self.slots = np.insert(self.slots, place[new], slots)
+            place = np.searchsorted(self.known, distinct)
+        slot = self.slots[place][which]
+        starts = self.ends[slot]
+        ids, offsets = _joined_spans(self.ids, starts, self.ends[slot + 1] - starts)
         return ids, offsets[words.bounds]
 
+    def _encode(self, words: Words, chosen: np.ndarray) -> None:
+        """Append the ids of the chosen words."""
+        starts = words.starts[chosen]
+        data, offsets = _joined_spans(words.data, starts, words.ends[chosen] - starts + 1)
+        data[offsets[1:] - 1] = ord(WORD_END)
+        cuts = [*offsets[:-1:LINE_WORDS].tolist(), len(data)]
+        lines = [data[a:b].tobytes().decode() for a, b in pairwise(cuts)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
+        at_end = ids == self.word_end
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.flatnonzero(at_end) - np.arange(len(chosen))))
+        self.ids = np.concatenate((self.ids, ids[~at_end]))
+
 
 @lru_cache(maxsize=1)
 def _word_ids(definition: str) -> WordIds:

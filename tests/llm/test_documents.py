@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_frequent_lines
+from memberlens.llm import packing
 from memberlens.llm.decontamination import contaminated_documents
 from memberlens.llm.line_dedup import FAN_IN, LineRuns, without_frequent_lines
 from memberlens.llm.near_duplicates import near_duplicates, rare_shingle_pairs
@@ -194,6 +195,30 @@ def test_added_tokens_stay_whole():
         assert ids[first:last].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_are_tokenized_once_also_in_a_large_vocabulary():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    texts = pa.array([" ".join(f"w{i}" for i in range(300_000)), "w7 w299999"])
+    ids, ends = encoder.of_texts(texts)
+    encoder.tokenizer = None
+    again, ends_again = encoder.of_texts(texts)
+    assert np.array_equal(ids, again) and np.array_equal(ends, ends_again)
+
+
+def test_ids_do_not_depend_on_remembered_words(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 6)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as definition:
+        encoder = WordIds(definition.read())
+    for texts in (["salt\vtide", "Tide, é42\u2028río."], ["tide it's\v\v", "\v", None], ["é\u0085 oars", "far-off salt"], ["salt«42»"]):
+        ids, ends = encoder.of_texts(pa.array(texts))
+        for text, first, last in zip(texts, ends[:-1], ends[1:], strict=True):
+            assert ids[first:last].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_window():
     window, offset = best_fit_decreasing(np.array([6, 5, 3, 5, 4, 1]), 10)
     assert window.tolist() == [0, 1, 2, 1, 0, 2] and offset.tolist() == [0, 0, 0, 5, 6, 3]
