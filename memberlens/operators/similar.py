double_registrations: look for a name's segments in half as many places

Symptom: double_registrations shuffles 220 MB for 6.5 MB of lake_persons.
Evidence: 196 of the 220 MB are name segments on their way to the join. Each name was sent 24 times as the longer of a pair and 3 times as the shorter; many of the 24 places can only hold a segment that another place finds too.
Fix: within_edits limits how far a segment may have moved from both ends of the name, which leaves 12 places for two edits. Every pair is still found.
Effect: at 1 GB of input CPU 611 -> 518 s, shuffle 2.53 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 244 -> 252 MB; at 6 GB of input CPU 2101 -> 1610 s, shuffle 12.28 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 596 -> 498 s, shuffle 2.53 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 244 -> 252 MB.

@@ -26,12 +26,25 @@ def _parts(texts: DataFrame, name: str, parts: int, places: list[tuple[int, int,
     return spans.select("group", name, "length", "number", F.substr(name, F.col("start") + 1, "size").alias("part"))
 
 
+def moved_segments(edits: int) -> list[tuple[int, int, int]]:
+    """(characters that the shorter text has less, number of its segment, move) for each place where a longer text may hold one."""
+    places = []
+    for less in range(edits + 1):
+        for number in range(edits + 1):
+            after = edits - number
+            moves = range(max(-number, less - after), min(number, less + after) + 1)
+            places += [(less, number, move) for move in moves]
+    return places
+
+
 def within_edits(texts: DataFrame, group: str, text: str, edits: int = 2) -> DataFrame:
     """Pairs (``group``, a, b, distance) of different texts of one group that at most ``edits`` edits turn into each other.
 
     An edit inserts, deletes or replaces one character. Cut the shorter text
     of such a pair into ``edits + 1`` segments: no edit touches one of them,
-    so the longer text holds it, moved by no more places than there are edits.
+    and on either side of it lie at most as many edits as segments. So the
+    longer text holds it, moved by no more places than that from where it was
+    as counted from the start, and likewise as counted from the end.
     Texts are joined on those segments, and only what meets there is compared;
     a large group is never paired with itself. Each pair comes once, in no
     particular order; repeated rows change nothing, and NULLs match nothing.
@@ -42,13 +55,8 @@ def within_edits(texts: DataFrame, group: str, text: str, edits: int = 2) -> Dat
     texts = texts.select(F.col(group).alias("group"), F.col(text).alias("text")).where("group IS NOT NULL AND text IS NOT NULL").distinct()
     parts = edits + 1
     shorter = _parts(texts, "a", parts, [(0, number, 0) for number in range(parts)])
-    moved = [
-        (less, number, move)
-        for less in range(parts)
-        for number in range(parts)
-        for move in range(-((edits - less) // 2), (edits + less) // 2 + 1)
-    ]
-    met = shorter.join(_parts(texts, "b", parts, moved).hint("merge"), ["group", "length", "number", "part"]).where(
+    longer = _parts(texts, "b", parts, moved_segments(edits))
+    met = shorter.join(longer.hint("merge"), ["group", "length", "number", "part"]).where(
         (F.char_length("a") < F.char_length("b")) | (F.col("a") < F.col("b"))
     )
     near = met.select("group", "a", "b", F.levenshtein("a", "b", edits).alias("distance")).where("distance >= 0")

@@ -4,7 +4,9 @@ import datetime as dt
 import random
 from itertools import combinations
 
-from memberlens.operators.similar import within_edits
+import pytest
+
+from memberlens.operators.similar import moved_segments, within_edits
 from memberlens.plans.persons import double_registrations, double_registrations_job
 from memberlens.sources.tables import SCHEMAS, read_table
 from tests.conftest import AS_OF
@@ -38,6 +40,16 @@ def test_every_pair_within_two_edits_is_found(spark):
     assert len(found) == len(want) and {(r.day, *sorted((r.a, r.b)), r.distance) for r in found} == want
 
 
+@pytest.mark.parametrize(("edits", "places"), [(1, 4), (2, 12), (3, 26)])
+def test_few_places_of_a_text_are_enough_to_find_every_pair(spark, edits, places):
+    assert len(moved_segments(edits)) == places
+    rng = random.Random(edits)
+    texts = sorted({"".join(rng.choice("ab") for _ in range(rng.randint(0, 9))) for _ in range(250)})
+    want = {(*pair, d) for pair in combinations(texts, 2) if (d := distance(*pair)) <= edits}
+    found = within_edits(spark.createDataFrame([(1, t) for t in texts], "day int, name string"), "day", "name", edits).collect()
+    assert len(found) == len(want) and {(*sorted((r.a, r.b)), r.distance) for r in found} == want
+
+
 def brute_force(rows, as_of):
     by_day = {}
     for r in rows:
