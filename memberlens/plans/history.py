insured_history: leave out contracts without an active group contract first

Symptom: insured_history shuffles 188 MB for about 40 MB of input.
Evidence: lake_contracts was sent three times, 14 MB each, to merge its versions and to join them with the insured. Only then were the rows without an active group contract dropped, two thirds of them here.
Fix: contracts are cut to the time of their group contract before their versions are merged, so the rest of the plan only carries the contracts that count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 787 s, shuffle 2.07 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 604 -> 170 MB; at 6 GB of input CPU 3056 -> 2108 s, shuffle 12.61 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.96 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 898 -> 729 s, shuffle 2.07 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 604 -> 170 MB.

@@ -25,9 +25,14 @@ HISTORY = "insured_history"
 HISTORY_COLUMNS = [c for c in SNAPSHOT_COLUMNS if c != "datextract"] + BOUNDS
 
 
-def _versions(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def _periods(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` of technical versions with the period in which each is valid."""
-    return merged(rows.select(*columns, F.col("datdebvld").alias("valid_from"), F.col("datfinvld").alias("valid_to")))
+    return rows.select(*columns, F.col("datdebvld").alias("valid_from"), F.col("datfinvld").alias("valid_to"))
+
+
+def _versions(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """Like :func:`_periods`, but versions that differ in no column are one period."""
+    return merged(_periods(rows, *columns))
 
 
 def golden_id_periods(matches: DataFrame) -> DataFrame:
@@ -49,19 +54,25 @@ def golden_id_periods(matches: DataFrame) -> DataFrame:
     return merged(bridged.union(unbridged.union(unmatched).withColumn("golden_id", F.lit(None)).select(columns)))
 
 
-def insured_history_rows(tables: SourceTables) -> DataFrame:
-    """Rows of the history (not written)."""
+def member_periods(tables: SourceTables) -> DataFrame:
+    """Main insured with their individual contract, while it and its group contract hold."""
     keys = ["refunqctr", "idrefapl", "codsoc"]
     insured = _versions(tables["lake_insured"].filter(F.col("codtypas") == MAIN_INSURED), *keys, "refsrcper", "etaas")
-    contracts = _versions(
-        tables["lake_contracts"].filter(F.col("indinv") == "N"), *keys, "noctrclt", "codofrorg", "datsscctr", "noctr1dv"
-    )
     # A group contract counts until the last end of its active versions.
     groups = tables["group_contracts"].filter(F.col("codsttctr") == "VA").groupBy("noctrclt", "codsoc", "idrefapl").agg(
         F.max(F.coalesce("datfineffpedctr", F.lit(OPEN_END))).alias("valid_to")
     ).withColumn("valid_from", F.lit(FIRST_DAY).cast("date"))
-    members = together(together(insured, contracts, keys), groups, ["noctrclt", "codsoc", "idrefapl"])
-    members = members.drop("refunqctr", "idrefapl")
+    contracts = _periods(
+        tables["lake_contracts"].filter(F.col("indinv") == "N"), *keys, "noctrclt", "codofrorg", "datsscctr", "noctr1dv"
+    )
+    # Contracts without an active group contract are left out before the others are sorted and joined.
+    grouped = merged(together(contracts, groups, ["noctrclt", "codsoc", "idrefapl"]))
+    return together(insured, grouped, keys).drop("refunqctr", "idrefapl")
+
+
+def insured_history_rows(tables: SourceTables) -> DataFrame:
+    """Rows of the history (not written)."""
+    members = member_periods(tables)
     found = together(stored(members, "member-periods"), golden_id_periods(tables["krup_matches"]), ["refsrcper"], "left")
     links = tables["krup_links"].filter(
         (F.col("syssrc1") == ident.CONTRACT_SYSTEM) & (F.col("syssrc2") == ident.GOLDEN_SYSTEM)

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberlens.operators import periods
-from memberlens.plans.history import HISTORY_COLUMNS, MOVED_COLUMNS, insured_history_job, insured_movements, insured_on
+from memberlens.plans.history import (
+    HISTORY_COLUMNS, MOVED_COLUMNS, insured_history_job, insured_movements, insured_on, member_periods,
+)
 from memberlens.plans.snapshots import insured_snapshot_rows
 from memberlens.settings import TableSettings
-from memberlens.sources.tables import SourceTables
+from memberlens.sources.tables import SCHEMAS, SourceTables
 
 START = dt.date(2024, 1, 1)
 DAYS = 40
@@ -63,6 +65,33 @@ def test_periods_read_and_sort_their_rows_once(tables):
         assert [plan(found).count(step) for step in ("Scan ", "Sort [", "HashAggregate(")] == [1, 1, 2]
 
 
+def member_tables(spark):
+    end, created = dt.date(9999, 12, 31), dt.datetime(2020, 1, 1)
+    insured = lambda ref, first, last: (ref, f"P{ref}", "M1", "RC-CTR", "ASSPRI", 1, "VA", first, last, START, None)
+    contract = lambda ref, group, first, last: (ref, f"L{ref}", group, "OFFER", "M1", "RC-CTR", "VA", "N", created, None, first, last)
+    group = lambda ref, state, last: (ref, ref, 1, None, "SANTE", "OFFER", "M1", "RC-CTR", state, START, last, START, end)
+    rows = {
+        "lake_insured": [insured(ref, day(0), end) for ref in "abcdef"] + [insured("a", day(0), end)],
+        "lake_contracts": [
+            contract("a", "G1", day(2), day(9)), contract("a", "G1", day(10), end), contract("a", "G1", day(10), end),
+            contract("b", "G2", day(2), end), contract("c", "G3", day(2), end), contract("d", None, day(2), end),
+            contract("e", "G1", None, end), contract("f", "G1", day(9), day(5)),
+        ],
+        "group_contracts": [group("G1", "VA", day(20)), group("G1", "VA", day(15)), group("G2", "VA", None), group("G3", "RE", None)],
+    }
+    return {name: spark.createDataFrame(held, SCHEMAS[name]) for name, held in rows.items()}
+
+
+def test_members_hold_while_their_group_contract_does(spark):
+    found = member_periods(member_tables(spark)).select("refsrcper", "noctrclt", "valid_from", "valid_to").collect()
+    assert sorted(map(tuple, found)) == [("Pa", "G1", day(2), day(20)), ("Pb", "G2", day(2), dt.date(9999, 12, 31))]
+
+
+def test_contracts_without_a_group_are_not_sorted(spark):
+    plan = member_periods(member_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Window [") < plan.index(" = _noctrclt")
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_history_holds_the_snapshot_of_every_day(spark, sf_dir, folder):
     source = sf_dir.replace("sf0.01", folder)
