insured_history: follow only the identity matches of members

Symptom: insured_history still shuffles 159 MB for about 40 MB of input.
Evidence: every person and golden id of krup_matches went through merging, finding gaps and three joins, and only the last join dropped those who are no members: 181,607 of 264,672 person rows here.
Fix: matches of other persons, and of clusters without members, are left out before they are merged. What remains is stored first, as are the contracts of active group contracts, so that a person with many matches or a large employer is spread over all tasks again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 787 s, shuffle 2.07 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 604 -> 170 MB; at 6 GB of input CPU 3056 -> 2108 s, shuffle 12.61 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.96 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 898 -> 729 s, shuffle 2.07 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 604 -> 170 MB.

@@ -35,18 +35,26 @@ def _versions(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return merged(_periods(rows, *columns))
 
 
-def golden_id_periods(matches: DataFrame) -> DataFrame:
-    """(refsrcper, golden_id, period) of every contract-side person that was ever matched.
+def golden_id_periods(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """(refsrcper, golden_id, period) of every person in ``members`` that was ever matched.
 
     ``golden_id`` is NULL while the person has a cluster without a golden id,
-    or no cluster at all, so each day of such a person is covered.
+    or no cluster at all, so each day of such a person is covered. Other
+    persons and their clusters are left out first. What remains is stored
+    before it is merged, so that a person with very many matches is spread
+    over all tasks again.
     """
-    contract_side = matches.filter(F.col("source_system") == ident.CONTRACT_SYSTEM)
-    golden_side = matches.filter(
-        (F.col("source_system") == ident.GOLDEN_SYSTEM) & F.col("id_source").startswith(ident.GOLDEN_PREFIX)
+    contract_side = _periods(
+        matches.filter(F.col("source_system") == ident.CONTRACT_SYSTEM), F.col("id_source").alias("refsrcper"), "target_record"
     )
-    persons = stored(_versions(contract_side, F.col("id_source").alias("refsrcper"), "target_record"), "person-periods")
-    golden = stored(_versions(golden_side, "target_record", F.col("id_source").alias("golden_id")), "golden-periods")
+    golden_side = _periods(
+        matches.filter((F.col("source_system") == ident.GOLDEN_SYSTEM) & F.col("id_source").startswith(ident.GOLDEN_PREFIX)),
+        "target_record", F.col("id_source").alias("golden_id"),
+    )
+    of_members = stored(contract_side.join(members.select("refsrcper").distinct(), "refsrcper", "left_semi"), "person-matches")
+    persons = stored(merged(of_members), "person-periods")
+    in_clusters = stored(golden_side.join(persons.select("target_record").distinct(), "target_record", "left_semi"), "golden-matches")
+    golden = stored(merged(in_clusters), "golden-periods")
     columns = ["refsrcper", "golden_id", *BOUNDS]
     bridged = together(persons, golden, ["target_record"]).select(columns)
     unbridged = without(persons, golden, ["target_record"]).select("refsrcper", *BOUNDS)
@@ -66,14 +74,15 @@ def member_periods(tables: SourceTables) -> DataFrame:
         tables["lake_contracts"].filter(F.col("indinv") == "N"), *keys, "noctrclt", "codofrorg", "datsscctr", "noctr1dv"
     )
     # Contracts without an active group contract are left out before the others are sorted and joined.
-    grouped = merged(together(contracts, groups, ["noctrclt", "codsoc", "idrefapl"]))
-    return together(insured, grouped, keys).drop("refunqctr", "idrefapl")
+    # The rest is stored in between, so that the contracts of a large employer are spread over all tasks again.
+    grouped = stored(together(contracts, groups, ["noctrclt", "codsoc", "idrefapl"]), "grouped-contracts")
+    return together(insured, merged(grouped), keys).drop("refunqctr", "idrefapl")
 
 
 def insured_history_rows(tables: SourceTables) -> DataFrame:
     """Rows of the history (not written)."""
-    members = member_periods(tables)
-    found = together(stored(members, "member-periods"), golden_id_periods(tables["krup_matches"]), ["refsrcper"], "left")
+    members = stored(member_periods(tables), "member-periods")
+    found = together(members, golden_id_periods(tables["krup_matches"], members), ["refsrcper"], "left")
     links = tables["krup_links"].filter(
         (F.col("syssrc1") == ident.CONTRACT_SYSTEM) & (F.col("syssrc2") == ident.GOLDEN_SYSTEM)
     ).select(F.col("idesrc1").alias("_person"), F.col("codsoc").alias("_company"), F.col("idesrc2").alias("linked")).distinct()

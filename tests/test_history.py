@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from memberlens.operators import periods
 from memberlens.plans.history import (
-    HISTORY_COLUMNS, MOVED_COLUMNS, insured_history_job, insured_movements, insured_on, member_periods,
+    HISTORY_COLUMNS, MOVED_COLUMNS, insured_history_job, insured_history_rows, insured_movements, insured_on, member_periods,
 )
 from memberlens.plans.snapshots import insured_snapshot_rows
 from memberlens.settings import TableSettings
+from memberlens.sources.storage import stored
 from memberlens.sources.tables import SCHEMAS, SourceTables
 
 START = dt.date(2024, 1, 1)
@@ -87,9 +88,28 @@ def test_members_hold_while_their_group_contract_does(spark):
     assert sorted(map(tuple, found)) == [("Pa", "G1", day(2), day(20)), ("Pb", "G2", day(2), dt.date(9999, 12, 31))]
 
 
-def test_contracts_without_a_group_are_not_sorted(spark):
-    plan = member_periods(member_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
-    assert 0 < plan.index("Window [") < plan.index(" = _noctrclt")
+def test_only_what_concerns_members_is_carried_on(spark, monkeypatch):
+    end, kept = dt.date(9999, 12, 31), {}
+    match = lambda ref, system, cluster, first: (ref, system, cluster, "M1", 1, first, end)
+    rows = {
+        "krup_matches": [
+            match("Pa", "RC-CTR", "T1", day(5)), match("Pa", "RC-CTR", "T1", day(5)), match("Pz", "RC-CTR", "T2", day(0)),
+            match(None, "RC-CTR", "T1", day(0)), match("Pb", "RC-CTR", None, day(9)),
+            match("KPEP1", "PERS", "T1", day(8)), match("KPEP2", "PERS", "T2", day(0)), match("KPEP3", "PERS", None, day(0)),
+        ],
+        "krup_links": [],
+        "golden_persons": [("KPEP1", 7, 1, None, None, None, None, START, end, [], [])],
+    }
+    tables = member_tables(spark) | {name: spark.createDataFrame(held, SCHEMAS[name]) for name, held in rows.items()}
+    monkeypatch.setattr("memberlens.plans.history.stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    found = insured_history_rows(tables).select("refsrcper", "idkpep", "cdrkpep", "valid_from", "valid_to").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("Pa", None, -1, day(2), day(7)), ("Pa", "KPEP1", 7, day(8), day(20)), ("Pb", None, -1, day(2), end)], key=str
+    )
+    values = lambda name, column: {r[0] for r in kept[name].select(column).collect()}
+    assert not values("grouped-contracts", "noctr1dv") & {"Lc", "Ld"}
+    assert values("person-matches", "refsrcper") == {"Pa", "Pb"}
+    assert values("golden-matches", "golden_id") == {"KPEP1"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
