@@ -134,7 +134,8 @@ def start_subscriptions_stream(
     counts = daily_subscription_counts(operation_stream(spark, folder, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.sparkSession, batch, settings, SUBSCRIPTIONS_TABLE, analyze=False)
+        # One row per calendar day fits one file; the state keeps its own partitions.
+        replace_table(batch.sparkSession, batch.repartition(1), settings, SUBSCRIPTIONS_TABLE, analyze=False)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", _checkpoint(spark, settings, SUBSCRIPTIONS_TABLE)

@@ -140,6 +140,17 @@ def test_subscription_stream_accepts_late_rows_and_counts_repeats_once(spark):
     assert sorted(spark_rows(streams.subscriptions_result(spark, settings))) == want
 
 
+def test_daily_series_is_published_as_one_file(spark):
+    settings = _settings("one_file")
+    folder = f"{storage_root(spark, settings)}/stream_test/{settings.folder_name('in')}"
+    rows = [(n, "ACSO", "VA", "1", n, None, "S1", _ts(2024, 3, n)) for n in range(1, 29)]
+    _ops(spark, rows).write.parquet(folder)
+    streams.start_subscriptions_stream(spark, folder, settings).awaitTermination()
+    found = streams.subscriptions_result(spark, settings)
+    assert sorted(spark_rows(found)) == [(dt.date(2024, 3, n), 1) for n in range(1, 29)]
+    assert len(_files(found)) == 1
+
+
 def test_results_are_empty_before_the_first_batch(spark):
     settings = _settings("empty")
     assert streams.subscriptions_result(spark, settings).count() == 0
